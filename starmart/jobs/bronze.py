@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions.calendar import month_start, order_period
@@ -45,7 +46,8 @@ def stage_by_landing(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Write rows partitioned by landing time, so each landing is read on its own."""
     (df.withColumn(LANDING, F.unix_micros("landed_ts")).repartition(LANDING)
      .write.mode("errorifexists").partitionBy(LANDING).parquet(path))
-    return spark.read.schema(df.schema.add(LANDING, "bigint")).parquet(path)
+    schema = T.StructType(df.schema.fields + [T.StructField(LANDING, T.LongType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str) -> Table:

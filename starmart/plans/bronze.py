@@ -71,19 +71,19 @@ def bronze_changes(sales: DataFrame, returns: DataFrame, batch_ts,
     return BronzeChanges(rows, rejected, unmatched, keyed)
 
 
-def bronze_history(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """Bronze after applying every landing in landing-time order, computed in one pass.
+def landing_history(sales: DataFrame, flags: DataFrame, flag_keys: Sequence[str]) -> DataFrame:
+    """Bronze rows after applying several landings in landing-time order, in one pass.
 
     Applying landings one by one leaves, per key, the values of the last
     landing holding it, with ``created_ts`` the first such landing and
-    ``modified_ts`` the last; each landing's flags come from its own returns
-    only. Joining flags per ``(order_id, landed_ts)`` and taking the greatest
-    ``(landed_ts, row)`` per key gives exactly that, with one shuffle instead
-    of one table rewrite per landing. Used for backfills and checks.
+    ``modified_ts`` the last. Taking the greatest ``(landed_ts, row)`` per key
+    gives exactly that with one shuffle instead of one table rewrite per
+    landing. ``flags`` holds one return flag per ``flag_keys`` tuple:
+    ``(order_id, landed_ts)`` when returns apply only to their own landing,
+    ``(order_id,)`` when every return delivered so far applies.
     """
     keyed = sales.where(F.col("order_id").isNotNull()).withColumns(order_period())
-    flags = return_flags(returns, by=("order_id", "landed_ts"))
-    flagged = keyed.join(flags, ["order_id", "landed_ts"], "left")
+    flagged = keyed.join(flags, list(flag_keys), "left")
     payload = [c for c in sales.columns if c != "order_id"] + ["return_flag"]
     winner = F.max(F.struct(F.col("landed_ts").alias("_rank0"), *[F.col(c) for c in payload]))
     latest = flagged.groupBy(*KEY).agg(winner.alias("_w"), F.min("landed_ts").alias("created_ts"),
@@ -92,6 +92,21 @@ def bronze_history(sales: DataFrame, returns: DataFrame) -> DataFrame:
                          "modified_ts").select(*schemas.names(schemas.BRONZE_SALES))
 
 
+def bronze_history(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Bronze after every landing, each flagged by the returns of its own landing."""
+    keys = ("order_id", "landed_ts")
+    return landing_history(sales, return_flags(returns, by=keys), keys)
+
+
+def history_changes(sales: DataFrame, returns: DataFrame) -> BronzeChanges:
+    """Several landings as one change set; every return delivered so far flags its order."""
+    keyed = sales.where(F.col("order_id").isNotNull()).withColumns(order_period())
+    rows = landing_history(sales, return_flags(returns), ("order_id",))
+    sold = keyed.select("order_id").distinct()
+    return BronzeChanges(rows, sales.where(F.col("order_id").isNull()),
+                         returns.join(sold, "order_id", "left_anti"), keyed)
+
+
 def bronze_table(root: str) -> Table:
     return Table("bronze_sales", f"{root}/bronze_sales", schemas.BRONZE_SALES, KEY, PARTITIONS)
 

@@ -22,7 +22,8 @@ from starmart import schemas
 from starmart.operators.incremental import changed_since, high_water_mark, to_micros
 from starmart.operators.merge import partition_filter, upsert_partitioned
 from starmart.plans import gold
-from starmart.plans.bronze import PARTITIONS, bronze_changes, bronze_table, upsert_bronze
+from starmart.plans.bronze import (PARTITIONS, BronzeChanges, bronze_changes, bronze_table,
+                                   upsert_bronze)
 from starmart.sources import storage
 from starmart.sources.landing import Landing, StoredDimensions
 from starmart.sources.tables import Table
@@ -98,37 +99,49 @@ class Warehouse:
             raise BatchRefused(f"batch time {batch} does not advance past stored time {newest}")
         return False
 
+    def batch_done(self, spark: SparkSession, batch_ts) -> bool:
+        return storage.exists(spark, self._log(to_micros(batch_ts), "done"))
+
+    def mark_done(self, spark: SparkSession, batch_ts) -> None:
+        storage.write_text(spark, self._log(to_micros(batch_ts), "done"), "done")
+
     def report_path(self, batch: int, name: str) -> str:
         return f"{self.root}/_reports/{batch:020d}/{name}"
 
     # -- the batch ------------------------------------------------------------------------
     def load_batch(self, spark: SparkSession, landing: Landing, batch_ts,
-                   stop_after: str | None = None) -> BatchResult:
+                   stop_after: str | None = None, counts: bool = True) -> BatchResult:
         """Apply one landing to Bronze and all Gold tables under ``batch_ts``.
 
         ``stop_after`` ends the run after the named step, as an interruption
         would; running the same batch again completes it.
         """
+        changes = bronze_changes(landing.sales, landing.returns, batch_ts)
+        return self.load_changes(spark, changes, batch_ts, stop_after, counts)
+
+    def load_changes(self, spark: SparkSession, changes: BronzeChanges, batch_ts,
+                     stop_after: str | None = None, counts: bool = True) -> BatchResult:
+        """Apply a prepared Bronze change set, then every Gold table, under ``batch_ts``."""
         batch = to_micros(batch_ts)
         resuming = self._check_batch_time(spark, batch)
         touched_log = self._log(batch, "started")
         if resuming:
             touched = [tuple(p) for p in json.loads(storage.read_text(spark, touched_log) or "[]")]
         else:
-            changes = bronze_changes(landing.sales, landing.returns, batch)
+            # Distinct year-month pairs of the change set: bounded by the calendar.
             touched = sorted(set(tuple(r) for r in changes.keyed_sales.select(*PARTITIONS)
                                  .distinct().collect()), key=repr)
             storage.write_text(spark, touched_log, json.dumps(touched))
         if not touched:
             storage.write_text(spark, self._log(batch, "done"), "empty")
-            return BatchResult(batch, [], self.row_counts(spark))
+            return BatchResult(batch, [], self.row_counts(spark) if counts else {})
 
         for step in STEPS:
-            getattr(self, f"_load_{step}")(spark, landing, batch, touched)
+            getattr(self, f"_load_{step}")(spark, changes, batch, touched)
             if step == stop_after:
                 return BatchResult(batch, touched, {})
         storage.write_text(spark, self._log(batch, "done"), "done")
-        return BatchResult(batch, touched, self.row_counts(spark))
+        return BatchResult(batch, touched, self.row_counts(spark) if counts else {})
 
     def row_counts(self, spark: SparkSession) -> dict:
         return {n: self.read(spark, n).count() for n in STEPS}
@@ -143,18 +156,17 @@ class Warehouse:
         bronze = self.read(spark, "bronze_sales").where(partition_filter(touched, PARTITIONS))
         return changed_since(bronze, mark)
 
-    def _load_bronze_sales(self, spark, landing, batch, touched):
+    def _load_bronze_sales(self, spark, changes, batch, touched):
         table = self.tables["bronze_sales"]
         if storage.exists(spark, self.report_path(batch, "bronze_done")):
             return
-        changes = bronze_changes(landing.sales, landing.returns, batch)
         upsert_bronze(spark, table, changes)
         changes.rejected.write.mode("overwrite").parquet(self.report_path(batch, "rejected_sales"))
         changes.unmatched_returns.write.mode("overwrite").parquet(
             self.report_path(batch, "unmatched_returns"))
         storage.write_text(spark, self.report_path(batch, "bronze_done"), "done")
 
-    def _load_order_return(self, spark, landing, batch, touched):
+    def _load_order_return(self, spark, changes, batch, touched):
         rows = gold.order_return_rows(self._bronze_since(spark, "order_return", touched))
         table = self.tables["order_return"]
         if not table.exists(spark):
@@ -167,27 +179,27 @@ class Warehouse:
         changed = self._bronze_since(spark, name, touched)
         table.overwrite(spark, gold.touch_or_insert(table.read(spark), changed, keys, id_col, batch))
 
-    def _load_dim_order_priority(self, spark, landing, batch, touched):
+    def _load_dim_order_priority(self, spark, changes, batch, touched):
         self._keyed_dimension(spark, "dim_order_priority", ["order_priority"], "order_priority_id",
                               batch, touched)
 
-    def _load_dim_ship_mode(self, spark, landing, batch, touched):
+    def _load_dim_ship_mode(self, spark, changes, batch, touched):
         self._keyed_dimension(spark, "dim_ship_mode", ["ship_mode"], "ship_mode_id", batch, touched)
 
-    def _load_dim_product(self, spark, landing, batch, touched):
+    def _load_dim_product(self, spark, changes, batch, touched):
         self._keyed_dimension(spark, "dim_product", ["product_category", "product"], "product_id",
                               batch, touched)
 
-    def _load_dim_date(self, spark, landing, batch, touched):
+    def _load_dim_date(self, spark, changes, batch, touched):
         lo, hi = gold.order_date_bounds(self.read(spark, "bronze_sales"))
         self.tables["dim_date"].overwrite(spark, gold.calendar(spark, lo, hi))
 
-    def _load_dim_customer(self, spark, landing, batch, touched):
+    def _load_dim_customer(self, spark, changes, batch, touched):
         table = self.tables["dim_customer"]
         source = gold.customer_source(self._bronze_since(spark, "dim_customer", touched))
         table.overwrite(spark, gold.upsert_customers(table.read(spark), source, batch))
 
-    def _load_fact_sales(self, spark, landing, batch, touched):
+    def _load_fact_sales(self, spark, changes, batch, touched):
         table = self.tables["fact_sales"]
         changed = self._bronze_since(spark, "fact_sales", touched)
         res = gold.resolve_star_keys(changed, self.read(spark, "dim_product"),
