@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators.incremental import changed_since, high_water_mark, to_micros
+from starmart.operators.incremental import FLOOR_MICROS, changed_since, to_micros
 from starmart.operators.merge import partition_filter, upsert_partitioned
 from starmart.plans import gold
 from starmart.plans.bronze import (PARTITIONS, BronzeChanges, bronze_changes, bronze_table,
@@ -47,6 +48,7 @@ class BatchResult:
 class Warehouse:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._marks: dict = {}
         r = self.root
         self.tables = {
             "bronze_sales": bronze_table(r),
@@ -84,17 +86,25 @@ class Warehouse:
     def _log(self, batch: int, state: str) -> str:
         return f"{self.root}/_batches/{batch:020d}.{state}"
 
+    def marks(self, spark: SparkSession) -> dict:
+        """Every table's high-water mark (microseconds), computed in one job."""
+        names = [n for n in STEPS if n != "dim_date"]
+        parts = [self.read(spark, n).agg(F.max(F.unix_micros("modified_ts")).alias("mark"))
+                 .select(F.lit(n).alias("name"), "mark") for n in names]
+        rows = reduce(DataFrame.unionByName, parts).collect()
+        return {r["name"]: FLOOR_MICROS if r["mark"] is None else int(r["mark"]) for r in rows}
+
     def _check_batch_time(self, spark: SparkSession, batch: int) -> bool:
         """Refuse a batch time that does not advance; True if resuming that batch."""
+        self._marks = self.marks(spark)
         if storage.exists(spark, self._log(batch, "started")) and \
                 not storage.exists(spark, self._log(batch, "done")):
             return True
         # Bronze, the fact and the returns table only change under logged batches; the
         # dimensions may also carry times from earlier loads, so their marks count too.
         logged = [int(f.split(".")[0]) for f in storage.list_files(spark, f"{self.root}/_batches")]
-        marks = [high_water_mark(self.read(spark, n)) for n in
-                 ("dim_order_priority", "dim_ship_mode", "dim_customer", "dim_product")]
-        newest = max(logged + marks)
+        newest = max(logged + [self._marks[n] for n in
+                               ("dim_order_priority", "dim_ship_mode", "dim_customer", "dim_product")])
         if batch <= newest:
             raise BatchRefused(f"batch time {batch} does not advance past stored time {newest}")
         return False
@@ -144,15 +154,18 @@ class Warehouse:
         return BatchResult(batch, touched, self.row_counts(spark) if counts else {})
 
     def row_counts(self, spark: SparkSession) -> dict:
-        return {n: self.read(spark, n).count() for n in STEPS}
+        """Rows of each table, counted in one job."""
+        parts = [self.read(spark, n).agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(n).alias("name"), "rows") for n in STEPS]
+        return {r["name"]: int(r["rows"]) for r in reduce(DataFrame.unionByName, parts).collect()}
 
     def row_counts_df(self, spark: SparkSession, counts: dict | None = None) -> DataFrame:
         counts = counts or self.row_counts(spark)
         return spark.createDataFrame([(n, int(counts[n])) for n in STEPS], TABLE_ROWS)
 
     def _bronze_since(self, spark: SparkSession, target: str, touched: list) -> DataFrame:
-        """Bronze rows of the touched partitions newer than ``target``'s mark."""
-        mark = high_water_mark(self.read(spark, target))
+        """Bronze rows of the touched partitions newer than ``target``'s mark at the run's start."""
+        mark = self._marks[target]
         bronze = self.read(spark, "bronze_sales").where(partition_filter(touched, PARTITIONS))
         return changed_since(bronze, mark)
 
