@@ -61,6 +61,11 @@ def load_star_batch(spark, data_dir, batch_ts=DEFAULT_BATCH_TS) -> DataFrame:
     return wh.row_counts_df(spark)
 
 
+def bronze_partition_stats(spark, data_dir) -> DataFrame:
+    """Rows, returned rows and the first and last order date per Bronze partition after the load."""
+    return loaded_warehouse(spark, data_dir).partition_stats(spark)
+
+
 def restart_interrupted_load(spark, data_dir, batch_ts=DEFAULT_BATCH_TS,
                              stop_after: str = "dim_date") -> DataFrame:
     """Stop a star load after ``stop_after``, then run the same batch again to finish it."""

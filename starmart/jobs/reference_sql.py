@@ -258,6 +258,13 @@ SELECT order_id, return_flag, order_year, order_month, TIMESTAMPTZ '2025-01-01 0
        TIMESTAMPTZ '2025-01-01 00:00:00+00' AS modified_ts FROM order_return
 """
 
+BRONZE_PARTITION_STATS = STAR_TABLES + """
+SELECT order_year, order_month, count(*) AS rows, count(*) FILTER (WHERE return_flag = 'Yes') AS returned,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       max(modified_ts) AS last_modified_ts
+FROM bronze GROUP BY 1, 2
+"""
+
 LOAD_DIM_DATE = STAR_TABLES + " SELECT * FROM dim_date"
 
 LOAD_DIM_ORDER_PRIORITY = STAR_TABLES + """

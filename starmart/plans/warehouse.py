@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.flags import is_returned
 from starmart.operators.incremental import FLOOR_MICROS, changed_since, to_micros
 from starmart.operators.merge import partition_filter, upsert_partitioned
 from starmart.plans import gold
@@ -31,6 +32,7 @@ from starmart.sources.tables import Table
 
 STEPS = ["bronze_sales", "order_return", "dim_order_priority", "dim_ship_mode", "dim_date",
          "dim_customer", "dim_product", "fact_sales"]
+DIMENSIONS = ["dim_order_priority", "dim_ship_mode", "dim_customer", "dim_product"]
 TABLE_ROWS = "table_name string, row_count bigint"
 
 
@@ -67,6 +69,10 @@ class Warehouse:
             "fact_sales": Table("fact_sales", f"{r}/fact_sales", schemas.FACT_SALES,
                                 ("order_year", "order_month", "order_id"), PARTITIONS),
         }
+        # Per Bronze partition: rows, returned rows, first and last order date. Refreshed for the
+        # touched partitions only, it bounds the calendar without scanning Bronze.
+        self.stats = Table("bronze_partition_stats", f"{r}/bronze_partition_stats",
+                           schemas.BRONZE_PARTITION_STATS, PARTITIONS)
 
     def table(self, name: str) -> Table:
         return self.tables[name]
@@ -86,13 +92,32 @@ class Warehouse:
     def _log(self, batch: int, state: str) -> str:
         return f"{self.root}/_batches/{batch:020d}.{state}"
 
+    def _step_log(self, step: str) -> str:
+        return f"{self.root}/_steps/{step}"
+
+    def _step_done(self, spark: SparkSession, step: str, batch: int) -> bool:
+        return storage.exists(spark, f"{self._step_log(step)}/{batch:020d}")
+
     def marks(self, spark: SparkSession) -> dict:
-        """Every table's high-water mark (microseconds), computed in one job."""
-        names = [n for n in STEPS if n != "dim_date"]
-        parts = [self.read(spark, n).agg(F.max(F.unix_micros("modified_ts")).alias("mark"))
-                 .select(F.lit(n).alias("name"), "mark") for n in names]
-        rows = reduce(DataFrame.unionByName, parts).collect()
-        return {r["name"]: FLOOR_MICROS if r["mark"] is None else int(r["mark"]) for r in rows}
+        """Every table's high-water mark (microseconds since the epoch, UTC).
+
+        A table's mark is the last batch whose step for it finished, read from
+        the step log, so no large table is scanned. A dimension that no batch
+        has loaded yet carries the times of earlier loads: its own greatest
+        ``modified_ts`` (one small aggregate over the four dimensions).
+        """
+        out = {}
+        for step in STEPS:
+            logged = [int(f) for f in storage.list_files(spark, self._step_log(step)) if f.isdigit()]
+            if logged:
+                out[step] = max(logged)
+        seeded = [n for n in DIMENSIONS if n not in out]
+        if seeded:
+            parts = [self.read(spark, n).agg(F.max(F.unix_micros("modified_ts")).alias("mark"))
+                     .select(F.lit(n).alias("name"), "mark") for n in seeded]
+            for r in reduce(DataFrame.unionByName, parts).collect():
+                out[r["name"]] = FLOOR_MICROS if r["mark"] is None else int(r["mark"])
+        return {step: out.get(step, FLOOR_MICROS) for step in STEPS}
 
     def _check_batch_time(self, spark: SparkSession, batch: int) -> bool:
         """Refuse a batch time that does not advance; True if resuming that batch."""
@@ -103,8 +128,7 @@ class Warehouse:
         # Bronze, the fact and the returns table only change under logged batches; the
         # dimensions may also carry times from earlier loads, so their marks count too.
         logged = [int(f.split(".")[0]) for f in storage.list_files(spark, f"{self.root}/_batches")]
-        newest = max(logged + [self._marks[n] for n in
-                               ("dim_order_priority", "dim_ship_mode", "dim_customer", "dim_product")])
+        newest = max(logged + [self._marks[n] for n in DIMENSIONS])
         if batch <= newest:
             raise BatchRefused(f"batch time {batch} does not advance past stored time {newest}")
         return False
@@ -147,7 +171,9 @@ class Warehouse:
             return BatchResult(batch, [], self.row_counts(spark) if counts else {})
 
         for step in STEPS:
-            getattr(self, f"_load_{step}")(spark, changes, batch, touched)
+            if not self._step_done(spark, step, batch):
+                getattr(self, f"_load_{step}")(spark, changes, batch, touched)
+                storage.write_text(spark, f"{self._step_log(step)}/{batch:020d}", "done")
             if step == stop_after:
                 return BatchResult(batch, touched, {})
         storage.write_text(spark, self._log(batch, "done"), "done")
@@ -171,13 +197,24 @@ class Warehouse:
 
     def _load_bronze_sales(self, spark, changes, batch, touched):
         table = self.tables["bronze_sales"]
-        if storage.exists(spark, self.report_path(batch, "bronze_done")):
-            return
         upsert_bronze(spark, table, changes)
         changes.rejected.write.mode("overwrite").parquet(self.report_path(batch, "rejected_sales"))
         changes.unmatched_returns.write.mode("overwrite").parquet(
             self.report_path(batch, "unmatched_returns"))
-        storage.write_text(spark, self.report_path(batch, "bronze_done"), "done")
+        self._refresh_stats(spark, touched)
+
+    def _refresh_stats(self, spark, touched):
+        """Recompute the partition stats of the touched partitions; keep the others."""
+        which = partition_filter(touched, PARTITIONS)
+        fresh = (self.read(spark, "bronze_sales").where(which).groupBy(*PARTITIONS).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(is_returned("return_flag").cast("bigint")).alias("returned"),
+            F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
+            F.max("modified_ts").alias("last_modified_ts")))
+        kept = self.stats.read(spark).where(~which)
+        self.stats.overwrite(spark, kept.unionByName(fresh))
+
+    def partition_stats(self, spark: SparkSession) -> DataFrame:
+        return self.stats.read(spark)
 
     def _load_order_return(self, spark, changes, batch, touched):
         rows = gold.order_return_rows(self._bronze_since(spark, "order_return", touched))
@@ -204,7 +241,9 @@ class Warehouse:
                               batch, touched)
 
     def _load_dim_date(self, spark, changes, batch, touched):
-        lo, hi = gold.order_date_bounds(self.read(spark, "bronze_sales"))
+        # Bounds from the partition stats: one row per month, not a scan of Bronze.
+        row = self.stats.read(spark).agg(F.min("first_order_date"), F.max("last_order_date")).first()
+        lo, hi = row[0], row[1]
         self.tables["dim_date"].overwrite(spark, gold.calendar(spark, lo, hi))
 
     def _load_dim_customer(self, spark, changes, batch, touched):

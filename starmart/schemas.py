@@ -60,6 +60,10 @@ FACT_SALES = _struct([
     ("order_year", I), ("order_month", I),
 ] + AUDIT)
 
+BRONZE_PARTITION_STATS = _struct([("order_year", I), ("order_month", I), ("rows", L), ("returned", L),
+                                  ("first_order_date", D), ("last_order_date", D),
+                                  ("last_modified_ts", TS)])
+
 LANDED_FILES = _struct([("file_name", S), ("folder", S), ("size_bytes", L), ("modified_ts", TS)])
 CSV_LINES = _struct([("file_name", S), ("line_no", I), ("line", S)])
 
