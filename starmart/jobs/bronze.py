@@ -99,7 +99,7 @@ def sales_with_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_row_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = landing.sales_rows(spark, data_dir)
     return latest_per_key(sales.where(F.col("order_id").isNotNull()), ["order_id"],
-                          order_by=["landed_ts", "order_date"]).select(*sales.columns)
+                          order_by=["landed_ts", "order_date"], hot_keys=False).select(*sales.columns)
 
 
 def preview_bronze(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:

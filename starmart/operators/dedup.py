@@ -6,26 +6,36 @@ structs field by field with nulls lowest, so the struct spells out the order
 final tie-break). Being an aggregate, it is combined map-side before the
 shuffle: a hot key (one customer with a tenth of all rows) reaches the final
 aggregate as one row per map partition, never as one giant group.
+
+For keys that cannot be hot (order ids: one order is one product), a
+``row_number`` window does the same with a single sort and no partial step,
+which is faster; ``hot_keys=False`` selects it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = (),
-                   columns: Sequence[str] | None = None) -> DataFrame:
+                   columns: Sequence[str] | None = None, hot_keys: bool = True) -> DataFrame:
     """One row per distinct ``keys`` tuple (nulls form their own group).
 
     The row kept is greatest by ``order_by`` (all descending, nulls lowest),
     then greatest column by column over ``columns`` (default: every non-key
     column in table order). Returns ``keys`` followed by ``columns``.
+    ``hot_keys=False`` uses a window instead of the skew-safe aggregate.
     """
     keys = list(keys)
     payload = [c for c in (columns if columns is not None else df.columns) if c not in keys]
+    if not hot_keys:
+        ranking = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order_by]
+        ranking += [F.col(c).desc_nulls_last() for c in payload]
+        first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
+        return df.withColumn("_first", first).where(F.col("_first") == 1).select(*keys, *payload)
     ranking = [(F.col(c) if isinstance(c, str) else c).alias(f"_rank{i}")
                for i, c in enumerate(order_by)]
     winner = F.max(F.struct(*ranking, *[F.col(c) for c in payload])).alias("_winner")

@@ -61,8 +61,9 @@ def bronze_changes(sales: DataFrame, returns: DataFrame, batch_ts,
     # once, and the per-key aggregate then reuses that partitioning (no second shuffle).
     flagged = keyed.join(flags, "order_id", "left")
     payload = [c for c in sales.columns if c != "order_id"] + ["return_flag"]
+    # Order keys are never hot (one order is one product): a single-sort window suffices.
     latest = latest_per_key(flagged, KEY, order_by=[c for c in rank if c in sales.columns],
-                            columns=payload)
+                            columns=payload, hot_keys=False)
     stamp = ts_lit(batch_ts)
     rows = latest.withColumns({"created_ts": stamp, "modified_ts": stamp}).select(
         *schemas.names(schemas.BRONZE_SALES))

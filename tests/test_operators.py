@@ -27,8 +27,9 @@ def test_latest_per_key_orders_nulls_lowest(spark):
         ("k1", 1, None, "a"), ("k1", 1, dt.date(2021, 1, 1), "b"), ("k1", 0, dt.date(2030, 1, 1), "z"),
         ("k2", None, None, "q"), ("k2", None, None, "r"), (None, 5, None, "n")],
         "key string, t int, d date, s string")
-    out = {r.key: (r.t, r.d, r.s) for r in latest_per_key(df, ["key"], ["t", "d"]).collect()}
-    assert out == {"k1": (1, dt.date(2021, 1, 1), "b"), "k2": (None, None, "r"), None: (5, None, "n")}
+    for hot in (True, False):
+        out = {r.key: (r.t, r.d, r.s) for r in latest_per_key(df, ["key"], ["t", "d"], hot_keys=hot).collect()}
+        assert out == {"k1": (1, dt.date(2021, 1, 1), "b"), "k2": (None, None, "r"), None: (5, None, "n")}
 
 
 def test_dense_keys_follow_byte_order_whatever_the_split(spark):
