@@ -113,14 +113,16 @@ def bronze_table(root: str) -> Table:
 
 
 def upsert_bronze(spark: SparkSession, table: Table, changes: BronzeChanges,
-                  keep_created: bool = True) -> list[tuple]:
+                  keep_created: bool = True, touched: list[tuple] | None = None) -> list[tuple]:
     """Merge a landing into Bronze, rewriting only the partitions it touches.
 
     A matched key takes every data column of the new delivery (NULLs
     included) and the new ``modified_ts``; ``created_ts`` is kept unless
-    ``keep_created`` is False. Returns the partitions rewritten.
+    ``keep_created`` is False. ``touched`` may pass the change set's partitions
+    when they are known already. Returns the partitions rewritten.
     """
-    touched = touched_partitions(changes.keyed_sales, PARTITIONS)
+    if touched is None:
+        touched = touched_partitions(changes.keyed_sales, PARTITIONS)
     if not touched:
         return []
     if not table.exists(spark):

@@ -197,7 +197,7 @@ class Warehouse:
 
     def _load_bronze_sales(self, spark, changes, batch, touched):
         table = self.tables["bronze_sales"]
-        upsert_bronze(spark, table, changes)
+        upsert_bronze(spark, table, changes, touched=touched)
         changes.rejected.write.mode("overwrite").parquet(self.report_path(batch, "rejected_sales"))
         changes.unmatched_returns.write.mode("overwrite").parquet(
             self.report_path(batch, "unmatched_returns"))
