@@ -394,6 +394,10 @@ SALES_BY_RETURN_FLAG = STAR_TABLES + f"""
 SELECT fact.order_id IN (SELECT order_id FROM order_return) AS returned, {MEASURES} FROM fact GROUP BY 1
 """
 
+RETURNED_ORDER_TOTALS = STAR_TABLES + f"""
+SELECT {MEASURES} FROM fact WHERE order_id IN (SELECT order_id FROM order_return)
+"""
+
 SALES_BY_PRODUCT = STAR_TABLES + f"""
 SELECT fact.product_id, p.product_category, p.product, {MEASURES}
 FROM fact LEFT JOIN dim_product p ON fact.product_id = p.product_id GROUP BY 1, 2, 3

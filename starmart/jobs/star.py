@@ -216,12 +216,10 @@ def discount_band_profit(spark, data_dir):
     return out.withColumn("margin", margin)
 
 
-def sales_by_return_flag_semi(spark, data_dir, returned: bool = True):
-    """Fact measures of returned (or not returned) orders only, by semi or anti join."""
+def returned_order_totals(spark, data_dir):
+    """Fact measures of returned orders only: the returns relationship used as a filter (semi join)."""
     star = loaded_star(spark, data_dir)
-    how = "left_semi" if returned else "left_anti"
-    fact = star.fact.join(returned_orders(star), "order_id", how)
+    fact = star.fact.join(returned_orders(star), "order_id", "left_semi")
     return star_query(Star(fact, *[getattr(star, f) for f in (
         "dim_date", "dim_customer", "dim_product", "dim_ship_mode", "dim_order_priority",
         "order_return")]), [])
-
