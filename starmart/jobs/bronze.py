@@ -59,13 +59,16 @@ def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str)
     table = bronze_table(root)
     staged_sales = stage_by_landing(spark, sales, f"{root}/_staged/sales")
     staged_returns = stage_by_landing(spark, returns, f"{root}/_staged/returns")
-    # One value per landing (weekly deliveries): small enough to drive the loop.
-    times = sorted({r[0] for r in staged_sales.select(LANDING).distinct().collect()}
-                   | {r[0] for r in staged_returns.select(LANDING).distinct().collect()})
+    # Year-month pairs each landing touches, in one job: bounded by landings times months.
+    touched: dict[int, list[tuple]] = {}
+    keyed = staged_sales.where(F.col("order_id").isNotNull()).withColumns(order_period())
+    for r in keyed.select(LANDING, "order_year", "order_month").distinct().collect():
+        touched.setdefault(r[0], []).append((r[1], r[2]))
+    times = sorted(set(touched) | {r[0] for r in staged_returns.select(LANDING).distinct().collect()})
     for micros in times:
         s = staged_sales.where(F.col(LANDING) == micros).drop(LANDING)
         r = staged_returns.where(F.col(LANDING) == micros).drop(LANDING)
-        upsert_bronze(spark, table, bronze_changes(s, r, micros))
+        upsert_bronze(spark, table, bronze_changes(s, r, micros), touched=touched.get(micros, []))
     return table
 
 
