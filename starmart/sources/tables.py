@@ -4,7 +4,8 @@ A partitioned table lives in place under its path and is upserted by
 overwriting only the partitions a change touches (dynamic partition
 overwrite). An unpartitioned table is rewritten whole; each write goes to a
 new version folder and readers take the newest complete one, so a table is
-never overwritten while it is being read.
+never overwritten while it is being read. Of the versions a process writes,
+it keeps the newest two and removes the older ones it wrote itself.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from starmart.schemas import names
 from starmart.sources import storage
 
 _VERSION = "version-"
+# Versions each table path received from this process, oldest first. Only these are ever pruned.
+_written_here: dict[str, list[str]] = {}
+# Versions kept when pruning: the current one and the one before it.
+KEEP_VERSIONS = 2
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,12 @@ class Table:
             return
         versions = self._versions(spark)
         nxt = int(versions[-1][len(_VERSION):]) + 1 if versions else 1
-        self._writer(df).mode("errorifexists").save(f"{self.path}/{_VERSION}{nxt:08d}")
+        target = f"{self.path}/{_VERSION}{nxt:08d}"
+        self._writer(df).mode("errorifexists").save(target)
+        mine = _written_here.setdefault(self.path, [])
+        mine.append(target)
+        while len(mine) > KEEP_VERSIONS:
+            storage.delete_own(spark, mine.pop(0))
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay as they are."""

@@ -110,6 +110,19 @@ def _plain(v):
     return v
 
 
+def _typed_row(rec: dict) -> dict:
+    """A pandas record as plain values of the state schema's types (pandas widens int with NULLs to float)."""
+    row = {}
+    for field in _STATE_SCHEMA.fields:
+        v = _plain(rec[field.name])
+        if v is not None and field.dataType.typeName() == "integer":
+            v = int(v)
+        elif v is not None and field.dataType.typeName() == "float":
+            v = float(v)
+        row[field.name] = v
+    return row
+
+
 def _rank(row: dict) -> tuple:
     """Sort key: greater is later; NULL is lowest in every position."""
     return tuple((0,) if row[c] is None else (1, row[c]) for c in _ORDER)
@@ -127,7 +140,7 @@ def _latest_version(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     best = old
     for pdf in batches:
         for rec in pdf.to_dict("records"):
-            row = {c: _plain(rec[c]) for c in names}
+            row = _typed_row(rec)
             if best is None or _rank(row) > _rank(best):
                 best = row
     if best is old:
