@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -86,11 +86,15 @@ def landing_history(sales: DataFrame, flags: DataFrame, flag_keys: Sequence[str]
     keyed = sales.where(F.col("order_id").isNotNull()).withColumns(order_period())
     flagged = keyed.join(flags, list(flag_keys), "left")
     payload = [c for c in sales.columns if c != "order_id"] + ["return_flag"]
-    winner = F.max(F.struct(F.col("landed_ts").alias("_rank0"), *[F.col(c) for c in payload]))
-    latest = flagged.groupBy(*KEY).agg(winner.alias("_w"), F.min("landed_ts").alias("created_ts"),
-                                       F.max("landed_ts").alias("modified_ts"))
-    return latest.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in payload], "created_ts",
-                         "modified_ts").select(*schemas.names(schemas.BRONZE_SALES))
+    # Order keys are never hot, so one window (one sort) picks the row and the first and last landing.
+    per_key = Window.partitionBy(*KEY)
+    ranked = per_key.orderBy(F.col("landed_ts").desc_nulls_last(),
+                             *[F.col(c).desc_nulls_last() for c in payload])
+    latest = (flagged.withColumns({"_first": F.row_number().over(ranked),
+                                   "created_ts": F.min("landed_ts").over(per_key),
+                                   "modified_ts": F.max("landed_ts").over(per_key)})
+              .where(F.col("_first") == 1))
+    return latest.select(*schemas.names(schemas.BRONZE_SALES))
 
 
 def bronze_history(sales: DataFrame, returns: DataFrame) -> DataFrame:
