@@ -113,7 +113,9 @@ def history_changes(sales: DataFrame, returns: DataFrame) -> BronzeChanges:
 
 
 def bronze_table(root: str) -> Table:
-    return Table("bronze_sales", f"{root}/bronze_sales", schemas.BRONZE_SALES, KEY, PARTITIONS)
+    # Sorted by load time inside each partition: a change set's rows share row groups.
+    return Table("bronze_sales", f"{root}/bronze_sales", schemas.BRONZE_SALES, KEY, PARTITIONS,
+                 cluster_by=("modified_ts",))
 
 
 def upsert_bronze(spark: SparkSession, table: Table, changes: BronzeChanges,

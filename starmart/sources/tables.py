@@ -32,6 +32,9 @@ class Table:
     schema: T.StructType
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    # Columns to sort by inside each partition, so Parquet row-group statistics
+    # let filters on them skip data (e.g. the load time a change set filters on).
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -64,10 +67,14 @@ class Table:
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def _writer(self, df: DataFrame):
+        # INT64 microsecond timestamps carry min/max statistics (INT96 does not).
+        df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         df = self._conform(df)
         if self.partition_by:
             # One shuffle so that each partition is written by few tasks (few files).
             df = df.hint("rebalance", *self.partition_by)
+        if self.partition_by or self.cluster_by:
+            df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         return df.write.format("parquet").option("compression", "snappy")
 
     def overwrite(self, spark: SparkSession, df: DataFrame) -> None:
