@@ -40,3 +40,22 @@ def test_dense_keys_follow_byte_order_whatever_the_split(spark):
         df = spark.createDataFrame([(n,) for n in names], "label string").repartition(parts)
         got = {r.label: r.id for r in assign_dense_keys(df, ["label"], 100, "id").collect()}
         assert got == expected
+
+
+def test_changed_since_is_strict(spark):
+    from starmart.operators.incremental import changed_since, high_water_mark
+    mark = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(1, mark), (2, mark + dt.timedelta(microseconds=1)), (3, None)],
+                               "id int, modified_ts timestamp")
+    assert [r.id for r in changed_since(df, mark).collect()] == [2]
+    assert high_water_mark(df.where("id = 3")) == high_water_mark(df.limit(0))
+
+
+def test_rewrites_keep_two_versions(spark, work):
+    from starmart.sources import storage
+    from starmart.sources.tables import Table
+    table = Table("t", f"{work}/t", spark.createDataFrame([], "x int").schema, ("x",))
+    for i in range(4):
+        table.overwrite(spark, spark.createDataFrame([(i,)], "x int"))
+    assert storage.list_dirs(spark, table.path) == ["version-00000003", "version-00000004"]
+    assert [r.x for r in table.read(spark).collect()] == [3]
