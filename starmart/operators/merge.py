@@ -91,7 +91,9 @@ def upsert_partitioned(spark: SparkSession, table: Table, source: DataFrame,
     """Merge ``source`` into a partitioned table, rewriting only touched partitions.
 
     The partition columns must be part of the key, so a key can only match
-    inside its own partition. Returns the partitions rewritten.
+    inside its own partition. ``touched`` may name the source's partitions when
+    they are known; a source row outside them stops the merge, as the rows it
+    would be merged with were not read. Returns the partitions rewritten.
     """
     missing = [c for c in table.partition_by if c not in table.keys]
     if missing:
@@ -100,6 +102,9 @@ def upsert_partitioned(spark: SparkSession, table: Table, source: DataFrame,
         touched = touched_partitions(source, table.partition_by)
     if not touched:
         return []
+    listed = F.when(partition_filter(touched, table.partition_by), True).otherwise(
+        F.raise_error(F.lit(f"{table.name}: a source row lies outside the listed partitions")).cast("boolean"))
+    source = source.where(listed)
     current = table.read(spark).where(partition_filter(touched, table.partition_by))
     merged = merge(current, source, table.keys, update, insert)
     table.overwrite_partitions(merged)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -23,7 +23,7 @@ from starmart.functions.calendar import order_period
 from starmart.functions.flags import combined_return_flag
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.incremental import ts_lit
-from starmart.operators.merge import src, touched_partitions, upsert_partitioned
+from starmart.operators.merge import src, tgt, touched_partitions, upsert_partitioned
 from starmart.sources.tables import Table
 
 KEY = ("order_year", "order_month", "order_id")
@@ -119,22 +119,34 @@ def bronze_table(root: str) -> Table:
 
 
 def upsert_bronze(spark: SparkSession, table: Table, changes: BronzeChanges,
-                  keep_created: bool = True, touched: list[tuple] | None = None) -> list[tuple]:
+                  keep_created: bool = True, touched: list[tuple] | None = None,
+                  applied: int | None = None) -> list[tuple]:
     """Merge a landing into Bronze, rewriting only the partitions it touches.
 
     A matched key takes every data column of the new delivery (NULLs
     included) and the new ``modified_ts``; ``created_ts`` is kept unless
     ``keep_created`` is False. ``touched`` may pass the change set's partitions
     when they are known already. Returns the partitions rewritten.
+
+    A delivery older than what a key holds adds nothing to it but an earlier
+    ``created_ts``. ``applied`` is the time (microseconds) under which the change set is
+    applied: rows it writes are never marked as modified earlier, so the loads
+    that follow see them.
     """
     if touched is None:
         touched = touched_partitions(changes.keyed_sales, PARTITIONS)
     if not touched:
         return []
     if not table.exists(spark):
-        table.overwrite_partitions(changes.rows)
+        table.overwrite_partitions(changes.rows.withColumn("modified_ts", _not_before("modified_ts", applied)))
         return touched
-    update = {c: src(c) for c in REPLACED + ["modified_ts"]}
-    if not keep_created:
-        update["created_ts"] = src("created_ts")
-    return upsert_partitioned(spark, table, changes.rows, update, touched=touched)
+    newer = src("modified_ts") >= tgt("modified_ts")
+    update = {c: F.when(newer, src(c)).otherwise(tgt(c)) for c in REPLACED}
+    seen = _not_before("s__modified_ts", applied)
+    update["modified_ts"] = F.when(newer, seen).otherwise(tgt("modified_ts"))
+    update["created_ts"] = F.least(src("created_ts"), tgt("created_ts")) if keep_created else src("created_ts")
+    return upsert_partitioned(spark, table, changes.rows, update, {"modified_ts": seen}, touched=touched)
+
+
+def _not_before(column: str, micros: int | None) -> Column:
+    return F.col(column) if micros is None else F.greatest(F.col(column), F.timestamp_micros(F.lit(micros)))

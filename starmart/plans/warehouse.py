@@ -3,8 +3,9 @@ batch load that keeps them in step.
 
 ``Warehouse.load_batch`` applies one landing to all eight tables in
 dependency order under a single batch time. Every Gold load reads only the
-Bronze rows newer than its own high-water mark, and only the Bronze
-partitions the batch touched. The batch time must advance past everything
+Bronze rows newer than its own high-water mark, from the Bronze partitions
+changed since then, so rows of an earlier batch that stopped half-way are
+loaded as well. The batch time must advance past everything
 stored; a batch that was started but not finished may be run again with
 the same time, and then finishes what is left (each step is an idempotent
 upsert or rebuild, and a finished step finds no rows above its mark).
@@ -127,12 +128,26 @@ class Warehouse:
             return True
         # Bronze, the fact and the returns table only change under logged batches; the
         # dimensions may also carry times from earlier loads, so their marks count too.
-        logged = [int(f.split(".")[0]) for f in storage.list_files(spark, f"{self.root}/_batches")]
-        newest = max(logged + [self._marks[n] for n in DIMENSIONS])
+        newest = self._newest(spark)
         if batch <= newest:
             raise BatchRefused(f"batch time {batch} does not advance past stored time {newest}")
         return False
 
+    def _newest(self, spark: SparkSession) -> int:
+        logged = [int(f.split(".")[0]) for f in storage.list_files(spark, f"{self.root}/_batches")]
+        return max(logged + [self._marks[n] for n in DIMENSIONS])
+
+    def named_batch(self, spark: SparkSession, name: str, wanted: int) -> int:
+        """The time of the batch ``name``: ``wanted``, or just after all that is stored if that is later.
+
+        It is written down, so a batch that runs again has the time it had before.
+        """
+        log = f"{self.root}/_named/{name}"
+        if not storage.exists(spark, log):
+            self._marks = self.marks(spark)
+            storage.write_text(spark, log, str(max(wanted, self._newest(spark) + 1)))
+        return int(storage.read_text(spark, log))
+
     def batch_done(self, spark: SparkSession, batch_ts) -> bool:
         return storage.exists(spark, self._log(to_micros(batch_ts), "done"))
 
@@ -158,14 +173,12 @@ class Warehouse:
         """Apply a prepared Bronze change set, then every Gold table, under ``batch_ts``."""
         batch = to_micros(batch_ts)
         resuming = self._check_batch_time(spark, batch)
-        touched_log = self._log(batch, "started")
-        if resuming:
-            touched = [tuple(p) for p in json.loads(storage.read_text(spark, touched_log) or "[]")]
-        else:
-            # Distinct year-month pairs of the change set: bounded by the calendar.
-            touched = sorted(set(tuple(r) for r in changes.keyed_sales.select(*PARTITIONS)
-                                 .distinct().collect()), key=repr)
-            storage.write_text(spark, touched_log, json.dumps(touched))
+        # Distinct year-month pairs of the change set: bounded by the calendar. A resumed batch
+        # lists them again, as its landing may have grown.
+        touched = sorted(set(tuple(r) for r in changes.keyed_sales.select(*PARTITIONS)
+                             .distinct().collect()), key=repr)
+        if not resuming:
+            storage.write_text(spark, self._log(batch, "started"), json.dumps(touched))
         if not touched:
             storage.write_text(spark, self._log(batch, "done"), "empty")
             return BatchResult(batch, [], self.row_counts(spark) if counts else {})
@@ -189,17 +202,23 @@ class Warehouse:
         counts = counts or self.row_counts(spark)
         return spark.createDataFrame([(n, int(counts[n])) for n in STEPS], TABLE_ROWS)
 
-    def _bronze_since(self, spark: SparkSession, target: str, touched: list) -> DataFrame:
-        """Bronze rows of the touched partitions newer than ``target``'s mark at the run's start."""
-        mark = self._marks[target]
-        bronze = self.read(spark, "bronze_sales").where(partition_filter(touched, PARTITIONS))
-        return changed_since(bronze, mark)
+    def _changed_partitions(self, spark: SparkSession, target: str) -> list[tuple]:
+        """Bronze partitions with rows newer than ``target``'s mark; one small row for each month is read."""
+        newer = changed_since(self.stats.read(spark), self._marks[target], "last_modified_ts")
+        return [tuple(r) for r in newer.select(*PARTITIONS).collect()]
+
+    def _bronze_since(self, spark: SparkSession, target: str) -> DataFrame:
+        """Bronze rows newer than ``target``'s mark at the run's start."""
+        partitions = self._changed_partitions(spark, target)
+        bronze = self.read(spark, "bronze_sales").where(partition_filter(partitions, PARTITIONS))
+        return changed_since(bronze, self._marks[target])
 
     def _load_bronze_sales(self, spark, changes, batch, touched):
         table = self.tables["bronze_sales"]
-        upsert_bronze(spark, table, changes, touched=touched)
+        upsert_bronze(spark, table, changes, touched=touched, applied=batch)
         changes.rejected.write.mode("overwrite").parquet(self.report_path(batch, "rejected_sales"))
-        changes.unmatched_returns.write.mode("overwrite").parquet(
+        known = self.read(spark, "bronze_sales").select("order_id").distinct()
+        changes.unmatched_returns.join(known, "order_id", "left_anti").write.mode("overwrite").parquet(
             self.report_path(batch, "unmatched_returns"))
         self._refresh_stats(spark, touched)
 
@@ -217,7 +236,7 @@ class Warehouse:
         return self.stats.read(spark)
 
     def _load_order_return(self, spark, changes, batch, touched):
-        rows = gold.order_return_rows(self._bronze_since(spark, "order_return", touched))
+        rows = gold.order_return_rows(self._bronze_since(spark, "order_return"))
         table = self.tables["order_return"]
         if not table.exists(spark):
             table.overwrite_partitions(rows)
@@ -226,7 +245,7 @@ class Warehouse:
 
     def _keyed_dimension(self, spark, name, keys, id_col, batch, touched):
         table = self.tables[name]
-        changed = self._bronze_since(spark, name, touched)
+        changed = self._bronze_since(spark, name)
         table.overwrite(spark, gold.touch_or_insert(table.read(spark), changed, keys, id_col, batch))
 
     def _load_dim_order_priority(self, spark, changes, batch, touched):
@@ -248,12 +267,12 @@ class Warehouse:
 
     def _load_dim_customer(self, spark, changes, batch, touched):
         table = self.tables["dim_customer"]
-        source = gold.customer_source(self._bronze_since(spark, "dim_customer", touched))
+        source = gold.customer_source(self._bronze_since(spark, "dim_customer"))
         table.overwrite(spark, gold.upsert_customers(table.read(spark), source, batch))
 
     def _load_fact_sales(self, spark, changes, batch, touched):
         table = self.tables["fact_sales"]
-        changed = self._bronze_since(spark, "fact_sales", touched)
+        changed = self._bronze_since(spark, "fact_sales")
         res = gold.resolve_star_keys(changed, self.read(spark, "dim_product"),
                                      self.read(spark, "dim_ship_mode"),
                                      self.read(spark, "dim_order_priority"))
@@ -261,7 +280,8 @@ class Warehouse:
         if not table.exists(spark):
             table.overwrite_partitions(rows)
         else:
-            upsert_partitioned(spark, table, rows, gold.fact_update(), touched=touched)
+            upsert_partitioned(spark, table, rows, gold.fact_update(),
+                               touched=self._changed_partitions(spark, "fact_sales"))
         (res.unresolved.select("order_year", "order_month", "order_id", "product_category", "product",
                                "ship_mode", "order_priority", "missing_product", "missing_ship_mode",
                                "missing_priority")
@@ -279,7 +299,3 @@ def build(spark: SparkSession, root: str, data_dir: str, batch_ts) -> Warehouse:
 def empty_landing(spark: SparkSession) -> Landing:
     return Landing(spark.createDataFrame([], schemas.SALES_ROWS),
                    spark.createDataFrame([], schemas.RETURN_ROWS))
-
-
-def filter_partitions(df: DataFrame, touched: list) -> DataFrame:
-    return df.where(partition_filter(touched, PARTITIONS)) if touched else df.where(F.lit(False))
