@@ -29,7 +29,9 @@ from starmart.llm.components import connected_components
 from starmart.session import ensure_checkpoint_dir, ship_code
 
 _BITS = 2048
-_KEYS = {"key": np.uint64, "node": np.int64}
+# Larger sets fill the bitmap; they also have a count for each bit.
+_LONG = 800
+_KEYS = {"key": np.uint64, "node": np.int64, "n": np.uint32, "place": np.uint32}
 
 
 def _sets(piece: pa.RecordBatch, size: int):
@@ -54,15 +56,19 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
             n = int(often.sum())
             return pa.record_batch({
                 "doc_id": pa.array(shingle[first[often]].view(np.int64)), "n": pa.array(times[often]),
-                "node": pa.nulls(n, pa.int64()), "bits": pa.nulls(n, pa.binary()), "shingle": pa.array([True] * n)})
+                "node": pa.nulls(n, pa.int64()), "bits": pa.nulls(n, pa.binary()),
+                "counts": pa.nulls(n, pa.binary()), "shingle": pa.array([True] * n, pa.bool_())})
 
         for piece in T.slices(batches):
             members, first, count, node = _sets(piece, size)
-            bits = np.zeros((piece.num_rows, _BITS), bool)
-            bits[T.owners(first), members % np.uint64(_BITS)] = True
+            hits = np.bincount(T.owners(first) * _BITS + (members % np.uint64(_BITS)).astype(np.int64),
+                               minlength=piece.num_rows * _BITS).reshape(-1, _BITS)
+            counted = (count >= _LONG) & (hits.max(1) < 256)
             yield pa.record_batch({
                 "doc_id": piece.column("doc_id"), "n": pa.array(count), "node": pa.array(node, mask=count == 0),
-                "bits": pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary()),
+                "bits": pa.array([b.tobytes() for b in np.packbits(hits > 0, axis=1)], pa.binary()),
+                "counts": pa.array([h.astype(np.uint8).tobytes() if c else None for h, c in zip(hits, counted)],
+                                   pa.binary()),
                 "shingle": pa.array([False] * piece.num_rows)})
             held.append(members)
             total += len(members)
@@ -72,7 +78,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
         if total:
             yield repeated()
 
-    return docs.mapInArrow(compute, "doc_id long, n long, node long, bits binary, shingle boolean")
+    return docs.mapInArrow(compute, "doc_id long, n long, node long, bits binary, counts binary, shingle boolean")
 
 
 def _keys(docs: DataFrame, size: int, percent: int, common, buckets: int) -> DataFrame:
@@ -94,24 +100,43 @@ def _keys(docs: DataFrame, size: int, percent: int, common, buckets: int) -> Dat
             # A set of n has at least percent * n / 100 members in common with any it links to.
             kept = place < (count - (percent * count + 99) // 100 + 1)[owner]
             key, own = members[order][kept], node[owner[kept]]
-            yield packed.pack((key % np.uint64(buckets)).astype(np.int32), {"key": key, "node": own})
+            yield packed.pack((key % np.uint64(buckets)).astype(np.int32), {
+                "key": key, "node": own, "n": count[owner[kept]].astype(np.uint32), "place": place[kept].astype(np.uint32)})
 
     return docs.mapInArrow(compute, packed.schema(_KEYS))
 
 
-def _meetings(bucket: int, a: dict):
-    """Keys of two or more different sets, with the number of sets."""
-    order = np.lexsort((a["node"], a["key"]))
-    key, node = a["key"][order], a["node"][order]
-    new = np.ones(len(key), bool)
-    new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-    key, node = key[new], node[new]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    met = np.diff(np.append(first, len(key)))
-    met = np.repeat(met, met)
-    kept = met > 1
-    yield pa.record_batch({"key": pa.array(key[kept].view(np.int64)), "node": pa.array(node[kept]),
-                           "met": pa.array(met[kept])})
+def _meetings(percent: int):
+    def meetings(bucket: int, a: dict):
+        """Keys of two or more different sets, with the number of sets."""
+        order = np.lexsort((a["node"], a["key"]))
+        key, node = a["key"][order], a["node"][order]
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
+        key, node, order = key[new], node[new], order[new]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        size = np.diff(np.append(first, len(key)))
+        # Two sets that link pass this at the first key they share: what follows it must hold all they have in common.
+        one = first[size == 2]
+        n, rest = a["n"][order].astype(np.int64), (a["n"] - a["place"])[order].astype(np.int64)
+        short = (100 + percent) * np.minimum(rest[one], rest[one + 1]) < percent * (n[one] + n[one + 1])
+        met = np.repeat(size, size)
+        met[one[short]] = met[one[short] + 1] = 0
+        kept = met > 1
+        yield pa.record_batch({"key": pa.array(key[kept].view(np.int64)), "node": pa.array(node[kept]),
+                               "met": pa.array(met[kept])})
+    return meetings
+
+
+def _enough(g: dict, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the pairs' counts leave room for the overlap they need; true where a set has none."""
+    out = np.ones(len(i), bool)
+    both = np.flatnonzero((g["long"][i] >= 0) & (g["long"][j] >= 0))
+    for some in np.array_split(both, len(both) // 4096 + 1):
+        a, b = i[some], j[some]
+        overlap = np.minimum(g["counts"][g["long"][a]], g["counts"][g["long"][b]]).sum(1, dtype=np.int64)
+        out[some] = (100 + percent) * overlap >= percent * (g["n"][a] + g["n"][b])
+    return out
 
 
 def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
@@ -120,7 +145,7 @@ def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
     ``spare`` gives of very similar signatures only enough pairs to hold them together (``sure``).
     Otherwise pairs whose ``root`` is the same are left out.
     """
-    names = ["key", "part_a", "part_b", "part", "node", "best", "root", "n", "bits"]
+    names = ["key", "part_a", "part_b", "part", "node", "best", "root", "n", "bits", "counts"]
 
     def compare(g: dict, low: int, high: int):
         own = np.arange(low, high)
@@ -136,6 +161,8 @@ def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
         wanted = (g["best"][i] != g["best"][j]) | (g["best"][i] == g["key"][i])
         wanted &= g["root"][i] != g["root"][j]
         i, j = i[wanted], j[wanted]
+        enough = _enough(g, i, j, percent)
+        i, j = i[enough], j[enough]
         if not spare or len(i) < 64:
             return i, j, np.zeros(len(i), bool)
         common = np.bitwise_count(g["bits"][i] & g["bits"][j]).sum(1)
@@ -173,7 +200,7 @@ def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
     state = {"done": 0}
 
     def groups_of(table: pa.Table, last: bool):
-        g = {n: table.column(n).to_numpy() for n in names[:-1]}
+        g = {n: table.column(n).to_numpy() for n in names[:-2]}
         change = np.zeros(len(g["key"]), bool)
         for n in ("key", "part_a", "part_b"):
             change[1:] |= g[n][1:] != g[n][:-1]
@@ -184,6 +211,10 @@ def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
             return
         g["bits"] = np.frombuffer(b"".join(table.column("bits").slice(0, state["done"]).to_pylist()),
                                   np.uint64).reshape(-1, _BITS // 64)
+        counts = table.column("counts").slice(0, state["done"]).to_pylist()
+        g["long"] = np.cumsum([c is not None for c in counts]) - 1
+        g["long"][[c is None for c in counts]] = -1
+        g["counts"] = np.frombuffer(b"".join(c for c in counts if c), np.uint8).reshape(-1, _BITS)
         starts = np.append(0, ends[:-1])
         found = []
         small = ends - starts == 2
@@ -194,7 +225,9 @@ def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
                                         g["n"][:state["done"]] - np.bitwise_count(g["bits"]).sum(1).astype(np.int64))
             good = signature_tree.may_match(flat, i, flat, i + 1, percent) & (g["root"][i] != g["root"][i + 1])
             good &= (g["best"][i] != g["best"][i + 1]) | (g["best"][i] == g["key"][i])
-            found.append((i[good], i[good] + 1, np.zeros(good.sum(), bool)))
+            i = i[good]
+            i = i[_enough(g, i, i + 1, percent)]
+            found.append((i, i + 1, np.zeros(len(i), bool)))
         found += [f for low, high in zip(starts[~small], ends[~small]) if (f := compare(g, low, high)) is not None]
         if found:
             i, j, sure = map(np.concatenate, zip(*found))
@@ -256,10 +289,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, part: i
                 .orderBy(F.desc("n"), "doc_id").limit(common).toPandas()["doc_id"].to_numpy(np.int64))
     shared = spark.sparkContext.broadcast(np.sort(frequent).view(np.uint64))
     classes = profiles.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"))
+        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"),
+        F.first("counts").alias("counts"))
 
     buckets = max(1, -(-total // bucket_bytes))
-    met = packed.merged(_keys(docs, size, percent, shared, buckets), buckets, _KEYS, _meetings,
+    met = packed.merged(_keys(docs, size, percent, shared, buckets), buckets, _KEYS, _meetings(percent),
                         "key long, node long, met long").checkpoint()
     best = met.groupBy("node").agg(F.max(F.struct("met", "key"))["key"].alias("best"))
     whole = Window.partitionBy("key")
@@ -269,7 +303,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, part: i
     groups = (groups.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
               .withColumns({"part_a": F.least("part", "other"), "part_b": F.greatest("part", "other")})
-              .join(classes.select("node", "n", "bits"), "node").checkpoint())
+              .join(classes.select("node", "n", "bits", "counts"), "node").checkpoint())
 
     pairs = _candidates(groups.withColumn("root", F.col("node")), percent, spare=True).checkpoint()
     links = _linked(docs, pairs, classes, size, percent)
