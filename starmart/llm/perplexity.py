@@ -34,7 +34,8 @@ from starmart.session import new_work_dir, ship_code
 _START, _END = np.uint64(1), np.uint64(2)
 _PAIR = {"first": np.uint64, "second": np.uint64, "times": np.uint32}
 # Of each word: tokens, tokens it is followed by, different followers seen once, twice, more often; different words before.
-_WORD = ("tokens", "follows", "once", "twice", "more", "before")
+_WORD = {"tokens": np.uint64, "follows": np.uint64, "once": np.uint32, "twice": np.uint32, "more": np.uint32,
+         "before": np.uint32}
 
 
 def _pairs(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,9 +110,6 @@ class Model:
     pairs: int
     freed: float
 
-    def bucket(self, before, token):
-        return _bucket(before, token, self.side)
-
 
 def _bucket(before: np.ndarray, token: np.ndarray, side: int) -> np.ndarray:
     """A square of buckets, by both words: neither a frequent first nor a frequent second word fills one."""
@@ -119,7 +117,11 @@ def _bucket(before: np.ndarray, token: np.ndarray, side: int) -> np.ndarray:
     return ((before >> np.uint64(20)) % side * side + (token >> np.uint64(20)) % side).astype(np.int32)
 
 
-def train_model(docs: DataFrame, bucket_bytes: int = 24 << 20) -> Model:
+def _word_bucket(word: np.ndarray, side: int) -> np.ndarray:
+    return ((word >> np.uint64(40)) % np.uint64(side * side)).astype(np.int32)
+
+
+def train_model(docs: DataFrame, bucket_bytes: int = 12 << 20) -> Model:
     """Count all texts of ``docs``. A bucket gets the pairs of about ``bucket_bytes`` of text."""
     spark = docs.sparkSession
     ship_code(spark)
@@ -141,7 +143,7 @@ def train_model(docs: DataFrame, bucket_bytes: int = 24 << 20) -> Model:
             before, token, _ = _pairs(piece)
             held.append((before, token))
             size += len(token)
-            if size > 1_500_000:
+            if size > 1_000_000:
                 yield send(*map(np.concatenate, zip(*held)))
                 held, size = [], 0
         if held:
@@ -156,28 +158,28 @@ def train_model(docs: DataFrame, bucket_bytes: int = 24 << 20) -> Model:
         word, _, columns = _summed(np.concatenate([first, second]),
                                    [np.concatenate([f, s]).astype(np.int64) for f, s in
                                     zip(follower, [times, none, none, none, none, one])])
-        out = packed.pack(((word >> np.uint64(20)) % np.uint64(side)).astype(np.int32),
-                          {"word": word, **{n: c.astype(np.uint64) for n, c in zip(_WORD, columns)}})
+        out = packed.pack(_word_bucket(word, side),
+                          {"word": word, **{n: c.astype(t) for (n, t), c in zip(_WORD.items(), columns)}})
         sizes = [len(keys), *((times == k).sum() for k in (1, 2, 3, 4))]
         yield out.append_column("pairs", pa.array([bucket] * len(out), pa.int32())).append_column(
             "sizes", pa.array([[int(s) for s in sizes]] * len(out), pa.list_(pa.int64())))
 
-    types = {"word": np.uint64, **dict.fromkeys(_WORD, np.uint64)}
+    types = {"word": np.uint64, **_WORD}
     counted = docs.select("text").mapInArrow(count, packed.schema(_PAIR))
     words = packed.merged(counted, side * side, _PAIR, pairs,
                           packed.schema(types) + ", pairs int, sizes array<long>").checkpoint()
     pair_rows = words.select("pairs", "sizes").distinct().collect()
 
     def totals(bucket, a):
-        word, _, columns = _summed(a["word"], [a[n] for n in _WORD])
-        _store(folder, f"words-{bucket}", [word, *columns])
+        word, _, columns = _summed(a["word"], [a[n].astype(np.int64) for n in _WORD])
+        _store(folder, f"words-{bucket}", [word, *(c.astype(t) for c, t in zip(columns, _WORD.values()))])
         tokens, before = columns[0], columns[5]
         sizes = [len(word), int(tokens.sum()), int((tokens > 0).sum()), *(int((before == k).sum()) for k in (1, 2, 3, 4)),
                  int((before > 2).sum())]
         yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "sizes": pa.array([sizes], pa.list_(pa.int64()))})
 
     # One row for each bucket.
-    word_rows = packed.merged(words.drop("pairs", "sizes"), side, types, totals, "bucket int, sizes array<long>").collect()
+    word_rows = packed.merged(words.drop("pairs", "sizes"), side * side, types, totals, "bucket int, sizes array<long>").collect()
     pair_sum = np.array([r["sizes"] for r in pair_rows]).reshape(-1, 5).sum(0)
     word_sum = np.array([r["sizes"] for r in word_rows]).reshape(-1, 8).sum(0)
     down = _discounts(word_sum[3:7])
@@ -193,24 +195,28 @@ class _Files:
     def __init__(self, model: Model):
         self.model, self.open = model, {}
 
-    def _array(self, kind: str, bucket: int, size: int, width: int, dtype) -> tuple[np.ndarray, np.ndarray]:
+    def _arrays(self, kind: str, bucket: int, size: int, types: list) -> list[np.ndarray]:
         if (kind, bucket) not in self.open:
-            raw = _map(self.model.folder, f"{kind}-{bucket}")
-            self.open[kind, bucket] = raw[:8 * size].view(np.uint64), raw[8 * size:].view(dtype).reshape(width, size)
+            raw, at, arrays = _map(self.model.folder, f"{kind}-{bucket}"), 0, []
+            for t in [np.uint64, *types]:
+                end = at + size * np.dtype(t).itemsize
+                arrays.append(raw[at:end].view(t))
+                at = end
+            self.open[kind, bucket] = arrays
         return self.open[kind, bucket]
 
-    def find(self, kind: str, keys: np.ndarray, buckets: np.ndarray, width: int, dtype) -> np.ndarray:
+    def find(self, kind: str, sizes: dict[int, int], keys: np.ndarray, buckets: np.ndarray, types: list) -> np.ndarray:
         """A column for each key, of zeros where it is not there."""
-        sizes = self.model.pair_files if kind == "pairs" else self.model.word_files
-        out = np.zeros((width, len(keys)), np.int64)
+        out = np.zeros((len(types), len(keys)), np.int64)
         order = np.lexsort((keys, buckets))
         own, first = np.unique(buckets[order], return_index=True)
         for b, places in zip(own, np.split(order, first[1:])):
             if size := sizes.get(int(b), 0):
-                there, columns = self._array(kind, int(b), size, width, dtype)
+                there, *columns = self._arrays(kind, int(b), size, types)
                 at = np.minimum(np.searchsorted(there, keys[places]), size - 1)
                 known = there[at] == keys[places]
-                out[:, places[known]] = columns[:, at[known]]
+                for row, column in zip(out, columns):
+                    row[places[known]] = column[at[known]]
         return out
 
 
@@ -231,7 +237,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         for piece in T.slices(batches, max_bytes=4 << 20):
             before, token, first = _pairs(piece)
             words, place = np.unique(np.concatenate([before, token]), return_inverse=True)
-            known = files.find("words", words, (words >> np.uint64(20)) % np.uint64(model.side), len(_WORD), np.uint64)
+            known = files.find("words", model.word_files, words, _word_bucket(words, model.side), list(_WORD.values()))
             tokens, follows, once, twice, more, prior = known.astype(float)
             base = np.log10((tokens + 1) / (model.tokens + model.words + 1))
             lower = np.maximum(prior - model.word_discounts[np.minimum(prior, 3).astype(int)], 0) / max(model.pairs, 1)
@@ -239,7 +245,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             d = model.pair_discounts
             back = np.where(follows > 0, (d[1] * once + d[2] * twice + d[3] * more) / np.maximum(follows, 1), 1.0)
             v, w = place[:len(before)], place[len(before):]
-            times = files.find("pairs", _key(before, token), model.bucket(before, token), 1, np.uint32)[0]
+            times = files.find("pairs", model.pair_files, _key(before, token), _bucket(before, token, model.side), [np.uint32])[0]
             p = np.maximum(times - d[np.minimum(times, 3)], 0) / np.maximum(follows[v], 1) + back[v] * lower[w]
             sums = [np.add.reduceat(x, first[:-1]) for x in ((tokens[w] > 0).astype(np.int64), base[w], np.log10(p))]
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(np.diff(first)), *map(pa.array, sums)],
