@@ -6,10 +6,13 @@ Documents link when their sets of shingles have at least ``percent`` of their un
 2. Two linked sets share a shingle among the first (100 - percent) % of each, in any one order of all
    shingles. Those shingles are the keys under which classes meet. The order puts
    shingles that many documents hold last, so common passages make no large groups.
-3. In each group, signature trees find the pairs that may be similar. Large groups are split into
+3. Long texts meet by chance, too, and ever more often in a larger corpus. So they bring some more shingles, of
+   which any two that link share several. Two sets that meet at too few keys, all of them held by few sets, are
+   left out before any signature is moved.
+4. In each group, signature trees find the pairs that may be similar. Large groups are split into
    parts and each two parts meet in a task of their own. Classes that share the same largest
    group are compared there only.
-4. The pairs' whole sets are compared. Linked classes are joined into components.
+5. The pairs' whole sets are compared. Linked classes are joined into components.
 
 Large groups of near copies would give a pair for any two members. So the trees first give
 only those that hold a group of very similar signatures together; if all of them turn out linked, the pairs
@@ -31,6 +34,8 @@ from starmart.session import ensure_checkpoint_dir, ship_code
 _BITS = 2048
 # Larger sets fill the bitmap; they also have a count for each bit.
 _LONG = 800
+# Keys held by so few sets are counted for each two of them: at most 1.5 rows for each set.
+_FEW = 4
 _KEYS = {"key": np.uint64, "node": np.int64, "n": np.uint32, "place": np.uint32}
 
 
@@ -81,6 +86,11 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(compute, "doc_id long, n long, node long, bits binary, counts binary, shingle boolean")
 
 
+def _needed(n: np.ndarray) -> np.ndarray:
+    """How many keys a set of ``n`` shares with any it links to that is no smaller."""
+    return 1 + n // 64
+
+
 def _keys(docs: DataFrame, size: int, percent: int, common, buckets: int) -> DataFrame:
     """The keys of each document's set, packed by bucket."""
     def compute(batches):
@@ -98,7 +108,7 @@ def _keys(docs: DataFrame, size: int, percent: int, common, buckets: int) -> Dat
             order = np.argsort(owner * 2 + late, kind="stable")
             place = np.arange(len(members)) - np.repeat(first[:-1], count)
             # A set of n has at least percent * n / 100 members in common with any it links to.
-            kept = place < (count - (percent * count + 99) // 100 + 1)[owner]
+            kept = place < (count - (percent * count + 99) // 100 + _needed(count))[owner]
             key, own = members[order][kept], node[owner[kept]]
             yield packed.pack((key % np.uint64(buckets)).astype(np.int32), {
                 "key": key, "node": own, "n": count[owner[kept]].astype(np.uint32), "place": place[kept].astype(np.uint32)})
@@ -108,7 +118,7 @@ def _keys(docs: DataFrame, size: int, percent: int, common, buckets: int) -> Dat
 
 def _meetings(percent: int):
     def meetings(bucket: int, a: dict):
-        """Keys of two or more different sets, with the number of sets."""
+        """Keys of many sets with each set; of keys of few sets, each two sets with the number of keys they share."""
         order = np.lexsort((a["node"], a["key"]))
         key, node = a["key"][order], a["node"][order]
         new = np.ones(len(key), bool)
@@ -116,18 +126,35 @@ def _meetings(percent: int):
         key, node, order = key[new], node[new], order[new]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         size = np.diff(np.append(first, len(key)))
-        # Two sets that link pass this at the first key they share: what follows it must hold all they have in common.
-        one = first[size == 2]
-        n, rest = a["n"][order].astype(np.int64), (a["n"] - a["place"])[order].astype(np.int64)
-        short = (100 + percent) * np.minimum(rest[one], rest[one + 1]) < percent * (n[one] + n[one + 1])
         met = np.repeat(size, size)
-        met[one[short]] = met[one[short] + 1] = 0
-        kept = met > 1
-        yield pa.record_batch({"key": pa.array(key[kept].view(np.int64)), "node": pa.array(node[kept]),
-                               "met": pa.array(met[kept])})
+        n, rest = a["n"][order].astype(np.int64), (a["n"] - a["place"])[order].astype(np.int64)
+        pairs = []
+        for step in range(1, _FEW):
+            i = np.flatnonzero((key[step:] == key[:-step]) & (met[step:] <= _FEW))
+            j = i + step
+            need = _needed(np.minimum(n[i], n[j]))
+            # At each of the first keys that linked sets share, what follows must hold all they still have in common.
+            room = (100 + percent) * (np.minimum(rest[i], rest[j]) + need - 1) >= percent * (n[i] + n[j])
+            pairs.append(np.stack([node[i], node[j], need])[:, room])
+        (low, high, need), times = np.unique(np.concatenate(pairs, axis=1), axis=1, return_counts=True)
+        many = met > _FEW
+        yield pa.record_batch({
+            "key": pa.array(key[many].view(np.int64)), "node": pa.array(node[many]), "met": pa.array(met[many]),
+            "other": pa.nulls(int(many.sum()), pa.int64()), "need": pa.nulls(int(many.sum()), pa.int64())})
+        yield pa.record_batch({"key": pa.nulls(len(low), pa.int64()), "node": pa.array(low), "met": pa.array(times),
+                               "other": pa.array(high), "need": pa.array(need)})
     return meetings
 
 
+def _groups(found: DataFrame) -> DataFrame:
+    """Groups of sets to compare (key, node, met): those of one key, and each two sets that share enough keys."""
+    pairs = (found.where("other is not null").groupBy("node", "other")
+             .agg(F.sum("met").alias("met"), F.first("need").alias("need")).where("met >= need")
+             .select(F.xxhash64("node", "other").alias("key"), F.explode(F.array("node", "other")).alias("node"),
+                     F.lit(2).cast("long").alias("met")))
+    return found.where("other is null").select("key", "node", "met").unionByName(pairs)
+
+
 def _enough(g: dict, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     """Whether the pairs' counts leave room for the overlap they need; true where a set has none."""
     out = np.ones(len(i), bool)
@@ -293,8 +320,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, part: i
         F.first("counts").alias("counts"))
 
     buckets = max(1, -(-total // bucket_bytes))
-    met = packed.merged(_keys(docs, size, percent, shared, buckets), buckets, _KEYS, _meetings(percent),
-                        "key long, node long, met long").checkpoint()
+    met = _groups(packed.merged(_keys(docs, size, percent, shared, buckets), buckets, _KEYS, _meetings(percent),
+                                "key long, node long, met long, other long, need long")).checkpoint()
     best = met.groupBy("node").agg(F.max(F.struct("met", "key"))["key"].alias("best"))
     whole = Window.partitionBy("key")
     groups = (met.join(best, "node").withColumns({"_least": F.min("best").over(whole), "_most": F.max("best").over(whole)})
