@@ -12,8 +12,9 @@ from starmart.functions.flags import is_returned
 from starmart.jobs.common import DEFAULT_BATCH_TS, DEFAULT_MARK
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.incremental import changed_since, to_micros, utc_date
-from starmart.plans.bronze import (KEY, bronze_changes, bronze_history, bronze_table,
-                                   upsert_bronze)
+from starmart.operators.merge import touched_partitions
+from starmart.plans.bronze import (KEY, PARTITIONS, bronze_changes, bronze_history, bronze_table,
+                                   changes_by_landing, resolve_changes, upsert_bronze, upsert_rows)
 from starmart.session import new_work_dir
 from starmart.sources import landing
 from starmart.sources.tables import Table
@@ -42,33 +43,28 @@ def load_bronze_sales(spark: SparkSession, data_dir: str, batch_ts=DEFAULT_BATCH
     return load_bronze(spark, data_dir, new_work_dir(spark, "bronze"), batch_ts).read(spark)
 
 
-def stage_by_landing(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write rows partitioned by landing time, so each landing is read on its own."""
-    (df.withColumn(LANDING, F.unix_micros("landed_ts")).repartition(LANDING)
-     .write.mode("errorifexists").partitionBy(LANDING).parquet(path))
-    schema = T.StructType(df.schema.fields + [T.StructField(LANDING, T.LongType())])
-    return spark.read.schema(schema).parquet(path)
-
-
-def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str) -> Table:
+def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str, merge_after: int = 64) -> Table:
     """Apply every landing in ascending landing time to Bronze under ``root``.
 
-    Each landing is one batch with ``batch_ts`` = its landing time; Bronze is
-    written after each. Returns join only to sales of their own landing.
+    Each landing is one batch with ``batch_ts`` = its landing time. Returns join
+    only to sales of their own landing. The changes of all landings are computed in
+    one pass. Each landing then adds its own as a small file to Bronze's change
+    log, and after every ``merge_after`` landings, and the last, the log's new part is
+    merged into the table. So a landing costs what it delivers, not the months it touches.
     """
     table = bronze_table(root)
-    staged_sales = stage_by_landing(spark, sales, f"{root}/_staged/sales")
-    staged_returns = stage_by_landing(spark, returns, f"{root}/_staged/returns")
-    # Year-month pairs each landing touches, in one job: bounded by landings times months.
-    touched: dict[int, list[tuple]] = {}
-    keyed = staged_sales.where(F.col("order_id").isNotNull()).withColumns(order_period())
-    for r in keyed.select(LANDING, "order_year", "order_month").distinct().collect():
-        touched.setdefault(r[0], []).append((r[1], r[2]))
-    times = sorted(set(touched) | {r[0] for r in staged_returns.select(LANDING).distinct().collect()})
-    for micros in times:
-        s = staged_sales.where(F.col(LANDING) == micros).drop(LANDING)
-        r = staged_returns.where(F.col(LANDING) == micros).drop(LANDING)
-        upsert_bronze(spark, table, bronze_changes(s, r, micros), touched=touched.get(micros, []))
+    staged_at = f"{root}/_staged"
+    (changes_by_landing(sales, returns).withColumn(LANDING, F.unix_micros("modified_ts")).hint("rebalance", LANDING)
+     .write.mode("errorifexists").partitionBy(LANDING).parquet(staged_at))
+    schema = T.StructType([*schemas.BRONZE_SALES.fields, T.StructField(LANDING, T.LongType())])
+    staged = spark.read.schema(schema).parquet(staged_at)
+    times = sorted(r[0] for r in staged.select(LANDING).distinct().collect())
+    for first in range(0, len(times), merge_after):
+        log = f"{root}/_changes/{times[first]:020d}"
+        for micros in times[first:first + merge_after]:
+            staged.where(F.col(LANDING) == micros).drop(LANDING).write.mode("append").parquet(log)
+        changes = spark.read.schema(schemas.BRONZE_SALES).parquet(log)
+        upsert_rows(spark, table, resolve_changes(changes), touched_partitions(changes, PARTITIONS))
     return table
 
 

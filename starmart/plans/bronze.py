@@ -72,7 +72,8 @@ def bronze_changes(sales: DataFrame, returns: DataFrame, batch_ts,
     return BronzeChanges(rows, rejected, unmatched, keyed)
 
 
-def landing_history(sales: DataFrame, flags: DataFrame, flag_keys: Sequence[str]) -> DataFrame:
+def landing_history(sales: DataFrame, flags: DataFrame, flag_keys: Sequence[str],
+                    per: Sequence[str] = KEY) -> DataFrame:
     """Bronze rows after applying several landings in landing-time order, in one pass.
 
     Applying landings one by one leaves, per key, the values of the last
@@ -81,13 +82,14 @@ def landing_history(sales: DataFrame, flags: DataFrame, flag_keys: Sequence[str]
     gives exactly that with one shuffle instead of one table rewrite per
     landing. ``flags`` holds one return flag per ``flag_keys`` tuple:
     ``(order_id, landed_ts)`` when returns apply only to their own landing,
-    ``(order_id,)`` when every return delivered so far applies.
+    ``(order_id,)`` when every return delivered so far applies. One row is kept
+    for each ``per`` tuple.
     """
     keyed = sales.where(F.col("order_id").isNotNull()).withColumns(order_period())
     flagged = keyed.join(flags, list(flag_keys), "left")
     payload = [c for c in sales.columns if c != "order_id"] + ["return_flag"]
     # Order keys are never hot, so one window (one sort) picks the row and the first and last landing.
-    per_key = Window.partitionBy(*KEY)
+    per_key = Window.partitionBy(*per)
     ranked = per_key.orderBy(F.col("landed_ts").desc_nulls_last(),
                              *[F.col(c).desc_nulls_last() for c in payload])
     latest = (flagged.withColumns({"_first": F.row_number().over(ranked),
@@ -103,6 +105,20 @@ def bronze_history(sales: DataFrame, returns: DataFrame) -> DataFrame:
     return landing_history(sales, return_flags(returns, by=keys), keys)
 
 
+def changes_by_landing(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """What each landing writes to Bronze: a row for each key and landing, all landings in one pass."""
+    keys = ("order_id", "landed_ts")
+    return landing_history(sales, return_flags(returns, by=keys), keys, per=(*KEY, "landed_ts"))
+
+
+def resolve_changes(changes: DataFrame) -> DataFrame:
+    """Of several landings' changes the last one of each key, created when the first was."""
+    per_key = Window.partitionBy(*KEY)
+    return (changes.withColumns({"_last": F.row_number().over(per_key.orderBy(F.desc("modified_ts"))),
+                                 "created_ts": F.min("created_ts").over(per_key)})
+            .where("_last = 1").select(*schemas.names(schemas.BRONZE_SALES)))
+
+
 def history_changes(sales: DataFrame, returns: DataFrame) -> BronzeChanges:
     """Several landings as one change set; every return delivered so far flags its order."""
     keyed = sales.where(F.col("order_id").isNotNull()).withColumns(order_period())
@@ -135,17 +151,23 @@ def upsert_bronze(spark: SparkSession, table: Table, changes: BronzeChanges,
     """
     if touched is None:
         touched = touched_partitions(changes.keyed_sales, PARTITIONS)
+    return upsert_rows(spark, table, changes.rows, touched, keep_created, applied)
+
+
+def upsert_rows(spark: SparkSession, table: Table, rows: DataFrame, touched: list[tuple],
+                keep_created: bool = True, applied: int | None = None) -> list[tuple]:
+    """``upsert_bronze`` for rows in Bronze's schema, one for each key, of the partitions ``touched``."""
     if not touched:
         return []
     if not table.exists(spark):
-        table.overwrite_partitions(changes.rows.withColumn("modified_ts", _not_before("modified_ts", applied)))
+        table.overwrite_partitions(rows.withColumn("modified_ts", _not_before("modified_ts", applied)))
         return touched
     newer = src("modified_ts") >= tgt("modified_ts")
     update = {c: F.when(newer, src(c)).otherwise(tgt(c)) for c in REPLACED}
     seen = _not_before("s__modified_ts", applied)
     update["modified_ts"] = F.when(newer, seen).otherwise(tgt("modified_ts"))
     update["created_ts"] = F.least(src("created_ts"), tgt("created_ts")) if keep_created else src("created_ts")
-    return upsert_partitioned(spark, table, changes.rows, update, {"modified_ts": seen}, touched=touched)
+    return upsert_partitioned(spark, table, rows, update, {"modified_ts": seen}, touched=touched)
 
 
 def _not_before(column: str, micros: int | None) -> Column:

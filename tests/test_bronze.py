@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -53,9 +54,10 @@ def test_one_landing(spark):
     assert sorted((r.order_id for r in ch.unmatched_returns.collect()), key=str) == [None, "Z"]
 
 
-def test_replay_equals_history(spark, work):
+@pytest.mark.parametrize("merge_after", [1, 2, 64])
+def test_replay_equals_history(spark, work, merge_after):
     sales, returns = landings(spark)
-    sequential = replay(spark, sales, returns, work).read(spark)
+    sequential = replay(spark, sales, returns, work, merge_after).read(spark)
     assert rows(sequential) == rows(bronze_history(sales, returns))
     got = {(r.order_month, r.order_id): (r.quantity, r.return_flag, r.created_ts.day, r.modified_ts.day)
            for r in sequential.collect()}
