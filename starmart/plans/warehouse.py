@@ -81,6 +81,11 @@ class Warehouse:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return self.tables[name].read(spark)
 
+    def register_views(self, spark: SparkSession) -> None:
+        """Make the eight tables, as they are now, available to the session's SQL by their names."""
+        for name in STEPS:
+            self.read(spark, name).createOrReplaceTempView(name)
+
     # -- setup ----------------------------------------------------------------------------
     def seed(self, spark: SparkSession, dims: StoredDimensions) -> None:
         """Start from dimensions left by earlier loads (only where none is stored yet)."""
