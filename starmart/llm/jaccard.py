@@ -8,7 +8,7 @@ Documents link when their sets of shingles have at least ``percent`` of their un
    shingles that many documents hold last, so common passages make no large groups.
 3. Long texts meet by chance, too, and ever more often in a larger corpus. So they bring some more shingles, of
    which any two that link share several. Two sets that meet at too few keys, all of them held by few sets, are
-   left out before any signature is moved.
+   left out before any signature is moved; so is a set that meets all others at too few.
 4. In each group, signature trees find the pairs that may be similar. Large groups are split into
    parts and each two parts meet in a task of their own. Classes that share the same largest
    group are compared there only.
@@ -138,9 +138,11 @@ def _meetings(percent: int):
             pairs.append(np.stack([node[i], node[j], need])[:, room])
         (low, high, need), times = np.unique(np.concatenate(pairs, axis=1), axis=1, return_counts=True)
         many = met > _FEW
+        # The smallest set that one of n links to has percent * n / 100 members.
+        least = _needed(percent * n[many] // 100)
         yield pa.record_batch({
             "key": pa.array(key[many].view(np.int64)), "node": pa.array(node[many]), "met": pa.array(met[many]),
-            "other": pa.nulls(int(many.sum()), pa.int64()), "need": pa.nulls(int(many.sum()), pa.int64())})
+            "other": pa.nulls(len(least), pa.int64()), "need": pa.array(least)})
         yield pa.record_batch({"key": pa.nulls(len(low), pa.int64()), "node": pa.array(low), "met": pa.array(times),
                                "other": pa.array(high), "need": pa.array(need)})
     return meetings
@@ -149,10 +151,17 @@ def _meetings(percent: int):
 def _groups(found: DataFrame) -> DataFrame:
     """Groups of sets to compare (key, node, met): those of one key, and each two sets that share enough keys."""
     pairs = (found.where("other is not null").groupBy("node", "other")
-             .agg(F.sum("met").alias("met"), F.first("need").alias("need")).where("met >= need")
-             .select(F.xxhash64("node", "other").alias("key"), F.explode(F.array("node", "other")).alias("node"),
-                     F.lit(2).cast("long").alias("met")))
-    return found.where("other is null").select("key", "node", "met").unionByName(pairs)
+             .agg(F.sum("met").alias("met"), F.first("need").alias("need")).checkpoint())
+    of_few = (pairs.select("met", F.explode(F.array("node", "other")).alias("node"))
+              .groupBy("node").agg(F.max("met").alias("of_few")))
+    of_many = found.where("other is null")
+    # With one other set, a set shares at most its keys of many sets and those of few that both hold.
+    enough = (of_many.groupBy("node").agg(F.count(F.lit(1)).alias("of_many"), F.first("need").alias("need"))
+              .join(of_few, "node", "left").where("of_many + coalesce(of_few, 0) >= need"))
+    twos = pairs.where("met >= need").select(
+        F.xxhash64("node", "other").alias("key"), F.explode(F.array("node", "other")).alias("node"),
+        F.lit(2).cast("long").alias("met"))
+    return of_many.join(enough, "node", "left_semi").select("key", "node", "met").unionByName(twos)
 
 
 def _enough(g: dict, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
@@ -321,7 +330,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, part: i
 
     buckets = max(1, -(-total // bucket_bytes))
     met = _groups(packed.merged(_keys(docs, size, percent, shared, buckets), buckets, _KEYS, _meetings(percent),
-                                "key long, node long, met long, other long, need long")).checkpoint()
+                                "key long, node long, met long, other long, need long").checkpoint()).checkpoint()
     best = met.groupBy("node").agg(F.max(F.struct("met", "key"))["key"].alias("best"))
     whole = Window.partitionBy("key")
     groups = (met.join(best, "node").withColumns({"_least": F.min("best").over(whole), "_most": F.max("best").over(whole)})
