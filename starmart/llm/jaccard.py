@@ -16,7 +16,8 @@ Documents link when their sets of shingles have at least ``percent`` of their un
 
 Large groups of near copies would give a pair for any two members. So the trees first give
 only those that hold a group of very similar signatures together; if all of them turn out linked, the pairs
-left out could add nothing. Otherwise, a second pass gives all pairs between the components found.
+left out could add nothing. A second pass takes the groups where one did not, and gives all pairs between the
+components found.
 """
 
 from __future__ import annotations
@@ -29,16 +30,25 @@ from pyspark.sql import functions as F
 from starmart.llm import packed, signature_tree
 from starmart.llm import text as T
 from starmart.llm.components import connected_components
-from starmart.session import ensure_checkpoint_dir, ship_code
+from starmart.session import ensure_checkpoint_dir, new_work_dir, ship_code
 
-_BITS = 2048
+_BITS = 1024
 # Larger sets fill the bitmap; they also have a count for each bit.
 _LONG = 800
 # Keys held by so few sets are counted for each two of them: at most 1.5 rows for each set.
 _FEW = 4
+# What tells groups apart, and the two parts of a large one that meet.
+_GROUP = ["key", "part_a", "part_b"]
 _KEYS = {"key": np.uint64, "node": np.int64, "n": np.uint32, "place": np.uint32}
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows from a table in the shared work folder; it takes less room there than a checkpoint."""
+    folder = new_work_dir(rows.sparkSession, "similar")
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _sets(piece: pa.RecordBatch, size: int):
     """Shingles of each text, where they begin, and a hash of each whole set."""
     members, first = T.shingles(T.words(piece.column("text")), size)
@@ -164,6 +174,12 @@ def _groups(found: DataFrame) -> DataFrame:
     return of_many.join(enough, "node", "left_semi").select("key", "node", "met").unionByName(twos)
 
 
+def _signed(groups: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``groups`` with the signature of each set; others' signatures are left where they are."""
+    wanted = profiles.join(groups.select("node").distinct(), "node", "left_semi")
+    return groups.join(wanted.select("node", "n", "bits", "counts").dropDuplicates(["node"]), "node")
+
+
 def _enough(g: dict, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     """Whether the pairs' counts leave room for the overlap they need; true where a set has none."""
     out = np.ones(len(i), bool)
@@ -176,12 +192,12 @@ def _enough(g: dict, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
-    """Pairs (a, b) of sets that may be similar, from rows sorted by group.
+    """Pairs (a, b) of sets that may be similar, with the group (``_GROUP``) that gave each.
 
     ``spare`` gives of very similar signatures only enough pairs to hold them together (``sure``).
     Otherwise pairs whose ``root`` is the same are left out.
     """
-    names = ["key", "part_a", "part_b", "part", "node", "best", "root", "n", "bits", "counts"]
+    names = [*_GROUP, "part", "node", "best", "root", "n", "bits", "counts"]
 
     def compare(g: dict, low: int, high: int):
         own = np.arange(low, high)
@@ -238,7 +254,7 @@ def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
     def groups_of(table: pa.Table, last: bool):
         g = {n: table.column(n).to_numpy() for n in names[:-2]}
         change = np.zeros(len(g["key"]), bool)
-        for n in ("key", "part_a", "part_b"):
+        for n in _GROUP:
             change[1:] |= g[n][1:] != g[n][:-1]
         cuts = np.flatnonzero(change)
         ends = np.append(cuts, len(change)) if last else cuts
@@ -269,12 +285,10 @@ def _candidates(groups: DataFrame, percent: int, spare: bool) -> DataFrame:
             i, j, sure = map(np.concatenate, zip(*found))
             a, b = g["node"][i], g["node"][j]
             yield pa.record_batch({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b)),
-                                   "sure": pa.array(sure)})
+                                   "sure": pa.array(sure), **{n: pa.array(g[n][i]) for n in _GROUP}})
 
-    order = ["key", "part_a", "part_b"]
-    return (groups.select(names).repartition(*order).sortWithinPartitions(*order)
-            .mapInArrow(compute, "a long, b long, sure boolean")
-            .groupBy("a", "b").agg(F.max("sure").alias("sure")))
+    return (groups.select(names).repartition(*_GROUP).sortWithinPartitions(*_GROUP)
+            .mapInArrow(compute, "a long, b long, sure boolean, key long, part_a int, part_b int"))
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -319,34 +333,38 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, part: i
     ship_code(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    found = _profiles(docs, size).checkpoint()
+    found = _stored(_profiles(docs, size))
     profiles = found.where("not shingle")
     frequent = (found.where("shingle").groupBy("doc_id").agg(F.sum("n").alias("n")).where("n >= 8")
                 .orderBy(F.desc("n"), "doc_id").limit(common).toPandas()["doc_id"].to_numpy(np.int64))
     shared = spark.sparkContext.broadcast(np.sort(frequent).view(np.uint64))
-    classes = profiles.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"),
-        F.first("counts").alias("counts"))
+    classes = profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
 
     buckets = max(1, -(-total // bucket_bytes))
-    met = _groups(packed.merged(_keys(docs, size, percent, shared, buckets), buckets, _KEYS, _meetings(percent),
-                                "key long, node long, met long, other long, need long").checkpoint()).checkpoint()
+    met = _stored(_groups(_stored(packed.merged(
+        _keys(docs, size, percent, shared, buckets), buckets, _KEYS, _meetings(percent),
+        "key long, node long, met long, other long, need long"))))
     best = met.groupBy("node").agg(F.max(F.struct("met", "key"))["key"].alias("best"))
     whole = Window.partitionBy("key")
     groups = (met.join(best, "node").withColumns({"_least": F.min("best").over(whole), "_most": F.max("best").over(whole)})
               .where("_least <> _most or _least = key").drop("_least", "_most"))
     parts = F.ceil(F.col("met") / part).cast("int")
-    groups = (groups.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .withColumns({"part_a": F.least("part", "other"), "part_b": F.greatest("part", "other")})
-              .join(classes.select("node", "n", "bits", "counts"), "node").checkpoint())
+    groups = _stored(
+        groups.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns({"part_a": F.least("part", "other"), "part_b": F.greatest("part", "other")}))
 
-    pairs = _candidates(groups.withColumn("root", F.col("node")), percent, spare=True).checkpoint()
+    found_in = _candidates(_signed(groups.withColumn("root", F.col("node")), profiles), percent, spare=True).checkpoint()
+    pairs = found_in.groupBy("a", "b").agg(F.max("sure").alias("sure"))
     links = _linked(docs, pairs, classes, size, percent)
     tree = connected_components(links.where("linked"))
-    if links.where("sure and not linked").limit(1).count():
-        rooted = groups.join(tree, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rest = _candidates(rooted, percent, spare=False).join(links.select("a", "b"), ["a", "b"], "left_anti")
+    wrong = links.where("sure and not linked").select("a", "b")
+    again = found_in.where("sure").join(wrong, ["a", "b"], "left_semi").select(_GROUP).distinct().checkpoint()
+    if again.limit(1).count():
+        rooted = (groups.join(again, _GROUP, "left_semi").join(tree, "node", "left")
+                  .withColumn("root", F.coalesce("root", "node")))
+        rest = _candidates(_signed(rooted, profiles), percent, spare=False).select("a", "b", "sure").distinct()
+        rest = rest.join(links.select("a", "b"), ["a", "b"], "left_anti")
         more = _linked(docs, rest.checkpoint(), classes, size, percent)
         tree = connected_components(links.unionByName(more).where("linked"))
     # Roots are hashes; a component is named by its smallest doc_id.

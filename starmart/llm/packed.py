@@ -1,7 +1,8 @@
 """Shuffle columns of numbers as packed arrays, one row for each task and bucket.
 
-A row holds ``bucket`` and one binary column for each array. Sorted or small numbers shrink
-well, and the receiving task works on whole arrays.
+A row holds ``bucket`` and one binary column for each array. The arrays are compressed with the first bytes of
+all numbers first, then all second ones and so on, so sorted, small or repeated numbers take little room. The
+receiving task works on whole arrays.
 """
 
 from __future__ import annotations
@@ -13,6 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def _squeeze(a: np.ndarray) -> bytes:
+    planes = np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _expand(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def schema(names: dict) -> str:
     return "bucket int, " + ", ".join(f"{n} binary" for n in names)
 
@@ -24,7 +36,7 @@ def pack(bucket: np.ndarray, arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
     ends = np.append(first[1:], len(order))
     columns = {n: a[order] for n, a in arrays.items()}
     return pa.record_batch({"bucket": pa.array(own, pa.int32()), **{
-        n: pa.array([a[i:j].tobytes() for i, j in zip(first, ends)], pa.binary()) for n, a in columns.items()}})
+        n: pa.array([_squeeze(a[i:j]) for i, j in zip(first, ends)], pa.binary()) for n, a in columns.items()}})
 
 
 def merged(rows: DataFrame, buckets: int, types: dict, merge: Callable[[int, dict], Iterator[pa.RecordBatch]],
@@ -38,7 +50,7 @@ def merged(rows: DataFrame, buckets: int, types: dict, merge: Callable[[int, dic
 
         def done():
             columns = zip(*parts)
-            yield from merge(bucket, {n: np.concatenate([np.frombuffer(x, t) for x in c])
+            yield from merge(bucket, {n: np.concatenate([_expand(x, t) for x in c])
                                       for (n, t), c in zip(types.items(), columns)})
 
         for batch in batches:
