@@ -119,17 +119,16 @@ def batch_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("order_id").isNull().cast("bigint")).alias("rejected"))
     key_landings = (sales.where(F.col("order_id").isNotNull()).withColumns(order_period())
                     .select(*KEY, "landed_ts").distinct())
-    first = key_landings.groupBy(*KEY).agg(F.min("landed_ts").alias("_first"))
-    per_keys = (key_landings.join(first, [key_landings[k].eqNullSafe(first[k]) for k in KEY])
-                .groupBy(key_landings["landed_ts"]).agg(
-                    F.count(F.lit(1)).alias("keys"),
-                    F.sum((F.col("landed_ts") == F.col("_first")).cast("bigint")).alias("inserted")))
+    per_keys = key_landings.groupBy("landed_ts").agg(F.count(F.lit(1)).alias("keys"))
+    # A key is new in the first landing that has it.
+    per_new = (key_landings.groupBy(*KEY).agg(F.min("landed_ts").alias("landed_ts"))
+               .groupBy("landed_ts").agg(F.count(F.lit(1)).alias("inserted")))
     sold = sales.where(F.col("order_id").isNotNull()).select("order_id", "landed_ts").distinct()
     per_unmatched = (returns.join(sold, ["order_id", "landed_ts"], "left_anti")
                      .groupBy("landed_ts").agg(F.count(F.lit(1)).alias("unmatched_returns")))
     landings = sales.select("landed_ts").union(returns.select("landed_ts")).distinct()
     out = (landings.join(per_rows, "landed_ts", "left").join(per_keys, "landed_ts", "left")
-           .join(per_unmatched, "landed_ts", "left"))
+           .join(per_new, "landed_ts", "left").join(per_unmatched, "landed_ts", "left"))
     zero = F.lit(0).cast("bigint")
     return out.select(
         "landed_ts", F.coalesce("rows", zero).alias("rows"), F.coalesce("rejected", zero).alias("rejected"),
@@ -169,14 +168,16 @@ def returns_flagged_since(spark: SparkSession, data_dir: str, mark=DEFAULT_MARK)
 def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids delivered more than once: copies, distinct versions, landings and months."""
     sales = landing.sales_rows(spark, data_dir).where(F.col("order_id").isNotNull())
+    # Most orders come once: leave them out before rows are compared.
+    repeated = sales.groupBy("order_id").count().where("count >= 2")
+    sales = sales.join(repeated, "order_id", "left_semi")
     # count(DISTINCT struct(...)) counts NULL-holding tuples too, NULLs equal.
-    per_order = sales.groupBy("order_id").agg(
+    return sales.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct(F.struct(*schemas.SALES_COLUMNS)).alias("versions"),
         F.countDistinct("landed_ts").alias("landings"),
         F.countDistinct(F.struct(F.year("order_date"), F.month("order_date"))).alias("months"),
         F.min("landed_ts").alias("first_landed_ts"), F.max("landed_ts").alias("last_landed_ts"))
-    return per_order.where(F.col("row_count") >= 2)
 
 
 def late_arriving_sales(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -192,25 +193,27 @@ def late_arriving_sales(spark: SparkSession, data_dir: str, days: int = 30) -> D
         F.count(F.lit(1)).alias("late_rows"), F.max("_lag").cast("int").alias("max_lag_days"))
 
 
-def _count_if(cond):
-    return F.sum(F.coalesce(cond, F.lit(False)).cast("bigint"))
-
-
 def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed sales file: rows, distinct rows and the defects that lose or repeat sales."""
+    """Per landed sales file: rows, distinct rows and the defects that lose or repeat sales.
+
+    Equal rows are counted first, then those of each order, then each file's.
+    """
     sales = landing.sales_rows(spark, data_dir)
     c = F.col
     missing_lookup = (c("product_category").isNull() | c("product").isNull() | c("ship_mode").isNull()
                       | c("order_priority").isNull())
-    return sales.groupBy("file_name").agg(
-        F.max("landed_ts").alias("landed_ts"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct(F.struct(*sales.columns)).alias("distinct_rows"),
-        F.countDistinct("order_id").alias("distinct_order_ids"),
-        _count_if(c("order_id").isNull()).alias("missing_order_id"),
-        _count_if(missing_lookup).alias("missing_lookup"),
-        _count_if(c("order_date").isNull()).alias("missing_order_date"),
-        _count_if(c("shipping_date") < c("order_date")).alias("ship_before_order"))
+    defects = {"missing_order_id": c("order_id").isNull(), "missing_lookup": missing_lookup,
+               "missing_order_date": c("order_date").isNull(),
+               "ship_before_order": c("shipping_date") < c("order_date")}
+    rows = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("row_count"))
+    per_order = rows.groupBy("file_name", "order_id").agg(
+        F.max("landed_ts").alias("landed_ts"), F.sum("row_count").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[F.sum(F.when(cond, c("row_count")).otherwise(0)).alias(name) for name, cond in defects.items()])
+    return per_order.groupBy("file_name").agg(
+        F.max("landed_ts").alias("landed_ts"), F.sum("row_count").alias("row_count"),
+        F.sum("distinct_rows").alias("distinct_rows"), F.count("order_id").alias("distinct_order_ids"),
+        *[F.sum(name).alias(name) for name in defects])
 
 
 def quarantine_reason():

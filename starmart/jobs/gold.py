@@ -216,14 +216,18 @@ def reconcile_bronze_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows per relationship whose key is NULL or finds no dimension row (anti joins)."""
+    """Fact rows per relationship whose key is NULL or finds no dimension row.
+
+    Rows are counted per key before the anti join, so a key that many rows share weighs as one.
+    """
     wh = loaded_warehouse(spark, data_dir)
     fact = wh.read(spark, "fact_sales")
 
     def orphans(name, left, key, dim, dim_key):
         right = dim.select(F.col(dim_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        missing = left.join(right, left[key] == right["_k"], "left_anti")
-        return missing.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+        counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        missing = counts.join(right, counts[key] == right["_k"], "left_anti")
+        return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
             F.lit(name).alias("relationship"), "orphan_rows")
 
     parts = [

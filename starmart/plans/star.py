@@ -60,6 +60,8 @@ RELATIONSHIPS = {
     "priority": Relationship("order_priority_id", "order_priority_id",
                              {"order_priority": "order_priority"}),
 }
+# Calendar attributes by which the fact is partitioned: filters on them choose its folders.
+PARTITION_ATTRIBUTES = ("order_year", "order_month")
 # Attributes held by the fact itself.
 FACT_ATTRIBUTES = {"order_date", "order_id", "customer_id", "product_id", "ship_mode_id",
                    "order_priority_id", "discount", "returned"}
@@ -114,6 +116,9 @@ def star_query(star: Star, by: Sequence[str], filters: Mapping[str, Sequence] |
     dims = [d for d in RELATIONSHIPS if d in owners.values()]
 
     fact = star.fact
+    for attr in PARTITION_ATTRIBUTES:
+        if attr in filters:
+            fact = fact.where(F.col(attr).isin(list(filters[attr])))
     if flag_returns or "returned" in attributes:
         fact = with_returned(fact, star)
     fact_keys = list(dict.fromkeys([a for a in attributes if owners[a] == "fact"]

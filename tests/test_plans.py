@@ -31,3 +31,22 @@ def test_star_query_aggregates_before_joining(spark):
     # The innermost aggregate (over the fact) sits below the join to the customer dimension.
     join_at = plan.index("Join LeftOuter")
     assert "Aggregate [customer_id" in plan[join_at:]
+
+
+def test_star_query_reads_only_the_years_asked_for(spark, work):
+    rows = [tuple({"order_id": f"O-{year}", "order_date": dt.date(year, 3, 1), "order_year": year,
+                   "order_month": 3}.get(c) for c in schemas.names(schemas.FACT_SALES))
+            for year in (2022, 2023, 2024)]
+    fact = spark.createDataFrame(rows, schemas.FACT_SALES)
+    fact.write.partitionBy("order_year", "order_month").parquet(f"{work}/fact")
+    fact = spark.read.schema(schemas.FACT_SALES).parquet(f"{work}/fact")
+    days = [tuple({"business_date": dt.date(year, 3, 1), "business_year": year}.get(c)
+                  for c in schemas.names(schemas.DIM_DATE)) for year in (2022, 2023, 2024)]
+    others = [spark.createDataFrame([], s) for s in (
+        schemas.DIM_CUSTOMER, schemas.DIM_PRODUCT, schemas.DIM_SHIP_MODE, schemas.DIM_ORDER_PRIORITY,
+        schemas.ORDER_RETURN)]
+    out = star_query(Star(fact, spark.createDataFrame(days, schemas.DIM_DATE), *others), ["order_year"],
+                     filters={"order_year": [2023, 2024]})
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "order_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted((r.order_year, r.order_count) for r in out.collect()) == [(2023, 1), (2024, 1)]
