@@ -18,6 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def matches_nothing(spark: SparkSession, pattern: str) -> bool:
+    """Whether ``pattern`` has wildcards and no file or folder fits it."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(jpath)
+    # A plain path that does not exist gives None.
+    return found is not None and len(found) == 0
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -41,3 +41,9 @@ def test_folder_listing(spark, work):
     spark.range(3).write.parquet(f"{work}/listing")
     listed = files.list_folder(spark, f"{work}/listing").where(F.col("file_name").endswith(".parquet"))
     assert listed.count() >= 1 and listed.where(F.col("size_bytes") <= 0).count() == 0
+
+
+def test_no_sales_files_are_an_empty_feed(spark, work):
+    spark.range(1).write.parquet(f"{work}/landing")
+    got = files.read_sales_files(spark, f"{work}/landing/Sales_*.csv")
+    assert got.columns == ["file_name", *schemas.SALES_COLUMNS] and got.count() == 0
