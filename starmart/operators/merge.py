@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.tables import Table
@@ -41,13 +41,17 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
     ``update`` maps target columns to expressions over ``src``/``tgt`` for
     matched rows; columns it omits keep the target value. ``insert`` maps
     target columns to expressions over ``src`` for new rows; it defaults to
-    the same-named source column (NULL if the source has none). The source
-    must hold at most one row per key. Returns the target's columns.
+    the same-named source column (NULL if the source has none). A source
+    with two rows of one key stops the merge, as either could win. Returns the target's columns.
     """
     columns = target.columns
     insert = dict(insert or {})
     t = target.select(*[F.col(c).alias(_T + c) for c in columns], F.lit(True).alias("_in_t"))
-    s = source.select(*[F.col(c).alias(_S + c) for c in source.columns], F.lit(True).alias("_in_s"))
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    single = F.when(F.col("_copy") == 1, True).otherwise(
+        F.raise_error(F.lit(f"several source rows for one key ({', '.join(keys)})")).cast("boolean"))
+    s = source.withColumn("_copy", copy).where(single).select(
+        *[F.col(c).alias(_S + c) for c in source.columns], F.lit(True).alias("_in_s"))
     cond = reduce(lambda a, b: a & b, [tgt(k).eqNullSafe(src(k)) for k in keys])
     joined = t.join(s, cond, "full_outer")
     matched = F.col("_in_t").isNotNull() & F.col("_in_s").isNotNull()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import latest_per_key
@@ -22,6 +23,14 @@ def test_merge_update_insert_keep(spark):
     ], key=repr)
 
 
+@pytest.mark.parametrize("key", [1, 9, None])
+def test_merge_refuses_repeated_source_keys(spark, key):
+    target = spark.createDataFrame([(1, "a"), (None, "n")], "k int, v string")
+    source = spark.createDataFrame([(key, "b"), (2, "c"), (key, "d")], "k int, v string")
+    with pytest.raises(Exception, match="several source rows for one key"):
+        merge(target, source, ["k"], update={"v": src("v")}).collect()
+
+
 def test_latest_per_key_orders_nulls_lowest(spark):
     df = spark.createDataFrame([
         ("k1", 1, None, "a"), ("k1", 1, dt.date(2021, 1, 1), "b"), ("k1", 0, dt.date(2030, 1, 1), "z"),
