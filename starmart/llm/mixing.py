@@ -3,12 +3,19 @@
 Every source has a target in words and so an expected number of copies for each
 of its documents, say 1.3: one copy for all and one more with probability 0.3.
 The cube method settles these fractions so that a source's words and documents
-both come out as expected. In the flight, it moves three undecided documents'
+both come out as expected.
+
+Documents that weigh much more than the others of their source are drawn first, as
+nothing would be left at the end to balance them. After each, the others' expected copies are set
+anew so that the source still meets its target. If only one choice lets them meet it, that one is
+taken: a document longer than its source's target stays out if the others can fill it.
+
+In the flight, the method moves three undecided documents'
 probabilities along the direction that changes neither total, until one
 of them is 0 or 1. Blocks of a source fly by themselves; the two or
 three documents that a block leaves undecided fly again together. The few
-left at the end land: words stay balanced while two are left, and the last is drawn. Larger documents fly
-first, so the one that misses is a small one.
+left at the end land: words stay balanced while two are left, and the last is drawn. It is often one of the
+largest in the flight, so a source misses its target by up to about that one's words.
 
 Choices depend on ids, texts and ``seed`` alone. Rows alike in id, source
 and text are one unit, taken or left together.
@@ -16,6 +23,8 @@ and text are one unit, taken or left together.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -83,6 +92,34 @@ def fly(p: np.ndarray, size: np.ndarray, rng, land: bool) -> np.ndarray:
     return np.where(out < _EDGE, 0.0, np.where(out > 1 - _EDGE, 1.0, out))
 
 
+def draw_heavy(size: np.ndarray, units: int, words: int, target: float, cap: int, rng) -> np.ndarray:
+    """Copies of the leading units that have over twice the mean words of those after them; the others get NaN.
+
+    ``size`` holds a source's largest units in falling order, ``units`` and ``words`` count all of the source.
+    """
+    out, left = np.full(len(size), np.nan), target
+    for i, s in enumerate(map(float, size)):
+        rest = words - s
+        if s * (units - 1) <= 2 * rest:
+            break
+        low, more = divmod(left / words, 1)
+        fit = [c for c in (low, low + 1) if 0 <= left - c * s <= cap * rest]
+        out[i] = fit[0] if len(fit) == 1 else low + (rng.random() < more)
+        left = min(max(left - out[i] * s, 0.0), cap * rest)
+        units, words = units - 1, rest
+    return out
+
+
+def _heavy(seed: int, cap: int):
+    def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["_words", "doc_id", "_text"], ascending=[False, True, True])
+        own = rows.iloc[0]
+        copies = draw_heavy(rows["_words"].to_numpy(), int(own["_units"]), int(own["source_size"]), own["target"], cap,
+                            np.random.default_rng([seed, *map(int, key)]))
+        return rows.assign(_copies=copies)[["_no", "doc_id", "_text", "_words", "_copies"]]
+    return settle
+
+
 def _flight(seed: int, round_: int, land: bool):
     def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["_words", "doc_id", "_text"], ascending=[False, True, True])
@@ -106,19 +143,36 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     keyed = docs.withColumns({"size": word_count(), "_text": F.xxhash64("text")})
     units = (keyed.groupBy("source", "doc_id", "_text", "size").agg(F.count(F.lit(1)).alias("_rows")).checkpoint())
     sums = units.groupBy("source").agg(F.sum(F.col("size") * F.col("_rows")).alias("words"),
-                                       F.count(F.lit(1)).alias("units")).collect()
+                                       F.count(F.lit(1)).alias("units"),
+                                       F.count_if(F.col("size") > 0).alias("filled")).collect()
     order = sorted((r["source"] for r in sums), key=lambda s: (s is None, (s or "").encode()))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
     sizes = {r["source"]: r["words"] for r in sums}
     target = targets(sizes, weight, share, most) if sums else {}
     count = {r["source"]: r["units"] for r in sums}
+    filled = {r["source"]: r["filled"] for r in sums}
     plan = spark.createDataFrame(
-        [(i, s, sizes[s], float(target[s]), float(target[s] / sizes[s]) if sizes[s] else 0.0,
-          -(-count[s] // block)) for i, s in enumerate(order)],
-        "_no int, _source string, source_size long, target double, _expected double, _blocks int")
-    open_ = units.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))).select(
-        "_no", "doc_id", "_text", (F.col("size") * F.col("_rows")).alias("_words"), "_blocks",
-        (F.col("_expected") - F.floor("_expected")).alias("_p"))
+        [(i, s, sizes[s], float(target[s]), filled[s], -(-count[s] // block)) for i, s in enumerate(order)],
+        "_no int, _source string, source_size long, target double, _units long, _blocks int")
+    sized = units.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+        "_words", F.col("size") * F.col("_rows"))
+    # Units of up to 0.5 % of the target balance well enough in flight. Fewer than ``block`` of a source can be heavy.
+    heavy = F.col("_words") > F.greatest(F.col("target") / 200, F.col("source_size") / block)
+    cap, keys = math.ceil(most), ["_no", "doc_id", "_text", "_words"]
+    drawn = (sized.where(heavy).groupBy("_no").applyInPandas(
+        _heavy(seed, cap), sized.select(*keys, F.lit(None).cast("double").alias("_copies")).schema).checkpoint())
+    taken = {r["_no"]: (r["words"], r["taken"]) for r in drawn.where("_copies is not null").groupBy("_no").agg(
+        F.sum("_words").alias("words"), F.sum(F.col("_words") * F.col("_copies")).alias("taken")).collect()}
+    expected = []
+    for i, s in enumerate(order):
+        words, copies = taken.get(i, (0, 0.0))
+        rest = sizes[s] - words
+        expected.append((i, min(max((target[s] - copies) / rest, 0.0), float(cap)) if rest else 0.0))
+    others = spark.createDataFrame(expected, "_no int, _expected double")
+    open_ = (sized.where(~heavy).select(*keys).unionByName(drawn.where("_copies is null").select(*keys))
+             .join(F.broadcast(others), "_no").join(F.broadcast(plan.select("_no", "_blocks")), "_no")
+             .select(*keys, "_blocks", F.floor("_expected").cast("double").alias("_base"),
+                     (F.col("_expected") - F.floor("_expected")).alias("_p")))
     settled, blocks, round_ = [], max([-(-n // block) for n in count.values()], default=1), 0
     while True:
         last = blocks <= 1
@@ -132,15 +186,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         blocks, round_ = -(-2 * blocks // block), round_ + 1
         open_ = flown.where("_p > 0 and _p < 1").withColumn(
             "_blocks", F.ceil(2 * F.col("_blocks") / block).cast("int"))
-    chosen = settled[0]
-    for more in settled[1:]:
-        chosen = chosen.unionByName(more)
-    chosen = chosen.select(F.col("_no").alias("_n"), F.col("doc_id").alias("_id"), F.col("_text").alias("_t"), "_p")
+    chosen = drawn.where("_copies is not null").drop("_words")
+    for more in settled:
+        chosen = chosen.unionByName(more.select("_no", "doc_id", "_text", (F.col("_base") + F.col("_p")).alias("_copies")))
+    chosen = chosen.select(F.col("_no").alias("_n"), F.col("doc_id").alias("_id"), F.col("_text").alias("_t"), "_copies")
     placed = keyed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
     joined = placed.join(chosen, (F.col("_no") == F.col("_n")) & F.col("doc_id").eqNullSafe(F.col("_id"))
                          & (F.col("_text") == F.col("_t")))
     return joined.select(*docs.columns, "size", "source_size", "target",
-                         (F.floor("_expected") + F.col("_p")).cast("int").alias("copies"))
+                         F.col("_copies").cast("int").alias("copies"))
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -181,6 +181,15 @@ def test_mixture(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixture_balances_a_document_with_a_tenth_of_its_source(spark):
+    docs = spark.createDataFrame(
+        [(f"s{k}", i, " ".join(["word"] * (450 if i == 0 else 30 + i % 21))) for k in range(8) for i in range(101)],
+        "source string, doc_id long, text string")
+    rows = mixing.mix_sources(docs, weights=(1,), share=0.3).groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(rows) == 8 and all(abs(r.taken - r.target) <= 50 for r in rows)
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     import sentencepiece
     from tokenizers import Tokenizer
