@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,10 +15,10 @@ from starmart.jobs.common import DEFAULT_BATCH_TS, DEFAULT_MARK
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.incremental import changed_since, to_micros, utc_date
 from starmart.operators.merge import touched_partitions
-from starmart.plans.bronze import (KEY, PARTITIONS, bronze_changes, bronze_history, bronze_table,
+from starmart.plans.bronze import (KEY, MERGED, PARTITIONS, bronze_changes, bronze_history, bronze_table,
                                    changes_by_landing, resolve_changes, upsert_bronze, upsert_rows)
 from starmart.session import new_work_dir
-from starmart.sources import landing
+from starmart.sources import landing, storage
 from starmart.sources.tables import Table
 
 LANDING = "landing_micros"
@@ -51,8 +53,10 @@ def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str,
     one pass. Each landing then adds its own as a small file to Bronze's change
     log, and after every ``merge_after`` landings, and the last, the log's new part is
     merged into the table. So a landing costs what it delivers, not the months it touches.
+    Reads of the table in between include every landing logged so far.
     """
     table = bronze_table(root)
+    stored = replace(table, changes_at="")
     staged_at = f"{root}/_staged"
     (changes_by_landing(sales, returns).withColumn(LANDING, F.unix_micros("modified_ts")).hint("rebalance", LANDING)
      .write.mode("errorifexists").partitionBy(LANDING).parquet(staged_at))
@@ -60,11 +64,12 @@ def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str,
     staged = spark.read.schema(schema).parquet(staged_at)
     times = sorted(r[0] for r in staged.select(LANDING).distinct().collect())
     for first in range(0, len(times), merge_after):
-        log = f"{root}/_changes/{times[first]:020d}"
+        log = f"{table.changes_at}/{times[first]:020d}"
         for micros in times[first:first + merge_after]:
             staged.where(F.col(LANDING) == micros).drop(LANDING).write.mode("append").parquet(log)
         changes = spark.read.schema(schemas.BRONZE_SALES).parquet(log)
-        upsert_rows(spark, table, resolve_changes(changes), touched_partitions(changes, PARTITIONS))
+        upsert_rows(spark, stored, resolve_changes(changes), touched_partitions(changes, PARTITIONS))
+        storage.write_text(spark, f"{log}/{MERGED}", "")
     return table
 
 

@@ -24,10 +24,13 @@ from starmart.functions.flags import combined_return_flag
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.incremental import ts_lit
 from starmart.operators.merge import src, tgt, touched_partitions, upsert_partitioned
+from starmart.sources import storage
 from starmart.sources.tables import Table
 
 KEY = ("order_year", "order_month", "order_id")
 PARTITIONS = ("order_year", "order_month")
+# Marks a folder of the change log whose changes are all in the table.
+MERGED = "_MERGED"
 # Columns a matched Bronze row takes from the new delivery.
 REPLACED = [c for c in schemas.SALES_COLUMNS if c != "order_id"] + ["return_flag"]
 
@@ -128,10 +131,27 @@ def history_changes(sales: DataFrame, returns: DataFrame) -> BronzeChanges:
                          returns.join(sold, "order_id", "left_anti"), keyed)
 
 
-def bronze_table(root: str) -> Table:
+@dataclass(frozen=True)
+class BronzeTable(Table):
+    """Bronze with a change log: reads include the landings that are logged but not merged yet.
+
+    The log has a folder for each merge, named in landing order; only the last can be unmerged.
+    """
+    changes_at: str = ""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        logs = storage.list_dirs(spark, self.changes_at) if self.changes_at else []
+        if not logs or storage.exists(spark, f"{self.changes_at}/{logs[-1]}/{MERGED}"):
+            return super().read(spark)
+        changes = spark.read.schema(self.schema).parquet(f"{self.changes_at}/{logs[-1]}")
+        # Rows of the log that a merge has already written resolve to themselves.
+        return resolve_changes(super().read(spark).unionByName(changes))
+
+
+def bronze_table(root: str) -> BronzeTable:
     # Sorted by load time inside each partition: a change set's rows share row groups.
-    return Table("bronze_sales", f"{root}/bronze_sales", schemas.BRONZE_SALES, KEY, PARTITIONS,
-                 cluster_by=("modified_ts",))
+    return BronzeTable("bronze_sales", f"{root}/bronze_sales", schemas.BRONZE_SALES, KEY, PARTITIONS,
+                       cluster_by=("modified_ts",), changes_at=f"{root}/_changes")
 
 
 def upsert_bronze(spark: SparkSession, table: Table, changes: BronzeChanges,

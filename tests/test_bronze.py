@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.jobs import bronze as jobs
 from starmart.jobs.bronze import replay
-from starmart.plans.bronze import bronze_changes, bronze_history, history_changes
+from starmart.plans.bronze import bronze_changes, bronze_history, bronze_table, history_changes
 
 UTC = dt.timezone.utc
 T1, T2, T3 = (dt.datetime(2024, 1, d, 2, tzinfo=UTC) for d in (1, 8, 15))
@@ -69,6 +70,19 @@ def test_replay_equals_history(spark, work, merge_after):
     assert got[(None, "C")] == (6, None, 8, 8)
 
 
+def test_reads_include_landings_not_merged_yet(spark, work, monkeypatch):
+    sales, returns = landings(spark)
+    merge, seen = jobs.upsert_rows, []
+
+    def read_before_merge(*args):
+        seen.append(rows(bronze_table(work).read(spark)))
+        return merge(*args)
+
+    monkeypatch.setattr(jobs, "upsert_rows", read_before_merge)
+    replay(spark, sales, returns, work, merge_after=2)
+    assert seen == [rows(bronze_history(sales.where(F.col("landed_ts") <= t), returns)) for t in (T2, T3)]
+
+
 def test_micro_batch_of_landings_equals_landing_by_landing(spark, work):
     sales, returns = landings(spark)
     # Every return delivered so far applies: the streaming rule.
