@@ -96,20 +96,24 @@ def upsert_partitioned(spark: SparkSession, table: Table, source: DataFrame,
 
     The partition columns must be part of the key, so a key can only match
     inside its own partition. ``touched`` may name the source's partitions when
-    they are known; a source row outside them stops the merge, as the rows it
-    would be merged with were not read. Returns the partitions rewritten.
+    they are known; a source row outside them stops the write, as the rows it
+    would be merged with were not read. The partitions switch to their new rows
+    all at once. Returns the partitions rewritten.
     """
     missing = [c for c in table.partition_by if c not in table.keys]
     if missing:
         raise ValueError(f"partition columns {missing} of {table.name} are not part of its key")
-    if touched is None:
+    given = touched is not None
+    if not given:
         touched = touched_partitions(source, table.partition_by)
     if not touched:
         return []
-    listed = F.when(partition_filter(touched, table.partition_by), True).otherwise(
-        F.raise_error(F.lit(f"{table.name}: a source row lies outside the listed partitions")).cast("boolean"))
-    source = source.where(listed)
     current = table.read(spark).where(partition_filter(touched, table.partition_by))
     merged = merge(current, source, table.keys, update, insert)
+    if given:
+        # Checked on the rows to write: on source rows, the check would be applied while the source's own
+        # partitions are listed, before the source's other filters.
+        merged = merged.where(F.when(partition_filter(touched, table.partition_by), True).otherwise(F.raise_error(
+            F.lit(f"{table.name}: a source row lies outside the listed partitions")).cast("boolean")))
     table.overwrite_partitions(merged)
     return touched

@@ -34,6 +34,9 @@ from starmart.sources.tables import Table
 STEPS = ["bronze_sales", "order_return", "dim_order_priority", "dim_ship_mode", "dim_date",
          "dim_customer", "dim_product", "fact_sales"]
 DIMENSIONS = ["dim_order_priority", "dim_ship_mode", "dim_customer", "dim_product"]
+# Dimensions that issue surrogate keys, and the Bronze columns their members come from.
+KEYED = ["dim_order_priority", "dim_ship_mode", "dim_product"]
+LABELS = ["order_priority", "ship_mode", "product_category", "product"]
 TABLE_ROWS = "table_name string, row_count bigint"
 
 
@@ -52,6 +55,7 @@ class Warehouse:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self._marks: dict = {}
+        self._labels: DataFrame | None = None
         r = self.root
         self.tables = {
             "bronze_sales": bronze_table(r),
@@ -81,6 +85,11 @@ class Warehouse:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return self.tables[name].read(spark)
 
+    def create_tables(self, spark: SparkSession) -> None:
+        """Create those of the eight tables that do not exist yet, empty."""
+        for table in self.tables.values():
+            table.create(spark)
+
     def register_views(self, spark: SparkSession) -> None:
         """Make the eight tables, as they are now, available to the session's SQL by their names."""
         for name in STEPS:
@@ -184,16 +193,24 @@ class Warehouse:
                              .distinct().collect()), key=repr)
         if not resuming:
             storage.write_text(spark, self._log(batch, "started"), json.dumps(touched))
+        # Also for a landing that can't change any table: its rows would otherwise be lost unseen.
+        changes.rejected.write.mode("overwrite").parquet(self.report_path(batch, "rejected_sales"))
+        changes.unmatched_returns.write.mode("overwrite").parquet(self.report_path(batch, "unmatched_returns"))
         if not touched:
             storage.write_text(spark, self._log(batch, "done"), "empty")
             return BatchResult(batch, [], self.row_counts(spark) if counts else {})
 
-        for step in STEPS:
-            if not self._step_done(spark, step, batch):
-                getattr(self, f"_load_{step}")(spark, changes, batch, touched)
-                storage.write_text(spark, f"{self._step_log(step)}/{batch:020d}", "done")
-            if step == stop_after:
-                return BatchResult(batch, touched, {})
+        try:
+            for step in STEPS:
+                if not self._step_done(spark, step, batch):
+                    getattr(self, f"_load_{step}")(spark, changes, batch, touched)
+                    storage.write_text(spark, f"{self._step_log(step)}/{batch:020d}", "done")
+                if step == stop_after:
+                    return BatchResult(batch, touched, {})
+        finally:
+            if self._labels is not None:
+                self._labels.unpersist()
+                self._labels = None
         storage.write_text(spark, self._log(batch, "done"), "done")
         return BatchResult(batch, touched, self.row_counts(spark) if counts else {})
 
@@ -221,10 +238,6 @@ class Warehouse:
     def _load_bronze_sales(self, spark, changes, batch, touched):
         table = self.tables["bronze_sales"]
         upsert_bronze(spark, table, changes, touched=touched, applied=batch)
-        changes.rejected.write.mode("overwrite").parquet(self.report_path(batch, "rejected_sales"))
-        known = self.read(spark, "bronze_sales").select("order_id").distinct()
-        changes.unmatched_returns.join(known, "order_id", "left_anti").write.mode("overwrite").parquet(
-            self.report_path(batch, "unmatched_returns"))
         self._refresh_stats(spark, touched)
 
     def _refresh_stats(self, spark, touched):
@@ -248,9 +261,21 @@ class Warehouse:
         else:
             upsert_partitioned(spark, table, rows, gold.order_return_update())
 
+    def _changed_labels(self, spark: SparkSession, target: str) -> DataFrame:
+        """Label combinations of the Bronze rows newer than ``target``'s mark.
+
+        Changed rows are read once for all keyed dimensions; what is kept of them are their distinct
+        labels, with the time each was last written.
+        """
+        if self._labels is None:
+            oldest = min(KEYED, key=self._marks.get)
+            self._labels = self._bronze_since(spark, oldest).groupBy(*LABELS).agg(
+                F.max("modified_ts").alias("modified_ts")).persist()
+        return changed_since(self._labels, self._marks[target])
+
     def _keyed_dimension(self, spark, name, keys, id_col, batch, touched):
         table = self.tables[name]
-        changed = self._bronze_since(spark, name)
+        changed = self._changed_labels(spark, name)
         table.overwrite(spark, gold.touch_or_insert(table.read(spark), changed, keys, id_col, batch))
 
     def _load_dim_order_priority(self, spark, changes, batch, touched):

@@ -3,6 +3,8 @@ read (local, HDFS, object stores) works the same way."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +54,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see whole or not at all (written aside, then renamed)."""
+    fs, jpath = _fs_and_path(spark, path)
+    folder, _, name = path.rpartition("/")
+    aside = f"{folder}/.{name}.pending-{uuid.uuid4().hex[:8]}"
+    write_text(spark, aside, text)
+    if fs.exists(jpath) or not fs.rename(_fs_and_path(spark, aside)[1], jpath):
+        raise FileExistsError(f"{path} was written by someone else")
+
+
+def leaf_dirs(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Folders ``depth`` levels below ``path``, relative to it."""
+    fs, jpath = _fs_and_path(spark, path + "/*" * depth)
+    found = fs.globStatus(jpath)
+    return sorted("/".join(str(s.getPath()).split("/")[-depth:]) for s in found or [] if s.isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):

@@ -1,15 +1,21 @@
-"""Stored tables: Parquet datasets with a declared schema.
-
-A partitioned table lives in place under its path and is upserted by
-overwriting only the partitions a change touches (dynamic partition
-overwrite). An unpartitioned table is rewritten whole; each write goes to a
-new version folder and readers take the newest complete one, so a table is
-never overwritten while it is being read. Of the versions a process writes,
-it keeps the newest two and removes the older ones it wrote itself.
+"""Stored tables: Parquet datasets with a declared schema, written whole or not at all.
+
+Every write goes to a new folder. A partitioned table is upserted by writing
+only the partitions a change touches; a small pointer file then names, for each
+partition, the folder that holds it. Readers take the newest pointer, so they see
+all partitions of a write or none, and a write that fails leaves the table as it
+was. An unpartitioned table is rewritten whole; readers take its newest complete
+version.
+
+Of what a process writes itself, it keeps what the newest two versions name and
+removes the rest; it never removes what another run wrote.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +25,10 @@ from starmart.schemas import names
 from starmart.sources import storage
 
 _VERSION = "version-"
-# Versions each table path received from this process, oldest first. Only these are ever pruned.
+# A write's folder in a partitioned table; Spark reads it as one more partition column.
+_WRITE = "written"
+_POINTERS = "_pointers"
+# Folders and pointer files each table path received from this process, oldest first. Only these are ever pruned.
 _written_here: dict[str, list[str]] = {}
 # Versions kept when pruning: the current one and the one before it.
 KEEP_VERSIONS = 2
@@ -45,22 +54,31 @@ class Table:
         return [v for v in storage.list_dirs(spark, self.path) if v.startswith(_VERSION)
                 and storage.exists(spark, f"{self.path}/{v}/_SUCCESS")]
 
-    def current_path(self, spark: SparkSession) -> str | None:
-        if self.partition_by:
-            return self.path if storage.exists(spark, self.path) else None
-        versions = self._versions(spark)
-        return f"{self.path}/{versions[-1]}" if versions else None
+    def _pointers(self, spark: SparkSession) -> list[str]:
+        return [f for f in storage.list_files(spark, f"{self.path}/{_POINTERS}") if f.isdigit()]
+
+    def _pointed(self, spark: SparkSession, pointer: str) -> dict[str, list[str]]:
+        """The folders of each partition, as ``pointer`` names them: several only after an append."""
+        return json.loads(storage.read_text(spark, f"{self.path}/{_POINTERS}/{pointer}"))
 
     def exists(self, spark: SparkSession) -> bool:
-        return self.current_path(spark) is not None
+        return bool(self._pointers(spark) if self.partition_by else self._versions(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table with its declared columns in declared order; empty if absent."""
-        where = self.current_path(spark)
-        if where is None:
+        if self.partition_by:
+            pointers = self._pointers(spark)
+            folders = self._pointed(spark, pointers[-1]) if pointers else {}
+            paths = [f"{self.path}/{folder}" for _, held in sorted(folders.items()) for folder in held]
+        else:
+            paths = [f"{self.path}/{v}" for v in self._versions(spark)[-1:]]
+        if not paths:
             return spark.createDataFrame([], self.schema)
+        reader = spark.read.schema(self.schema)
+        if self.partition_by:
+            reader = reader.option("basePath", self.path)
         # Partition columns come back last from a Parquet read; reselect the declared order.
-        return spark.read.schema(self.schema).parquet(where).select(*self.columns)
+        return reader.parquet(*paths).select(*self.columns)
 
     # -- writing -------------------------------------------------------------
     def _conform(self, df: DataFrame) -> DataFrame:
@@ -75,36 +93,70 @@ class Table:
             df = df.hint("rebalance", *self.partition_by)
         if self.partition_by or self.cluster_by:
             df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        return df.write.format("parquet").option("compression", "snappy")
+        return df.write.format("parquet").option("compression", "snappy").mode("errorifexists")
 
     def overwrite(self, spark: SparkSession, df: DataFrame) -> None:
         """Replace the whole table."""
         if self.partition_by:
-            (self._writer(df).mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(*self.partition_by).save(self.path))
+            self._publish(spark, {}, self._write_partitions(spark, df))
             return
         versions = self._versions(spark)
         nxt = int(versions[-1][len(_VERSION):]) + 1 if versions else 1
         target = f"{self.path}/{_VERSION}{nxt:08d}"
-        self._writer(df).mode("errorifexists").save(target)
+        self._writer(df).save(target)
         mine = _written_here.setdefault(self.path, [])
         mine.append(target)
         while len(mine) > KEEP_VERSIONS:
             storage.delete_own(spark, mine.pop(0))
 
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; others stay as they are."""
+    def overwrite_partitions(self, df: DataFrame, replaced: Iterable[str] = ()) -> None:
+        """Replace exactly the partitions present in ``df``, all at once; others stay as they are.
+
+        ``replaced`` names partitions (``year=2024/month=1``) to drop if ``df`` has no row for them.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.name} is not partitioned")
-        (self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by).save(self.path))
+        spark = df.sparkSession
+        pointers = self._pointers(spark)
+        before = self._pointed(spark, pointers[-1]) if pointers else {}
+        written = self._write_partitions(spark, df)
+        self._publish(spark, {k: v for k, v in before.items() if k not in set(replaced)}, written)
 
     def append(self, df: DataFrame) -> None:
+        """Add rows without reading or rewriting any: partitions that exist gain one more folder."""
         if not self.partition_by:
             raise ValueError("append is for partitioned tables; rewrite small tables whole")
-        self._writer(df).mode("append").partitionBy(*self.partition_by).save(self.path)
+        spark = df.sparkSession
+        pointers = self._pointers(spark)
+        before = self._pointed(spark, pointers[-1]) if pointers else {}
+        written = self._write_partitions(spark, df)
+        self._publish(spark, before, {k: before.get(k, []) + v for k, v in written.items()})
 
     def create(self, spark: SparkSession) -> None:
         """Create the table empty unless it exists."""
-        if not self.exists(spark):
+        if self.exists(spark):
+            return
+        if self.partition_by:
+            self._publish(spark, {}, {})
+        else:
             self.overwrite(spark, spark.createDataFrame([], self.schema))
+
+    def _write_partitions(self, spark: SparkSession, df: DataFrame) -> dict[str, list[str]]:
+        folder = f"{_WRITE}={uuid.uuid4().hex}x"
+        self._writer(df).partitionBy(*self.partition_by).save(f"{self.path}/{folder}")
+        found = storage.leaf_dirs(spark, f"{self.path}/{folder}", len(self.partition_by))
+        _written_here.setdefault(self.path, []).extend(f"{folder}/{p}" for p in found)
+        return {p: [f"{folder}/{p}"] for p in found}
+
+    def _publish(self, spark: SparkSession, kept: dict[str, list[str]], written: dict[str, list[str]]) -> None:
+        """Switch readers to ``kept`` and ``written``, then prune this process's own older folders."""
+        pointers = self._pointers(spark)
+        number = int(pointers[-1]) + 1 if pointers else 1
+        storage.publish_text(spark, f"{self.path}/{_POINTERS}/{number:012d}", json.dumps(kept | written))
+        named = {f for folders in (kept | written).values() for f in folders}
+        for pointer in pointers[-(KEEP_VERSIONS - 1):]:
+            named |= {f for folders in self._pointed(spark, pointer).values() for f in folders}
+        mine = _written_here.get(self.path, [])
+        for folder in [f for f in mine if f not in named]:
+            storage.delete_own(spark, f"{self.path}/{folder}")
+            mine.remove(folder)

@@ -93,3 +93,65 @@ def test_restart_equals_one_run(spark, work, stop_after):
     twice.load_batch(spark, landing(spark, batch), B1, stop_after=stop_after)
     twice.load_batch(spark, landing(spark, batch), B1)
     assert snapshot(spark, twice) == snapshot(spark, once)
+
+
+def test_second_batch_with_returns_in_one_of_two_changed_months(spark, work):
+    june, july = dt.date(2021, 6, 1), dt.date(2021, 7, 1)
+    wh = Warehouse(work)
+    wh.seed(spark, stored(spark))
+    wh.load_batch(spark, landing(spark, [sale("A-1", "AIR", 4, day=june), sale("A-2", "AIR", 1, day=july)],
+                                 [("A-1", "Yes", "n", "1", "Returns_t.csv", B1)]), B1)
+    wh.load_batch(spark, landing(spark, [sale("A-3", "RAIL", 2, day=june, landed=B2),
+                                         sale("A-2", "RAIL", 3, day=july, landed=B2)],
+                                 [("A-3", "Yes", "n", "1", "Returns_t.csv", B2)]), B2)
+    got = {name: wh.read(spark, name).collect() for name in STEPS}
+    assert {r.order_id: (r.quantity, r.return_flag) for r in got["bronze_sales"]} == {
+        "A-1": (4, "Yes"), "A-2": (3, None), "A-3": (2, "Yes")}
+    assert sorted(r.order_id for r in got["order_return"]) == ["A-1", "A-3"]
+    assert {r.order_id: (r.quantity, r.ship_mode_id) for r in got["fact_sales"]} == {
+        "A-1": (4.0, 1), "A-2": (3.0, 2), "A-3": (2.0, 2)}
+    assert {r.ship_mode: r.modified_ts.replace(tzinfo=UTC) for r in got["dim_ship_mode"]} == {"AIR": B1, "RAIL": B2}
+    assert [(r.order_priority_id, r.modified_ts.replace(tzinfo=UTC)) for r in got["dim_order_priority"]] == [(4, B2)]
+    assert [(r.product_id, r.created_ts.replace(tzinfo=UTC)) for r in got["dim_product"]] == [(7, OLD)]
+    assert {r.customer_id for r in got["dim_customer"]} == {"C-1", "C-9"}
+    assert len(got["dim_date"]) == 31
+
+
+@pytest.mark.parametrize("sales, lost_sales, lost_returns", [
+    ([], 0, ["Z-1"]),                        # returns only
+    ([sale(None, "AIR", 1)], 1, ["Z-1"]),    # no sale has an order id
+])
+def test_landings_that_change_nothing_are_reported(spark, work, sales, lost_sales, lost_returns):
+    wh = Warehouse(work)
+    wh.seed(spark, stored(spark))
+    done = wh.load_batch(spark, landing(spark, sales, [("Z-1", "Yes", "n", "1", "Returns_t.csv", B1)]), B1)
+    report = {n: spark.read.parquet(wh.report_path(done.batch_ts, n)) for n in ("rejected_sales", "unmatched_returns")}
+    assert report["rejected_sales"].count() == lost_sales
+    assert [r.order_id for r in report["unmatched_returns"].collect()] == lost_returns
+    assert wh.read(spark, "bronze_sales").count() == 0
+
+
+def test_a_write_that_fails_half_way_leaves_the_old_table(spark, work):
+    from pyspark.sql import functions as F
+    wh = Warehouse(work)
+    wh.seed(spark, stored(spark))
+    days = [dt.date(2021, m, 1) for m in (1, 2, 3)]
+    wh.load_batch(spark, landing(spark, [sale(f"A-{d.month}", "AIR", 1, day=d) for d in days]), B1)
+    table, before = wh.table("bronze_sales"), snapshot(spark, wh)
+    # March's rows fail while January's and February's are written.
+    broken = table.read(spark).withColumn("quantity", F.when(F.col("order_month") < 3, F.lit(9)).otherwise(
+        F.raise_error(F.lit("made to fail")).cast("int")))
+    with pytest.raises(Exception, match="made to fail"):
+        table.overwrite_partitions(broken)
+    assert snapshot(spark, wh) == before
+
+
+def test_append_adds_rows_to_old_and_new_partitions(spark, work):
+    table = Warehouse(work).table("order_return")
+    table.create(spark)
+    assert table.exists(spark) and table.read(spark).count() == 0
+    for month in (1, 2, 1):
+        table.append(spark.createDataFrame([("A-1", "Yes", 2021, month, B1, B1)], schemas.ORDER_RETURN))
+    assert sorted(r.order_month for r in table.read(spark).collect()) == [1, 1, 2]
+    table.overwrite_partitions(spark.createDataFrame([("A-9", "Yes", 2021, 1, B2, B2)], schemas.ORDER_RETURN))
+    assert sorted((r.order_id, r.order_month) for r in table.read(spark).collect()) == [("A-1", 2), ("A-9", 1)]
