@@ -7,12 +7,13 @@ A folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (decontamination, jaccard, language, mixing, neighbours, perplexity, quality, sharding,
-                          tokens, toxicity)
+from starmart.llm import (decontamination, filter_audit, jaccard, language, merkle, mixing, neighbours, perplexity,
+                          quality, secret_scan, sharding, tokens, toxicity)
 from starmart.llm.training import remainder
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -97,3 +98,48 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~_held_out(4, 2)))
     return language.identify_languages(docs.select("doc_id", "text"), model, reject_below=0.3).select(
         "doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in the dataset's Merkle manifest, and whether its proof holds after tampering.
+
+    To show that the manifest notices changes, the texts of about a third of the documents are lower-cased.
+    """
+    docs = _table(spark, data_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(remainder("doc_id", 3) == 0, merkle.row_hash([*values[:-1], lowered]))
+    manifest = merkle.build_manifest(docs, "lang", merkle.row_hash(values), "doc_id", [tampered.alias("tampered")])
+
+    def check(item, leaf, proof):
+        siblings = F.array_join(F.transform(proof, lambda step: F.concat(step["left"], step["right"])), "")
+        return [item["key"].alias("doc_id"), leaf.alias("leaf"), merkle.digest(siblings).alias("proof_sha256"),
+                merkle.fold(F.coalesce(item["tampered"], leaf), proof).alias("folded_root")]
+
+    root = F.lit(manifest.root)
+    return merkle.proofs(spark, manifest, check).select(
+        "doc_id", "leaf", F.col("root").alias("subroot"), root.alias("root"), "proof_sha256", "folded_root",
+        (F.col("folded_root") == root).alias("verified"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in each of their 120 orders."""
+    counts = filter_audit.mask_counts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.audit_orders(counts, "ABCDE")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each known form, and all spans with those found by novelty."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.common_identifiers(docs))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
