@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,10 +32,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     keys = list(keys)
     payload = [c for c in (columns if columns is not None else df.columns) if c not in keys]
     if not hot_keys:
-        ranking = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order_by]
-        ranking += [F.col(c).desc_nulls_last() for c in payload]
-        first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
-        return df.withColumn("_first", first).where(F.col("_first") == 1).select(*keys, *payload)
+        if not all(isinstance(c, str) for c in order_by):
+            raise TypeError("without hot_keys, order_by takes column names")
+        by, ranking = ", ".join(f"`{k}`" for k in keys), ", ".join(f"`{c}` DESC NULLS LAST" for c in [*order_by, *payload])
+        first = F.expr(f"row_number() OVER (PARTITION BY {by} ORDER BY {ranking})")
+        return df.withColumn("_first", first).where("_first = 1").select(*keys, *payload)
     ranking = [(F.col(c) if isinstance(c, str) else c).alias(f"_rank{i}")
                for i, c in enumerate(order_by)]
     winner = F.max(F.struct(*ranking, *[F.col(c) for c in payload])).alias("_winner")

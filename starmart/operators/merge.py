@@ -14,9 +14,8 @@ overwrites exactly those, leaving every other file alone.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources.tables import Table
@@ -35,35 +34,36 @@ def tgt(column: str) -> Column:
 
 
 def merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
-          update: Mapping[str, Column], insert: Mapping[str, Column] | None = None) -> DataFrame:
+          update: Mapping[str, Column | str], insert: Mapping[str, Column | str] | None = None) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``keys`` (nulls match nulls).
 
     ``update`` maps target columns to expressions over ``src``/``tgt`` for
     matched rows; columns it omits keep the target value. ``insert`` maps
     target columns to expressions over ``src`` for new rows; it defaults to
-    the same-named source column (NULL if the source has none). A source
+    the same-named source column (NULL if the source has none). Expressions may be SQL
+    text, in which source columns begin with ``s__`` and target columns with ``t__``: wide tables are
+    planned faster that way. A source
     with two rows of one key stops the merge, as either could win. Returns the target's columns.
     """
     columns = target.columns
     insert = dict(insert or {})
-    t = target.select(*[F.col(c).alias(_T + c) for c in columns], F.lit(True).alias("_in_t"))
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    single = F.when(F.col("_copy") == 1, True).otherwise(
-        F.raise_error(F.lit(f"several source rows for one key ({', '.join(keys)})")).cast("boolean"))
-    s = source.withColumn("_copy", copy).where(single).select(
-        *[F.col(c).alias(_S + c) for c in source.columns], F.lit(True).alias("_in_s"))
-    cond = reduce(lambda a, b: a & b, [tgt(k).eqNullSafe(src(k)) for k in keys])
-    joined = t.join(s, cond, "full_outer")
-    matched = F.col("_in_t").isNotNull() & F.col("_in_s").isNotNull()
-    source_only = F.col("_in_t").isNull()
+    t = target.selectExpr(*[f"`{c}` AS {_T}{c}" for c in columns], "true AS _in_t")
+    by = ", ".join(f"`{k}`" for k in keys)
+    single = (f"CASE WHEN _copy = 1 THEN true ELSE "
+              f"CAST(raise_error('several source rows for one key ({', '.join(keys)})') AS boolean) END")
+    s = (source.selectExpr("*", f"row_number() OVER (PARTITION BY {by} ORDER BY {by}) AS _copy").where(single)
+         .selectExpr(*[f"`{c}` AS {_S}{c}" for c in source.columns], "true AS _in_s"))
+    joined = t.join(s, F.expr(" AND ".join(f"{_T}{k} <=> {_S}{k}" for k in keys)), "full_outer")
     out = []
     for c in columns:
-        if c in keys:
-            out.append(F.when(source_only, src(c)).otherwise(tgt(c)).alias(c))
+        new = insert.get(c, _S + c if c in source.columns else "NULL")
+        changed = _T + c if c in keys else update.get(c, _T + c)
+        if isinstance(new, str) and isinstance(changed, str):
+            out.append(F.expr(f"CASE WHEN _in_t IS NULL THEN {new} WHEN _in_s IS NULL THEN {_T}{c} ELSE {changed} END "
+                              f"AS `{c}`"))
             continue
-        ins = insert.get(c, src(c) if c in source.columns else F.lit(None))
-        upd = update.get(c, tgt(c))
-        out.append(F.when(matched, upd).when(source_only, ins).otherwise(tgt(c)).alias(c))
+        new, changed = (F.expr(e) if isinstance(e, str) else e for e in (new, changed))
+        out.append(F.when(F.col("_in_t").isNull(), new).when(F.col("_in_s").isNull(), tgt(c)).otherwise(changed).alias(c))
     return joined.select(*out)
 
 
@@ -75,9 +75,10 @@ def partition_filter(values: Sequence[tuple], columns: Sequence[str]) -> Column:
     """
     if not values:
         return F.lit(False)
-    terms = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(columns, row)])
-             for row in values]
-    return reduce(lambda a, b: a | b, terms)
+    if any(v is not None and not isinstance(v, int) for row in values for v in row):
+        raise TypeError("partition values must be whole numbers or None")
+    return F.expr(" OR ".join("(" + " AND ".join(f"`{c}` <=> {'NULL' if v is None else v}"
+                                                 for c, v in zip(columns, row)) + ")" for row in values))
 
 
 def touched_partitions(source: DataFrame, columns: Sequence[str]) -> list[tuple]:
@@ -90,7 +91,7 @@ def touched_partitions(source: DataFrame, columns: Sequence[str]) -> list[tuple]
 
 
 def upsert_partitioned(spark: SparkSession, table: Table, source: DataFrame,
-                       update: Mapping[str, Column], insert: Mapping[str, Column] | None = None,
+                       update: Mapping[str, Column | str], insert: Mapping[str, Column | str] | None = None,
                        touched: list[tuple] | None = None) -> list[tuple]:
     """Merge ``source`` into a partitioned table, rewriting only touched partitions.
 
@@ -117,3 +118,13 @@ def upsert_partitioned(spark: SparkSession, table: Table, source: DataFrame,
             F.lit(f"{table.name}: a source row lies outside the listed partitions")).cast("boolean")))
     table.overwrite_partitions(merged)
     return touched
+
+
+def upsert_bucketed(spark: SparkSession, table: Table, source: DataFrame, update: Mapping[str, Column | str],
+                    insert: Mapping[str, Column | str] | None = None) -> list[int]:
+    """Merge ``source`` into a table split by a hash of its keys, rewriting only the parts it touches."""
+    # At most as many rows as the table has buckets.
+    touched = sorted(r[0] for r in source.select(table.bucket()).distinct().collect())
+    if touched:
+        table.overwrite_partitions(merge(table.read(spark, touched), source, table.keys, update, insert))
+    return touched

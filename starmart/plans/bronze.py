@@ -23,7 +23,7 @@ from starmart.functions.calendar import order_period
 from starmart.functions.flags import combined_return_flag
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.incremental import ts_lit
-from starmart.operators.merge import src, tgt, touched_partitions, upsert_partitioned
+from starmart.operators.merge import touched_partitions, upsert_partitioned
 from starmart.sources import storage
 from starmart.sources.tables import Table
 
@@ -182,11 +182,11 @@ def upsert_rows(spark: SparkSession, table: Table, rows: DataFrame, touched: lis
     if not table.exists(spark):
         table.overwrite_partitions(rows.withColumn("modified_ts", _not_before("modified_ts", applied)))
         return touched
-    newer = src("modified_ts") >= tgt("modified_ts")
-    update = {c: F.when(newer, src(c)).otherwise(tgt(c)) for c in REPLACED}
-    seen = _not_before("s__modified_ts", applied)
-    update["modified_ts"] = F.when(newer, seen).otherwise(tgt("modified_ts"))
-    update["created_ts"] = F.least(src("created_ts"), tgt("created_ts")) if keep_created else src("created_ts")
+    newer = "s__modified_ts >= t__modified_ts"
+    update = {c: f"CASE WHEN {newer} THEN s__{c} ELSE t__{c} END" for c in REPLACED}
+    seen = "s__modified_ts" if applied is None else f"greatest(s__modified_ts, timestamp_micros({applied}))"
+    update["modified_ts"] = f"CASE WHEN {newer} THEN {seen} ELSE t__modified_ts END"
+    update["created_ts"] = "least(s__created_ts, t__created_ts)" if keep_created else "s__created_ts"
     return upsert_partitioned(spark, table, rows, update, {"modified_ts": seen}, touched=touched)
 
 

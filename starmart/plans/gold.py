@@ -27,7 +27,8 @@ from starmart.functions.flags import is_returned
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.incremental import ts_lit
 from starmart.operators.keys import assign_dense_keys, max_key
-from starmart.operators.merge import merge, src
+from starmart.operators.merge import upsert_bucketed
+from starmart.sources.tables import Table
 
 # -- returned orders -------------------------------------------------------------------------
 
@@ -39,7 +40,7 @@ def order_return_rows(bronze: DataFrame) -> DataFrame:
 
 def order_return_update() -> dict:
     """A re-delivered return takes the new flag and load time; creation time is kept."""
-    return {"return_flag": src("return_flag"), "modified_ts": src("modified_ts")}
+    return {"return_flag": "s__return_flag", "modified_ts": "s__modified_ts"}
 
 # -- keyed dimensions --------------------------------------------------------------------------
 
@@ -67,6 +68,8 @@ def touch_or_insert(target: DataFrame, values: DataFrame, keys: Sequence[str], i
                .withColumn("modified_ts", F.when(F.col("_seen"), stamp).otherwise(F.col("modified_ts")))
                .select(*target.columns))
     fresh = new_members(target, values, keys)
+    if fresh.isEmpty():
+        return touched
     keyed = assign_dense_keys(fresh, keys, max_key(target, id_col), id_col)
     inserted = keyed.withColumns({"created_ts": stamp, "modified_ts": stamp}).select(*target.columns)
     return touched.unionByName(inserted)
@@ -82,25 +85,18 @@ def customer_source(bronze: DataFrame) -> DataFrame:
                           columns=[c for c in bronze.columns])
 
 
-def upsert_customers(target: DataFrame, source: DataFrame, batch_ts) -> DataFrame:
+def upsert_customers(spark: SparkSession, table: Table, source: DataFrame, batch_ts) -> None:
     """Type 1: matched customers take the six attributes (NULLs included); no history."""
     stamp = ts_lit(batch_ts)
-    update = {c: src(c) for c in schemas.CUSTOMER_ATTRIBUTES}
+    update = {c: f"s__{c}" for c in schemas.CUSTOMER_ATTRIBUTES}
     update["modified_ts"] = stamp
     insert = {"created_ts": stamp, "modified_ts": stamp}
-    return merge(target, source.select("customer_id", *schemas.CUSTOMER_ATTRIBUTES), ["customer_id"],
-                 update, insert)
+    upsert_bucketed(spark, table, source.select("customer_id", *schemas.CUSTOMER_ATTRIBUTES), update, insert)
 
 
 # -- calendar ----------------------------------------------------------------------------------
 
 
-def order_date_bounds(bronze: DataFrame) -> tuple:
-    """First and last non-null order date (one aggregate); (None, None) when there is none."""
-    row = bronze.agg(F.min("order_date"), F.max("order_date")).first()
-    return row[0], row[1]
-
-
 def calendar(spark: SparkSession, lo, hi, include_end: bool = True) -> DataFrame:
     """One row per day from ``lo`` to ``hi`` with calendar parts.
 
@@ -125,6 +121,11 @@ class Resolution:
 
 def resolve_star_keys(bronze: DataFrame, product: DataFrame, ship_mode: DataFrame,
                       priority: DataFrame) -> Resolution:
+    return split_by_keys(look_up_star_keys(bronze, product, ship_mode, priority))
+
+
+def look_up_star_keys(bronze: DataFrame, product: DataFrame, ship_mode: DataFrame,
+                      priority: DataFrame) -> DataFrame:
     """Look up product, ship-mode and priority keys by byte equality; NULL never matches.
 
     Each dimension is reduced to one key per natural key first, so a lookup
@@ -138,7 +139,11 @@ def resolve_star_keys(bronze: DataFrame, product: DataFrame, ship_mode: DataFram
         .groupBy("ship_mode").agg(F.min("ship_mode_id").cast("bigint").alias("ship_mode_id"))
     o = priority.where(F.col("order_priority").isNotNull()) \
         .groupBy("order_priority").agg(F.min("order_priority_id").alias("order_priority_id"))
-    looked = bronze.join(p, pk, "left").join(s, "ship_mode", "left").join(o, "order_priority", "left")
+    return bronze.join(p, pk, "left").join(s, "ship_mode", "left").join(o, "order_priority", "left")
+
+
+def split_by_keys(looked: DataFrame) -> Resolution:
+    """Rows that found all three keys, and the others."""
     ok = (F.col("product_id").isNotNull() & F.col("ship_mode_id").isNotNull()
           & F.col("order_priority_id").isNotNull())
     unresolved = looked.where(~ok).withColumns({
@@ -162,5 +167,5 @@ def fact_rows(resolved: DataFrame, batch_ts) -> DataFrame:
 
 def fact_update() -> dict:
     """A matched fact row takes every measure, date and key of the new row; creation time is kept."""
-    return {c: src(c) for c in schemas.names(schemas.FACT_SALES)
+    return {c: f"s__{c}" for c in schemas.names(schemas.FACT_SALES)
             if c not in ("order_id", "order_year", "order_month", "created_ts")}

@@ -13,10 +13,13 @@ upsert or rebuild, and a finished step finds no rows above its mark).
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +55,14 @@ class BatchResult:
 
 
 class Warehouse:
-    def __init__(self, root: str):
+    """The eight tables under ``root``.
+
+    ``customer_buckets`` is the number of parts the customer dimension is stored in, fixed for a
+    warehouse's life: a batch rewrites those its customers fall into. Choose it so that a part holds about a
+    gigabyte.
+    """
+
+    def __init__(self, root: str, customer_buckets: int = 16):
         self.root = root.rstrip("/")
         self._marks: dict = {}
         self._labels: DataFrame | None = None
@@ -68,16 +78,12 @@ class Warehouse:
             "dim_date": Table("dim_date", f"{r}/dim_date", schemas.DIM_DATE, ("business_date",),
                               ("business_year",)),
             "dim_customer": Table("dim_customer", f"{r}/dim_customer", schemas.DIM_CUSTOMER,
-                                  ("customer_id",)),
+                                  ("customer_id",), buckets=customer_buckets),
             "dim_product": Table("dim_product", f"{r}/dim_product", schemas.DIM_PRODUCT,
                                  ("product_category", "product")),
             "fact_sales": Table("fact_sales", f"{r}/fact_sales", schemas.FACT_SALES,
                                 ("order_year", "order_month", "order_id"), PARTITIONS),
         }
-        # Per Bronze partition: rows, returned rows, first and last order date. Refreshed for the
-        # touched partitions only, it bounds the calendar without scanning Bronze.
-        self.stats = Table("bronze_partition_stats", f"{r}/bronze_partition_stats",
-                           schemas.BRONZE_PARTITION_STATS, PARTITIONS)
 
     def table(self, name: str) -> Table:
         return self.tables[name]
@@ -200,19 +206,39 @@ class Warehouse:
             storage.write_text(spark, self._log(batch, "done"), "empty")
             return BatchResult(batch, [], self.row_counts(spark) if counts else {})
 
+        steps = STEPS[:STEPS.index(stop_after) + 1] if stop_after else STEPS
+        steps = [s for s in steps if not self._step_done(spark, s, batch)]
+        self._run_steps(spark, steps, changes, batch, touched)
+        if stop_after:
+            return BatchResult(batch, touched, {})
+        storage.write_text(spark, self._log(batch, "done"), "done")
+        return BatchResult(batch, touched, self.row_counts(spark) if counts else {})
+
+    def _run_steps(self, spark, steps, changes, batch, touched) -> None:
+        """Load the tables ``steps``: Bronze first, then those that need no other at the same time, then the fact."""
+        def load(step):
+            note = getattr(self, f"_load_{step}")(spark, changes, batch, touched)
+            storage.write_text(spark, f"{self._step_log(step)}/{batch:020d}", note or "done")
+
+        if "bronze_sales" in steps:
+            load("bronze_sales")
+        keyed = [s for s in steps if s in KEYED]
+        if keyed:
+            self._labels = self._changed_labels(spark, keyed)
         try:
-            for step in STEPS:
-                if not self._step_done(spark, step, batch):
-                    getattr(self, f"_load_{step}")(spark, changes, batch, touched)
-                    storage.write_text(spark, f"{self._step_log(step)}/{batch:020d}", "done")
-                if step == stop_after:
-                    return BatchResult(batch, touched, {})
+            with ThreadPoolExecutor(max_workers=len(STEPS)) as pool:
+                running = {s: pool.submit(inheritable_thread_target(spark)(load), s)
+                           for s in steps if s not in ("bronze_sales", "fact_sales")}
+                if "fact_sales" in steps:
+                    for step in keyed:
+                        running[step].result()
+                    load("fact_sales")
+                for step in running.values():
+                    step.result()
         finally:
             if self._labels is not None:
                 self._labels.unpersist()
                 self._labels = None
-        storage.write_text(spark, self._log(batch, "done"), "done")
-        return BatchResult(batch, touched, self.row_counts(spark) if counts else {})
 
     def row_counts(self, spark: SparkSession) -> dict:
         """Rows of each table, counted in one job."""
@@ -224,10 +250,19 @@ class Warehouse:
         counts = counts or self.row_counts(spark)
         return spark.createDataFrame([(n, int(counts[n])) for n in STEPS], TABLE_ROWS)
 
+    def _stats(self, spark: SparkSession) -> dict[tuple, list]:
+        """Per Bronze partition: rows, returned rows, first and last order date, last change in microseconds.
+
+        One small entry for each month. It bounds the calendar and finds changed partitions without
+        scanning Bronze.
+        """
+        found = storage.list_files(spark, f"{self.root}/_stats")
+        text = storage.read_text(spark, f"{self.root}/_stats/{found[-1]}") if found else "[]"
+        return {tuple(key): values for key, values in json.loads(text)}
+
     def _changed_partitions(self, spark: SparkSession, target: str) -> list[tuple]:
-        """Bronze partitions with rows newer than ``target``'s mark; one small row for each month is read."""
-        newer = changed_since(self.stats.read(spark), self._marks[target], "last_modified_ts")
-        return [tuple(r) for r in newer.select(*PARTITIONS).collect()]
+        """Bronze partitions with rows newer than ``target``'s mark."""
+        return [key for key, values in self._stats(spark).items() if values[-1] > self._marks[target]]
 
     def _bronze_since(self, spark: SparkSession, target: str) -> DataFrame:
         """Bronze rows newer than ``target``'s mark at the run's start."""
@@ -241,17 +276,22 @@ class Warehouse:
         self._refresh_stats(spark, touched)
 
     def _refresh_stats(self, spark, touched):
-        """Recompute the partition stats of the touched partitions; keep the others."""
-        which = partition_filter(touched, PARTITIONS)
-        fresh = (self.read(spark, "bronze_sales").where(which).groupBy(*PARTITIONS).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(is_returned("return_flag").cast("bigint")).alias("returned"),
-            F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
-            F.max("modified_ts").alias("last_modified_ts")))
-        kept = self.stats.read(spark).where(~which)
-        self.stats.overwrite(spark, kept.unionByName(fresh))
+        """Recompute the stats of the touched partitions; keep the others."""
+        fresh = self.read(spark, "bronze_sales").where(partition_filter(touched, PARTITIONS)).groupBy(*PARTITIONS).agg(
+            F.count(F.lit(1)), F.sum(is_returned("return_flag").cast("bigint")),
+            F.min("order_date").cast("string"), F.max("order_date").cast("string"),
+            F.max(F.unix_micros("modified_ts"))).collect()
+        stats = {k: v for k, v in self._stats(spark).items() if k not in set(touched)}
+        stats |= {tuple(r)[:len(PARTITIONS)]: list(r)[len(PARTITIONS):] for r in fresh}
+        number = len(storage.list_files(spark, f"{self.root}/_stats")) + 1
+        storage.publish_text(spark, f"{self.root}/_stats/{number:012d}", json.dumps(list(stats.items())))
 
     def partition_stats(self, spark: SparkSession) -> DataFrame:
-        return self.stats.read(spark)
+        rows = [(*key, *values) for key, values in self._stats(spark).items()]
+        raw = spark.createDataFrame(rows, "order_year int, order_month int, rows long, returned long, "
+                                          "first_order_date string, last_order_date string, micros long")
+        return raw.withColumn("last_modified_ts", F.timestamp_micros("micros")).select(
+            *[F.col(f.name).cast(f.dataType) for f in schemas.BRONZE_PARTITION_STATS.fields])
 
     def _load_order_return(self, spark, changes, batch, touched):
         rows = gold.order_return_rows(self._bronze_since(spark, "order_return"))
@@ -261,61 +301,62 @@ class Warehouse:
         else:
             upsert_partitioned(spark, table, rows, gold.order_return_update())
 
-    def _changed_labels(self, spark: SparkSession, target: str) -> DataFrame:
-        """Label combinations of the Bronze rows newer than ``target``'s mark.
+    def _changed_labels(self, spark: SparkSession, targets: list[str]) -> DataFrame:
+        """Label combinations of the Bronze rows newer than any target's mark, and when each was last written.
 
-        Changed rows are read once for all keyed dimensions; what is kept of them are their distinct
-        labels, with the time each was last written.
+        Changed rows are read once for all keyed dimensions.
         """
-        if self._labels is None:
-            oldest = min(KEYED, key=self._marks.get)
-            self._labels = self._bronze_since(spark, oldest).groupBy(*LABELS).agg(
-                F.max("modified_ts").alias("modified_ts")).persist()
-        return changed_since(self._labels, self._marks[target])
+        oldest = min(targets, key=self._marks.get)
+        return self._bronze_since(spark, oldest).groupBy(*LABELS).agg(F.max("modified_ts").alias("modified_ts")).persist()
 
-    def _keyed_dimension(self, spark, name, keys, id_col, batch, touched):
+    def _keyed_dimension(self, spark, name, keys, id_col, batch):
         table = self.tables[name]
-        changed = self._changed_labels(spark, name)
+        changed = changed_since(self._labels, self._marks[name])
         table.overwrite(spark, gold.touch_or_insert(table.read(spark), changed, keys, id_col, batch))
 
     def _load_dim_order_priority(self, spark, changes, batch, touched):
-        self._keyed_dimension(spark, "dim_order_priority", ["order_priority"], "order_priority_id",
-                              batch, touched)
+        self._keyed_dimension(spark, "dim_order_priority", ["order_priority"], "order_priority_id", batch)
 
     def _load_dim_ship_mode(self, spark, changes, batch, touched):
-        self._keyed_dimension(spark, "dim_ship_mode", ["ship_mode"], "ship_mode_id", batch, touched)
+        self._keyed_dimension(spark, "dim_ship_mode", ["ship_mode"], "ship_mode_id", batch)
 
     def _load_dim_product(self, spark, changes, batch, touched):
-        self._keyed_dimension(spark, "dim_product", ["product_category", "product"], "product_id",
-                              batch, touched)
+        self._keyed_dimension(spark, "dim_product", ["product_category", "product"], "product_id", batch)
 
     def _load_dim_date(self, spark, changes, batch, touched):
-        # Bounds from the partition stats: one row per month, not a scan of Bronze.
-        row = self.stats.read(spark).agg(F.min("first_order_date"), F.max("last_order_date")).first()
-        lo, hi = row[0], row[1]
-        self.tables["dim_date"].overwrite(spark, gold.calendar(spark, lo, hi))
+        stats = self._stats(spark).values()
+        dates = [dt.date.fromisoformat(v) for values in stats for v in values[2:4] if v]
+        bounds = (min(dates), max(dates)) if dates else (None, None)
+        # The log keeps each calendar's bounds, so one that would come out the same is left alone.
+        done = storage.list_files(spark, self._step_log("dim_date"))
+        if not done or storage.read_text(spark, f"{self._step_log('dim_date')}/{done[-1]}") != str(bounds):
+            self.tables["dim_date"].overwrite(spark, gold.calendar(spark, *bounds))
+        return str(bounds)
 
     def _load_dim_customer(self, spark, changes, batch, touched):
-        table = self.tables["dim_customer"]
         source = gold.customer_source(self._bronze_since(spark, "dim_customer"))
-        table.overwrite(spark, gold.upsert_customers(table.read(spark), source, batch))
+        gold.upsert_customers(spark, self.tables["dim_customer"], source, batch)
 
     def _load_fact_sales(self, spark, changes, batch, touched):
         table = self.tables["fact_sales"]
-        changed = self._bronze_since(spark, "fact_sales")
-        res = gold.resolve_star_keys(changed, self.read(spark, "dim_product"),
-                                     self.read(spark, "dim_ship_mode"),
-                                     self.read(spark, "dim_order_priority"))
-        rows = gold.fact_rows(res.resolved, batch)
-        if not table.exists(spark):
-            table.overwrite_partitions(rows)
-        else:
-            upsert_partitioned(spark, table, rows, gold.fact_update(),
-                               touched=self._changed_partitions(spark, "fact_sales"))
-        (res.unresolved.select("order_year", "order_month", "order_id", "product_category", "product",
-                               "ship_mode", "order_priority", "missing_product", "missing_ship_mode",
-                               "missing_priority")
-         .write.mode("overwrite").parquet(self.report_path(batch, "unresolved_fact_rows")))
+        # Looked up once for both the fact and the report of rows that miss a lookup.
+        looked = gold.look_up_star_keys(self._bronze_since(spark, "fact_sales"), self.read(spark, "dim_product"),
+                                        self.read(spark, "dim_ship_mode"), self.read(spark, "dim_order_priority"))
+        looked.persist()
+        try:
+            res = gold.split_by_keys(looked)
+            rows = gold.fact_rows(res.resolved, batch)
+            if not table.exists(spark):
+                table.overwrite_partitions(rows)
+            else:
+                upsert_partitioned(spark, table, rows, gold.fact_update(),
+                                   touched=self._changed_partitions(spark, "fact_sales"))
+            (res.unresolved.select("order_year", "order_month", "order_id", "product_category", "product",
+                                   "ship_mode", "order_priority", "missing_product", "missing_ship_mode",
+                                   "missing_priority")
+             .write.mode("overwrite").parquet(self.report_path(batch, "unresolved_fact_rows")))
+        finally:
+            looked.unpersist()
 
 
 def build(spark: SparkSession, root: str, data_dir: str, batch_ts) -> Warehouse:

@@ -18,7 +18,8 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.schemas import names
@@ -28,6 +29,8 @@ _VERSION = "version-"
 # A write's folder in a partitioned table; Spark reads it as one more partition column.
 _WRITE = "written"
 _POINTERS = "_pointers"
+# The stored partition column of a table split by a hash of its key.
+BUCKET = "bucket"
 # Folders and pointer files each table path received from this process, oldest first. Only these are ever pruned.
 _written_here: dict[str, list[str]] = {}
 # Versions kept when pruning: the current one and the one before it.
@@ -44,11 +47,22 @@ class Table:
     # Columns to sort by inside each partition, so Parquet row-group statistics
     # let filters on them skip data (e.g. the load time a change set filters on).
     cluster_by: tuple[str, ...] = ()
+    # Parts to split a table without natural partitions into, by a hash of its keys, so that an
+    # upsert rewrites only the parts it touches. Fixed for a table's life.
+    buckets: int = 0
 
     @property
     def columns(self) -> list[str]:
         return names(self.schema)
 
+    @property
+    def stored_by(self) -> tuple[str, ...]:
+        """The columns that name a partition's folder."""
+        return (BUCKET,) if self.buckets else self.partition_by
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
     # -- reading -------------------------------------------------------------
     def _versions(self, spark: SparkSession) -> list[str]:
         return [v for v in storage.list_dirs(spark, self.path) if v.startswith(_VERSION)
@@ -62,42 +76,51 @@ class Table:
         return json.loads(storage.read_text(spark, f"{self.path}/{_POINTERS}/{pointer}"))
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(self._pointers(spark) if self.partition_by else self._versions(spark))
+        return bool(self._pointers(spark) if self.stored_by else self._versions(spark))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table with its declared columns in declared order; empty if absent."""
-        if self.partition_by:
+    def read(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The table with its declared columns in declared order; empty if absent.
+
+        ``buckets`` limits a bucketed table to some of its parts.
+        """
+        if self.stored_by:
             pointers = self._pointers(spark)
             folders = self._pointed(spark, pointers[-1]) if pointers else {}
+            if buckets is not None:
+                wanted = {f"{BUCKET}={b}" for b in buckets}
+                folders = {k: v for k, v in folders.items() if k in wanted}
             paths = [f"{self.path}/{folder}" for _, held in sorted(folders.items()) for folder in held]
         else:
             paths = [f"{self.path}/{v}" for v in self._versions(spark)[-1:]]
         if not paths:
             return spark.createDataFrame([], self.schema)
         reader = spark.read.schema(self.schema)
-        if self.partition_by:
+        if self.stored_by:
             reader = reader.option("basePath", self.path)
         # Partition columns come back last from a Parquet read; reselect the declared order.
         return reader.parquet(*paths).select(*self.columns)
 
     # -- writing -------------------------------------------------------------
     def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                               for f in self.schema.fields])
 
     def _writer(self, df: DataFrame):
         # INT64 microsecond timestamps carry min/max statistics (INT96 does not).
         df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         df = self._conform(df)
-        if self.partition_by:
+        if self.buckets:
+            df = df.withColumn(BUCKET, self.bucket())
+        if self.stored_by:
             # One shuffle so that each partition is written by few tasks (few files).
-            df = df.hint("rebalance", *self.partition_by)
-        if self.partition_by or self.cluster_by:
-            df = df.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+            df = df.hint("rebalance", *self.stored_by)
+        if self.stored_by or self.cluster_by:
+            df = df.sortWithinPartitions(*self.stored_by, *self.cluster_by)
         return df.write.format("parquet").option("compression", "snappy").mode("errorifexists")
 
     def overwrite(self, spark: SparkSession, df: DataFrame) -> None:
         """Replace the whole table."""
-        if self.partition_by:
+        if self.stored_by:
             self._publish(spark, {}, self._write_partitions(spark, df))
             return
         versions = self._versions(spark)
@@ -114,7 +137,7 @@ class Table:
 
         ``replaced`` names partitions (``year=2024/month=1``) to drop if ``df`` has no row for them.
         """
-        if not self.partition_by:
+        if not self.stored_by:
             raise ValueError(f"{self.name} is not partitioned")
         spark = df.sparkSession
         pointers = self._pointers(spark)
@@ -124,7 +147,7 @@ class Table:
 
     def append(self, df: DataFrame) -> None:
         """Add rows without reading or rewriting any: partitions that exist gain one more folder."""
-        if not self.partition_by:
+        if not self.stored_by:
             raise ValueError("append is for partitioned tables; rewrite small tables whole")
         spark = df.sparkSession
         pointers = self._pointers(spark)
@@ -136,15 +159,15 @@ class Table:
         """Create the table empty unless it exists."""
         if self.exists(spark):
             return
-        if self.partition_by:
+        if self.stored_by:
             self._publish(spark, {}, {})
         else:
             self.overwrite(spark, spark.createDataFrame([], self.schema))
 
     def _write_partitions(self, spark: SparkSession, df: DataFrame) -> dict[str, list[str]]:
         folder = f"{_WRITE}={uuid.uuid4().hex}x"
-        self._writer(df).partitionBy(*self.partition_by).save(f"{self.path}/{folder}")
-        found = storage.leaf_dirs(spark, f"{self.path}/{folder}", len(self.partition_by))
+        self._writer(df).partitionBy(*self.stored_by).save(f"{self.path}/{folder}")
+        found = storage.leaf_dirs(spark, f"{self.path}/{folder}", len(self.stored_by))
         _written_here.setdefault(self.path, []).extend(f"{folder}/{p}" for p in found)
         return {p: [f"{folder}/{p}"] for p in found}
 
