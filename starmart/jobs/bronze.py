@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions.calendar import month_start, order_period
@@ -15,14 +14,12 @@ from starmart.jobs.common import DEFAULT_BATCH_TS, DEFAULT_MARK
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.incremental import changed_since, to_micros, utc_date
 from starmart.operators.merge import touched_partitions
-from starmart.plans.bronze import (KEY, MERGED, PARTITIONS, bronze_changes, bronze_history, bronze_table,
+from starmart.plans.bronze import (KEY, LANDING, PARTITIONS, bronze_changes, bronze_history, bronze_table,
                                    changes_by_landing, resolve_changes, upsert_bronze, upsert_rows)
 from starmart.session import new_work_dir
 from starmart.sources import landing, storage
 from starmart.sources.tables import Table
 
-LANDING = "landing_micros"
-
 
 def load_bronze(spark: SparkSession, data_dir: str, root: str, batch_ts) -> Table:
     """Load the whole landing of ``data_dir`` into Bronze under ``root`` as one batch.
@@ -49,27 +46,31 @@ def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str,
     """Apply every landing in ascending landing time to Bronze under ``root``.
 
     Each landing is one batch with ``batch_ts`` = its landing time. Returns join
-    only to sales of their own landing. The changes of all landings are computed in
-    one pass. Each landing then adds its own as a small file to Bronze's change
-    log, and after every ``merge_after`` landings, and the last, the log's new part is
-    merged into the table. So a landing costs what it delivers, not the months it touches.
-    Reads of the table in between include every landing logged so far.
+    only to sales of their own landing.
+    """
+    return apply_in_order(spark, changes_by_landing(sales, returns), root, merge_after)
+
+
+def apply_in_order(spark: SparkSession, changes: DataFrame, root: str, merge_after: int = 64) -> Table:
+    """Apply ``changes`` (a Bronze row for each key and landing) landing by landing.
+
+    All landings' changes are laid out in Bronze's change log in one pass. Each landing is
+    then applied by publishing its name, and after every ``merge_after`` landings, and the last, the
+    new part of the log is merged into the table. So a landing costs what it delivers, not the months it touches.
+    Reads of the table in between include every landing applied so far.
     """
     table = bronze_table(root)
     stored = replace(table, changes_at="")
-    staged_at = f"{root}/_staged"
-    (changes_by_landing(sales, returns).withColumn(LANDING, F.unix_micros("modified_ts")).hint("rebalance", LANDING)
-     .write.mode("errorifexists").partitionBy(LANDING).parquet(staged_at))
-    schema = T.StructType([*schemas.BRONZE_SALES.fields, T.StructField(LANDING, T.LongType())])
-    staged = spark.read.schema(schema).parquet(staged_at)
-    times = sorted(r[0] for r in staged.select(LANDING).distinct().collect())
+    (changes.withColumn(LANDING, F.unix_micros("modified_ts")).hint("rebalance", LANDING)
+     .write.mode("errorifexists").partitionBy(LANDING).parquet(table.changes_at))
+    times = sorted(int(d.partition("=")[2]) for d in storage.list_dirs(spark, table.changes_at) if LANDING in d)
     for first in range(0, len(times), merge_after):
-        log = f"{table.changes_at}/{times[first]:020d}"
-        for micros in times[first:first + merge_after]:
-            staged.where(F.col(LANDING) == micros).drop(LANDING).write.mode("append").parquet(log)
-        changes = spark.read.schema(schemas.BRONZE_SALES).parquet(log)
-        upsert_rows(spark, stored, resolve_changes(changes), touched_partitions(changes, PARTITIONS))
-        storage.write_text(spark, f"{log}/{MERGED}", "")
+        part = times[first:first + merge_after]
+        for landing_time in part:
+            table.apply(spark, landing_time)
+        new = table.changes(spark, part)
+        upsert_rows(spark, stored, resolve_changes(new), touched_partitions(new, PARTITIONS))
+        table.merged(spark, part[-1])
     return table
 
 
@@ -79,6 +80,48 @@ def replay_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
                   root).read(spark)
 
 
+def landing_outcomes(sales: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What whole-or-nothing loading makes of each landing in ``sales``.
+
+    Returns the outcome of each landing, the keys for which a refused one holds several different rows, and the
+    Bronze rows of the accepted ones. Whether a landing is refused depends on its own rows only, so all are
+    decided in one pass.
+    """
+    per_landing = ["landed_ts", *KEY]
+    rows = sales.where("order_id is not null").drop("file_name").distinct().withColumns(order_period())
+    keys = rows.groupBy(*per_landing).agg(F.count(F.lit(1)).alias("row_count"))
+    repeated = keys.where("row_count > 1")
+    refused = repeated.groupBy("landed_ts").agg(F.count(F.lit(1)).alias("repeated_keys"))
+    accepted = rows.join(refused, "landed_ts", "left_anti")
+    counts = accepted.groupBy("landed_ts").agg(F.count(F.lit(1)).alias("keys"))
+    # A key is added by the first accepted landing that holds it.
+    added = (accepted.groupBy(*KEY).agg(F.min("landed_ts").alias("landed_ts"))
+             .groupBy("landed_ts").agg(F.count(F.lit(1)).alias("inserted")))
+    outcome = (sales.select("landed_ts").distinct().join(refused, "landed_ts", "left")
+               .join(counts, "landed_ts", "left").join(added, "landed_ts", "left").na.fill(0))
+    # One row for each landing.
+    so_far = Window.orderBy("landed_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outcome = outcome.select("landed_ts", (F.col("repeated_keys") > 0).alias("refused"), "repeated_keys", "inserted",
+                             (F.col("keys") - F.col("inserted")).alias("updated"),
+                             F.sum("inserted").over(so_far).alias("bronze_rows"))
+    changes = accepted.withColumns({"return_flag": F.lit(None).cast("string"), "created_ts": F.col("landed_ts"),
+                                    "modified_ts": F.col("landed_ts")}).select(*schemas.names(schemas.BRONZE_SALES))
+    return outcome, repeated, changes
+
+
+def refuse_conflicting_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each landing whole or, if it holds different rows for one key, not at all; returns the log.
+
+    The log and the keys that caused refusals are stored beside Bronze.
+    """
+    root = new_work_dir(spark, "whole-landings")
+    outcome, repeated, changes = landing_outcomes(landing.sales_rows(spark, data_dir))
+    repeated.write.parquet(f"{root}/_reports/refused_keys")
+    apply_in_order(spark, changes, root)
+    outcome.write.parquet(f"{root}/_reports/landings")
+    return spark.read.parquet(f"{root}/_reports/landings")
+
+
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, returned rows and the last change per Bronze partition after the whole history."""
     history = bronze_history(landing.sales_rows(spark, data_dir), landing.return_rows(spark, data_dir))

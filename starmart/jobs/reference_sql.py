@@ -529,6 +529,118 @@ SELECT discount, count(*) AS orders, sum(CAST(sales AS DOUBLE)) AS sales_sum,
 FROM fact GROUP BY 1
 """
 
+REFUSE_CONFLICTING_LANDINGS = f"""
+WITH s AS (
+  SELECT DISTINCT landed_ts, year(order_date) AS y, month(order_date) AS m, {SALES_COLS}
+  FROM sales_rows WHERE order_id IS NOT NULL
+), k AS (SELECT landed_ts, y, m, order_id, count(*) AS n FROM s GROUP BY ALL
+), l AS (
+  SELECT r.landed_ts, count(k.n) AS keys, count(*) FILTER (WHERE k.n > 1) AS repeated_keys
+  FROM (SELECT DISTINCT landed_ts FROM sales_rows) r LEFT JOIN k ON k.landed_ts = r.landed_ts GROUP BY 1
+), added AS (
+  SELECT t AS landed_ts, count(*) AS inserted FROM (
+    SELECT min(k.landed_ts) AS t FROM k JOIN l ON k.landed_ts = l.landed_ts WHERE l.repeated_keys = 0
+    GROUP BY k.y, k.m, k.order_id) f GROUP BY 1)
+SELECT l.landed_ts, repeated_keys > 0 AS refused, repeated_keys, coalesce(inserted, 0) AS inserted,
+       CASE WHEN repeated_keys > 0 THEN 0 ELSE keys - coalesce(inserted, 0) END AS updated,
+       CAST(sum(coalesce(inserted, 0)) OVER (ORDER BY l.landed_ts) AS BIGINT) AS bronze_rows
+FROM l LEFT JOIN added ON l.landed_ts = added.landed_ts
+"""
+
+LOAD_CUSTOMER_HISTORY = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, landed_ts ORDER BY order_date DESC NULLS LAST,
+      order_id DESC NULLS LAST, shipping_date DESC NULLS LAST, aging DESC NULLS LAST, ship_mode DESC NULLS LAST,
+      product_category DESC NULLS LAST, product DESC NULLS LAST, sales DESC NULLS LAST, quantity DESC NULLS LAST,
+      discount DESC NULLS LAST, profit DESC NULLS LAST, shipping_cost DESC NULLS LAST, order_priority DESC NULLS LAST,
+      customer_name DESC NULLS LAST, segment DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST,
+      country DESC NULLS LAST, region DESC NULLS LAST, file_name DESC) AS n
+  FROM sales_rows WHERE customer_id IS NOT NULL
+), known AS (
+  SELECT *, (customer_name, segment, city, state, country, region) AS now FROM ranked WHERE n = 1
+), marked AS (
+  SELECT *, row_number() OVER w AS i, lag(now) OVER w AS before FROM known WINDOW w AS (PARTITION BY customer_id ORDER BY landed_ts)
+)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, customer_name, segment, city, state, country, region,
+       landed_ts AS valid_from, lead(landed_ts) OVER w AS valid_to, lead(landed_ts) OVER w IS NULL AS is_current
+FROM marked WHERE i = 1 OR now IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY customer_id ORDER BY landed_ts)
+"""
+
+CUSTOMER_COHORT_RETENTION = STAR_TABLES + """
+, f AS (SELECT *, date_trunc('month', order_date)::DATE AS month FROM fact
+        WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), c AS (SELECT customer_id, min(month) AS cohort_month FROM f GROUP BY 1
+), size AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, f.month) AS INTEGER) AS months_later, size.cohort_size,
+       count(DISTINCT f.customer_id) AS active_customers,
+       count(DISTINCT f.customer_id) / size.cohort_size AS retention, sum(CAST(f.sales AS DOUBLE)) AS sales_sum
+FROM f JOIN c ON f.customer_id = c.customer_id JOIN size ON size.cohort_month = c.cohort_month GROUP BY 1, 2, 3
+"""
+
+PUBLISH_CUSTOMER_GROUPS = STAR_TABLES + """
+, c5 AS (
+  SELECT f.customer_id, segment, region, country, state, city, count(*) AS orders, sum(CAST(sales AS DOUBLE)) AS sales_sum
+  FROM fact f LEFT JOIN dim_customer d ON f.customer_id = d.customer_id WHERE f.customer_id IS NOT NULL GROUP BY ALL
+)""" + "".join(f"""
+, n{d} AS (SELECT *, count(*) OVER (PARTITION BY {', '.join(['segment', 'region', 'country', 'state', 'city'][:d] or ['1'])}) AS n
+  FROM c{d}), c{d - 1} AS (SELECT * EXCLUDE n FROM n{d} WHERE n < 10)""".replace("c-1", "left_over")
+                for d in range(5, -1, -1)) + " UNION ALL ".join(f"""
+SELECT CAST({d} AS INTEGER) AS detail, {', '.join(c if i < d else f'NULL AS {c}' for i, c in enumerate(
+    ['segment', 'region', 'country', 'state', 'city']))},
+       count(*) AS customers, CAST(sum(orders) AS BIGINT) AS orders, sum(sales_sum) AS sales_sum
+FROM n{d} WHERE n >= 10 {'GROUP BY ' + ', '.join(['segment', 'region', 'country', 'state', 'city'][:d]) if d else 'HAVING count(*) > 0'}"""
+    for d in range(5, -1, -1))
+
+BUILD_SILVER_SALES = f"""
+WITH labels AS (
+  UNPIVOT (SELECT ship_mode, product_category, order_priority, segment, region FROM sales_rows)
+  ON ship_mode, product_category, order_priority, segment, region INTO NAME attribute VALUE value
+), spelled AS (
+  SELECT attribute, trim(value, E' \\t\\r\\n') AS value, count(*) AS n FROM labels GROUP BY 1, 2
+), chosen AS (
+  SELECT attribute, lower(value) AS folded, value AS spelling FROM spelled WHERE value <> ''
+  QUALIFY row_number() OVER (PARTITION BY attribute, lower(value) ORDER BY n DESC, value) = 1
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_ts DESC, {ROW_DESC}) AS rn
+  FROM sales_rows WHERE order_id IS NOT NULL)
+SELECT order_id, order_date, shipping_date, nullif(trim(aging, E' \\t\\r\\n'), '') AS aging, a.spelling AS ship_mode,
+       b.spelling AS product_category, nullif(trim(product, E' \\t\\r\\n'), '') AS product, sales, quantity, discount,
+       profit, shipping_cost, c.spelling AS order_priority, customer_id,
+       nullif(trim(customer_name, E' \\t\\r\\n'), '') AS customer_name, d.spelling AS segment,
+       nullif(trim(city, E' \\t\\r\\n'), '') AS city, nullif(trim(state, E' \\t\\r\\n'), '') AS state,
+       nullif(trim(country, E' \\t\\r\\n'), '') AS country, e.spelling AS region,
+       EXISTS (SELECT 1 FROM return_rows r WHERE r.order_id = l.order_id
+               AND lower(trim(r.return_flag, E' \\t\\r\\n')) = 'yes') AS returned
+FROM latest l
+LEFT JOIN chosen a ON a.attribute = 'ship_mode' AND a.folded = lower(trim(l.ship_mode, E' \\t\\r\\n'))
+LEFT JOIN chosen b ON b.attribute = 'product_category' AND b.folded = lower(trim(l.product_category, E' \\t\\r\\n'))
+LEFT JOIN chosen c ON c.attribute = 'order_priority' AND c.folded = lower(trim(l.order_priority, E' \\t\\r\\n'))
+LEFT JOIN chosen d ON d.attribute = 'segment' AND d.folded = lower(trim(l.segment, E' \\t\\r\\n'))
+LEFT JOIN chosen e ON e.attribute = 'region' AND e.folded = lower(trim(l.region, E' \\t\\r\\n'))
+WHERE rn = 1
+"""
+
+MONTH_CLOSE_RESTATEMENTS = f"""
+WITH months AS (
+  SELECT DISTINCT date_trunc('month', order_date)::DATE AS month FROM sales_rows WHERE order_date IS NOT NULL
+), views AS (
+  SELECT month, 'first' AS view, (month + INTERVAL 1 MONTH + INTERVAL 7 DAY)::TIMESTAMP AT TIME ZONE 'UTC' AS until FROM months
+  UNION ALL SELECT month, 'last', TIMESTAMPTZ '9999-01-01 00:00:00+00' FROM months
+), known AS (
+  SELECT month, view, order_id, order_date, CAST(sales AS DOUBLE) * CAST(quantity AS DOUBLE) AS value
+  FROM views JOIN sales_rows ON landed_ts < until WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY month, view, order_id ORDER BY landed_ts DESC, {ROW_DESC}) = 1
+), counted AS (SELECT * FROM known WHERE date_trunc('month', order_date)::DATE = month
+), f AS (SELECT * FROM counted WHERE view = 'first'), l AS (SELECT * FROM counted WHERE view = 'last')
+SELECT coalesce(f.month, l.month) AS order_month, count(f.order_id) AS first_orders, count(l.order_id) AS last_orders,
+       sum(f.value) AS first_sales, sum(l.value) AS last_sales, count(*) FILTER (WHERE f.order_id IS NULL) AS added_orders,
+       count(*) FILTER (WHERE l.order_id IS NULL) AS removed_orders,
+       count(*) FILTER (WHERE f.order_id IS NOT NULL AND l.order_id IS NOT NULL AND f.value IS DISTINCT FROM l.value)
+         AS changed_orders
+FROM f FULL JOIN l ON f.month = l.month AND f.order_id = l.order_id GROUP BY 1
+"""
+
 
 def all_queries() -> dict[str, str]:
     """Reference SQL by job name."""

@@ -29,8 +29,8 @@ from starmart.sources.tables import Table
 
 KEY = ("order_year", "order_month", "order_id")
 PARTITIONS = ("order_year", "order_month")
-# Marks a folder of the change log whose changes are all in the table.
-MERGED = "_MERGED"
+# Folder level of a landing's changes in the change log.
+LANDING = "landing_micros"
 # Columns a matched Bronze row takes from the new delivery.
 REPLACED = [c for c in schemas.SALES_COLUMNS if c != "order_id"] + ["return_flag"]
 
@@ -133,19 +133,37 @@ def history_changes(sales: DataFrame, returns: DataFrame) -> BronzeChanges:
 
 @dataclass(frozen=True)
 class BronzeTable(Table):
-    """Bronze with a change log: reads include the landings that are logged but not merged yet.
+    """Bronze with a change log: reads include the landings that are applied but not merged yet.
 
-    The log has a folder for each merge, named in landing order; only the last can be unmerged.
+    The log holds a folder of changes for each landing. A landing is applied, all of it at once, by publishing
+    a small file with its name.
     """
     changes_at: str = ""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        logs = storage.list_dirs(spark, self.changes_at) if self.changes_at else []
-        if not logs or storage.exists(spark, f"{self.changes_at}/{logs[-1]}/{MERGED}"):
+    def _applied(self, spark: SparkSession) -> list[int]:
+        return [int(f) for f in storage.list_files(spark, f"{self.changes_at}/_applied") if f.isdigit()]
+
+    def pending(self, spark: SparkSession) -> list[int]:
+        """Landings (microseconds) that are applied but not merged."""
+        merged = storage.list_files(spark, f"{self.changes_at}/_merged")
+        return [t for t in self._applied(spark) if not merged or t > int(merged[-1])]
+
+    def apply(self, spark: SparkSession, landing: int) -> None:
+        storage.publish_text(spark, f"{self.changes_at}/_applied/{landing:020d}", "")
+
+    def merged(self, spark: SparkSession, landing: int) -> None:
+        """Note that the table holds all changes up to ``landing``."""
+        storage.publish_text(spark, f"{self.changes_at}/_merged/{landing:020d}", "")
+
+    def changes(self, spark: SparkSession, landings: Sequence[int]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*[f"{self.changes_at}/{LANDING}={t}" for t in landings])
+
+    def read(self, spark: SparkSession, buckets=None) -> DataFrame:
+        pending = self.pending(spark) if self.changes_at else []
+        if not pending:
             return super().read(spark)
-        changes = spark.read.schema(self.schema).parquet(f"{self.changes_at}/{logs[-1]}")
-        # Rows of the log that a merge has already written resolve to themselves.
-        return resolve_changes(super().read(spark).unionByName(changes))
+        # Changes that a merge has already written resolve to themselves.
+        return resolve_changes(super().read(spark).unionByName(self.changes(spark, pending)))
 
 
 def bronze_table(root: str) -> BronzeTable:

@@ -84,6 +84,25 @@ def with_returned(fact: DataFrame, star: Star) -> DataFrame:
             .withColumn("returned", F.coalesce(F.col("_ret"), F.lit(False))).drop("_ret"))
 
 
+def labelled_fact(star: Star) -> DataFrame:
+    """Each fact row with its dimensions' attributes, and whether the returns table holds its key.
+
+    A row whose key finds no dimension row has nulls there.
+    """
+    out = star.fact
+    for dim, key, wanted in ((star.dim_date, "order_date", "business_date"), (star.dim_product, "product_id", "product_id"),
+                             (star.dim_ship_mode, "ship_mode_id", "ship_mode_id"),
+                             (star.dim_order_priority, "order_priority_id", "order_priority_id"),
+                             (star.dim_customer, "customer_id", "customer_id")):
+        side = dim.drop("created_ts", "modified_ts").withColumnRenamed(wanted, "_key")
+        out = out.join(side, F.col(key) == F.col("_key"), "left").drop("_key")
+    keys = ["order_year", "order_month", "order_id"]
+    back = star.order_return.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct().withColumn("_back", F.lit(True))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return (out.join(back, same, "left").withColumn("returned", F.coalesce("_back", F.lit(False)))
+            .drop("_back", *[f"_{k}" for k in keys]))
+
+
 def _owner(attribute: str) -> str:
     if attribute in FACT_ATTRIBUTES:
         return "fact"

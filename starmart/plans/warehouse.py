@@ -174,6 +174,17 @@ class Warehouse:
     def mark_done(self, spark: SparkSession, batch_ts) -> None:
         storage.write_text(spark, self._log(to_micros(batch_ts), "done"), "done")
 
+    def note_file(self, spark: SparkSession, batch: int, file_name: str) -> None:
+        """Write down which file the batch ``batch`` loads."""
+        storage.write_text(spark, f"{self.root}/_files/{batch:020d}", file_name)
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The noted files and the ``modified_ts`` of the rows each wrote last: one row for each file."""
+        rows = [(int(f), storage.read_text(spark, f"{self.root}/_files/{f}"))
+                for f in storage.list_files(spark, f"{self.root}/_files")]
+        return spark.createDataFrame(rows, "micros long, file_name string").select(
+            "file_name", F.timestamp_micros("micros").alias("modified_ts"))
+
     def report_path(self, batch: int, name: str) -> str:
         return f"{self.root}/_reports/{batch:020d}/{name}"
 

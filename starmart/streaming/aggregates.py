@@ -3,7 +3,7 @@
 Both keep their results as one small table of changes per micro-batch
 (``batch=<id>``). ``foreachBatch`` may run a micro-batch again after a
 failure; it then overwrites that batch's folder, so every micro-batch counts
-exactly once. The current result is the sum of all changes.
+exactly once. The current result is computed from all changes.
 
 * ``weekly_sales`` drops late rows: the watermark at a micro-batch is the
   greatest order date of all earlier micro-batches minus the delay, and a
@@ -11,27 +11,22 @@ exactly once. The current result is the sum of all changes.
   evaluated per row; Spark's own event-time watermark only drops a row once
   its whole window has closed, which would keep some of these rows.
 * ``region_totals`` counts each order once, in its latest version (greatest
-  landing time, then order date, then row). The latest version per order
-  lives in Spark's state store (``applyInPandasWithState``); a new version
-  emits a -1 for its old region and a +1 for its new one, so a micro-batch
-  touches only the orders it carries.
+  landing time, then order date, then row). A micro-batch stores the latest
+  version it holds of each of its orders, so it costs what it delivers; the totals
+  take the latest of those.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart import schemas
 from starmart.functions.calendar import week_start
 from starmart.functions.measures import line_value
-from starmart.session import ship_code
+from starmart.operators.dedup import latest_per_key
 from starmart.sources import storage
 
 
@@ -92,91 +87,21 @@ def weekly_sales_result(spark: SparkSession, root: str) -> DataFrame:
 
 # -- latest version per order, totals per region ---------------------------------------------
 
-_STATE_SCHEMA = schemas.SALES_ROWS
-_DELTA_SCHEMA = "region string, orders bigint, sales double"
-_ORDER = ["landed_ts", "order_date"] + schemas.names(schemas.SALES_ROWS)
-
-
-def _plain(v):
-    """A pandas cell as a plain Python value, NULL as None."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _typed_row(rec: dict) -> dict:
-    """A pandas record as plain values of the state schema's types (pandas widens int with NULLs to float)."""
-    row = {}
-    for field in _STATE_SCHEMA.fields:
-        v = _plain(rec[field.name])
-        if v is not None and field.dataType.typeName() == "integer":
-            v = int(v)
-        elif v is not None and field.dataType.typeName() == "float":
-            v = float(v)
-        row[field.name] = v
-    return row
-
-
-def _rank(row: dict) -> tuple:
-    """Sort key: greater is later; NULL is lowest in every position."""
-    return tuple((0,) if row[c] is None else (1, row[c]) for c in _ORDER)
-
-
-def _value(row: dict):
-    if row["sales"] is None or row["quantity"] is None:
-        return None
-    return float(row["sales"]) * float(row["quantity"])
-
-
-def _latest_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    names = schemas.names(_STATE_SCHEMA)
-    old = dict(zip(names, state.get)) if state.exists else None
-    best = old
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            row = _typed_row(rec)
-            if best is None or _rank(row) > _rank(best):
-                best = row
-    if best is old:
-        return
-    state.update(tuple(best[c] for c in names))
-    regions, orders, sales = [], [], []
-    if old is not None:
-        regions.append(old["region"])
-        orders.append(-1)
-        v = _value(old)
-        sales.append(None if v is None else -v)
-    regions.append(best["region"])
-    orders.append(1)
-    sales.append(_value(best))
-    yield pd.DataFrame({"region": regions, "orders": orders, "sales": sales})
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.where("order_id is not null"), ["order_id"], order_by=["landed_ts", "order_date"],
+                          hot_keys=False)
 
 
 def region_totals(spark: SparkSession, stream_df: DataFrame, root: str, checkpoint: str) -> None:
     """Maintain order counts and sales per region, each order counted once in its latest version."""
-    ship_code(spark)
-    orders = stream_df.where(F.col("order_id").isNotNull())
-    deltas = orders.groupBy("order_id").applyInPandasWithState(
-        _latest_version, _DELTA_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        per_region = batch.groupBy("region").agg(F.sum("orders").alias("orders"),
-                                                 F.sum("sales").alias("sales_sum"))
-        per_region.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .parquet(_batch_dir(root, "regions", batch_id))
+        _latest_versions(batch).write.mode("overwrite").parquet(_batch_dir(root, "versions", batch_id))
 
-    _run(deltas, each_batch, checkpoint)
+    _run(stream_df, each_batch, checkpoint)
 
 
 def region_totals_result(spark: SparkSession, root: str) -> DataFrame:
-    changes = spark.read.schema("region string, orders bigint, sales_sum double, batch bigint") \
-        .parquet(f"{root}/regions")
-    totals = changes.groupBy("region").agg(F.sum("orders").cast("bigint").alias("orders"),
-                                           F.sum("sales_sum").alias("sales_sum"))
-    return totals.where(F.col("orders") > 0)
+    versions = spark.read.schema(schemas.SALES_ROWS).parquet(f"{root}/versions")
+    return _latest_versions(versions).groupBy("region").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(line_value()).alias("sales_sum"))
