@@ -40,6 +40,8 @@ DIMENSIONS = ["dim_order_priority", "dim_ship_mode", "dim_customer", "dim_produc
 # Dimensions that issue surrogate keys, and the Bronze columns their members come from.
 KEYED = ["dim_order_priority", "dim_ship_mode", "dim_product"]
 LABELS = ["order_priority", "ship_mode", "product_category", "product"]
+# Parts of a change set that no table takes, and the reports that keep them.
+REPORTS = {"rejected": "rejected_sales", "unmatched_returns": "unmatched_returns"}
 TABLE_ROWS = "table_name string, row_count bigint"
 
 
@@ -210,17 +212,19 @@ class Warehouse:
                              .distinct().collect()), key=repr)
         if not resuming:
             storage.write_text(spark, self._log(batch, "started"), json.dumps(touched))
-        # Also for a landing that can't change any table: its rows would otherwise be lost unseen.
-        changes.rejected.write.mode("overwrite").parquet(self.report_path(batch, "rejected_sales"))
-        changes.unmatched_returns.write.mode("overwrite").parquet(self.report_path(batch, "unmatched_returns"))
-        if not touched:
-            storage.write_text(spark, self._log(batch, "done"), "empty")
-            return BatchResult(batch, [], self.row_counts(spark) if counts else {})
-
         steps = STEPS[:STEPS.index(stop_after) + 1] if stop_after else STEPS
-        steps = [s for s in steps if not self._step_done(spark, s, batch)]
-        self._run_steps(spark, steps, changes, batch, touched)
-        if stop_after:
+        steps = [s for s in steps if touched and not self._step_done(spark, s, batch)]
+
+        def report(name):
+            getattr(changes, name).write.mode("overwrite").parquet(self.report_path(batch, REPORTS[name]))
+
+        with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+            # Also for a landing that can't change any table: its rows would otherwise be lost unseen.
+            reports = [pool.submit(inheritable_thread_target(spark)(report), name) for name in REPORTS]
+            self._run_steps(spark, steps, changes, batch, touched)
+            for written in reports:
+                written.result()
+        if stop_after and touched:
             return BatchResult(batch, touched, {})
         storage.write_text(spark, self._log(batch, "done"), "done")
         return BatchResult(batch, touched, self.row_counts(spark) if counts else {})
