@@ -11,7 +11,7 @@ nobody's duplicate, hold no leak and weigh nothing in the mixture. An empty tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, jaccard, mixing, quality, sharding
@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     repeated = keyed.groupBy("_key").count().where("count > 1").select("_key", F.lit(False).alias("_out"))
     marks = others.unionByName(repeated).groupBy("_key").agg(F.max("_out").alias("_out"))
     marked = keyed.join(marks, "_key", "left")
-    first = Window.partitionBy("_key").orderBy("_key")
-    once = marked.where("not _out").withColumn("_row", F.row_number().over(first)).where("_row = 1")
-    return marked.where("_out is null").select(docs.columns).unionByName(once.select(docs.columns))
+    # The smallest of the repeated rows, by all columns; tasks drop the others before they are shuffled.
+    once = marked.where("not _out").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row"))
+    return marked.where("_out is null").select(docs.columns).unionByName(once.select("_row.*"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ looked up in a table of the items' windows. Tiles lie within seeds, so nothing
 else of a document is compared. The items are broadcast in blocks of bounded
 size, each block against all documents.
 
-Words are compared without case and punctuation. Null and empty texts match
-nothing; items of fewer words than ``min_match`` can't be told from chance and are
-left out.
+Words are compared without case and punctuation. Items of fewer words than
+``min_match`` have no seeds: they are found where a document holds all their words in one
+run, looked up by the run's hash. Null texts and texts without words match nothing.
 """
 
 from __future__ import annotations
@@ -99,27 +99,51 @@ class Items:
     seeds: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    # By number of words, the hashes and ids of items too short for seeds, in order of hash.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _index(rows: list, min_match: int) -> Items:
     found = T.words(pa.array([r[1] for r in rows], pa.string()), T.NON_LETTERS)
-    ids, words = [], []
+    ids, words, runs = [], [], {}
     for i, (item_id, _) in enumerate(rows):
         own = found.hashes[found.first[i]:found.first[i + 1]]
         if len(own) >= min_match:
             ids.append(item_id)
             words.append(own)
+        elif len(own):
+            runs.setdefault(len(own), []).append((int(T.windows(own, len(own))[0]), item_id))
+    short = {n: (np.array([h for h, _ in sorted(own)], np.uint64), np.array([i for _, i in sorted(own)]))
+             for n, own in runs.items()}
     seeds = [T.windows(w, min_match) for w in words]
     flat = np.concatenate([*seeds, np.zeros(0, np.uint64)])
     owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
     place = np.concatenate([*(np.arange(len(s)) for s in seeds), np.zeros(0, np.int64)]).astype(np.int64)
     order = np.argsort(flat, kind="stable")
-    return Items(ids, words, flat[order], owner[order], place[order])
+    return Items(ids, words, flat[order], owner[order], place[order], short)
+
+
+def _short_leaks(found: T.Words, text: np.ndarray, items: Items):
+    """The first place of each short item in each text."""
+    for n, (hashes, ids) in items.short.items():
+        runs = T.windows(found.hashes, n)
+        at = np.flatnonzero(np.isin(runs, hashes))
+        at = at[text[at] == text[at + n - 1]]
+        seen = set()
+        for place in at:
+            for k in range(np.searchsorted(hashes, runs[place]), np.searchsorted(hashes, runs[place], side="right")):
+                if (text[place], k) not in seen:
+                    seen.add((text[place], k))
+                    yield text[place], ids[k], n, n, [
+                        {"item_word": 0, "document_word": int(place - found.first[text[place]]), "words": n}]
 
 
 def _leaks(piece: pa.RecordBatch, items: Items, sieve: np.ndarray, min_match: int, coverage: float):
     found = T.words(piece.column("text"), T.NON_LETTERS)
     text = T.owners(found.first)
+    yield from _short_leaks(found, text, items)
+    if not len(items.seeds):
+        return
     seeds = T.windows(found.hashes, min_match)
     at = np.flatnonzero(sieve[seeds >> np.uint64(44)])
     at = at[text[at] == text[at + min_match - 1]]
@@ -181,7 +205,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, covera
             sieve[items.seeds >> np.uint64(44)] = True
             names = pa.struct([("item_word", pa.int32()), ("document_word", pa.int32()), ("words", pa.int32())])
             for piece in T.slices(batches):
-                rows = list(_leaks(piece, items, sieve, min_match, coverage)) if len(items.seeds) else []
+                rows = list(_leaks(piece, items, sieve, min_match, coverage))
                 if rows:
                     text, item, matched, size, parts = zip(*rows)
                     yield pa.record_batch({

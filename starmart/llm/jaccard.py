@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import packed, signature_tree
@@ -345,9 +345,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, part: i
         _keys(docs, size, percent, shared, buckets), buckets, _KEYS, _meetings(percent),
         "key long, node long, met long, other long, need long"))))
     best = met.groupBy("node").agg(F.max(F.struct("met", "key"))["key"].alias("best"))
-    whole = Window.partitionBy("key")
-    groups = (met.join(best, "node").withColumns({"_least": F.min("best").over(whole), "_most": F.max("best").over(whole)})
-              .where("_least <> _most or _least = key").drop("_least", "_most"))
+    ranked = met.join(best, "node")
+    # Found by an aggregate, which tasks combine beforehand: a key may be shared by a large part of all sets.
+    needed = (ranked.groupBy("key").agg(F.min("best").alias("_least"), F.max("best").alias("_most"))
+              .where("_least <> _most or _least = key").select("key"))
+    groups = ranked.join(needed, "key", "left_semi")
     parts = F.ceil(F.col("met") / part).cast("int")
     groups = _stored(
         groups.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))

@@ -82,9 +82,14 @@ def fit_languages(docs: DataFrame, max_rows: int = 1_000, clusters: int = 4, bit
     Rows without text, letters or language teach nothing.
     """
     ship_code(docs.sparkSession)
+    named = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
+    # Ids with the smallest hashes are taken. Of a frequent language only those below a bound are ranked, which
+    # about four times max_rows are. One row for each language, as in the model.
+    share = F.least(F.lit(1.0), 4.0 * max_rows / F.count(F.lit(1)))
+    bounds = named.groupBy(F.col("lang").alias("_lang")).agg(
+        F.when(share == 1, (1 << 63) - 1).otherwise((share * 2.0 ** 64 - 2.0 ** 63).cast("long")).alias("_bound"))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # Ids alone are ranked, and each task passes on at most max_rows of a language.
-    ids = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
+    ids = (named.join(F.broadcast(bounds), F.col("lang") == F.col("_lang")).where(F.xxhash64("doc_id") <= F.col("_bound"))
            .withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= max_rows)
            .select(F.col("doc_id").alias("_id")).distinct())
     rows = docs.select("doc_id", "text", "lang").join(

@@ -82,7 +82,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cell
     Both have ``vec_id`` and ``embedding``, vectors of one length. Gives query_id, rank (from 1), vec_id and
     score, the Euclidean distance; ties go to the smaller id. The codebooks are fitted on at most ``sample`` vectors; a
     query visits cells until they hold ``visit`` of all different vectors and at least ``least``.
-    Vectors that are null, zero or not finite take no part. No usable vector: no rows.
+    Vectors that are null, zero or not finite take no part, nor do those of another length than most have (of
+    equally frequent lengths, the smaller counts). No usable vector: no rows.
     Rows that share a vec_id and differ in their vector are vectors of their own.
     """
     spark = vectors.sparkSession
@@ -90,11 +91,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cell
     ship_code(spark)
     wanted = "query_id long, rank int, vec_id long, score double"
     # Only the k + 1 smallest ids of equal vectors can be in an answer, one of them being the query.
-    distinct = _smallest_ids(usable(vectors.select("vec_id", "embedding")).where("vec_id is not null"), k + 1)
-    asked = usable(queries.select("vec_id", "embedding")).where("vec_id is not null").distinct()
-    fitted = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toPandas()
-    if not len(fitted):
+    sound = usable(vectors.select("vec_id", "embedding")).where("vec_id is not null")
+    length = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    if length is None:
         return spark.createDataFrame([], wanted)
+    distinct = _smallest_ids(sound.where(F.size("embedding") == length["n"]), k + 1)
+    asked = usable(queries.select("vec_id", "embedding")).where(
+        F.col("vec_id").isNotNull() & (F.size("embedding") == length["n"])).distinct()
+    fitted = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toPandas()
     points = np.stack(fitted["embedding"].to_numpy())
     cut = (points.shape[1] + 1) // 2
     # 2 * cells centroids: bounded.
@@ -130,7 +134,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cell
                 yield pd.DataFrame(out, columns=["question", "embedding", "left", "cells"])
 
     questions = asked.select("embedding").distinct().withColumn("question", F.xxhash64("embedding"))
-    visits = (questions.repartition("question")
+    # A given number: few questions are few bytes, but each takes its time, so they must not be put together.
+    visits = (questions.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "question")
               .mapInPandas(route, "question long, embedding array<double>, left int, cells array<int>").checkpoint())
     # The cells of one left centroid meet their visitors in parts: so many vectors and so many queries at a time.
     rows_of = placed.groupBy("left").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"))

@@ -6,8 +6,8 @@ also takes every other ASCII character that is no letter or digit, so
 punctuation neither joins nor changes words. A to Z are lower-cased; all
 other bytes stay as they are.
 
-Hashes are 64 bits wide and stand for the words: two of ten million different
-words or shingles collide with a probability below 0.00001.
+Hashes stand for the words. Those of words have 64 bits: any two of ten million different words
+collide with a probability below 0.00001. Those of shingles have 52 bits, so there it is about 1 %.
 """
 
 from __future__ import annotations

@@ -156,6 +156,39 @@ def test_leaks(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_one_run(spark):
+    items = ["Only four words here!", "two words", "", None, sentences(1, seed=8, words=24)[0]]
+    texts = ["x only four words, here y", "only four words there", "words here two", "two", None, "a two words two words"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words, r.tiles[0].document_word) for r in got} == {(0, 0, 4, 1), (5, 1, 2, 1)}
+    assert decontamination.find_leaks(documents(spark, texts), benchmark.where("item_id < 1")).count() == 1
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(6)] + [(10, [1.0]), (11, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table, k=2).collect()
+    assert {r.query_id for r in got} == {r.vec_id for r in got} == set(range(6))
+
+
+def test_recall_of_neighbours_at_the_default_setting(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(12_000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id % 400 = 0")).collect()
+    near = {q: set(np.argsort(((vectors - vectors[q]) ** 2).sum(1))[1:11].tolist()) for q in range(0, 12_000, 400)}
+    assert sum(r.vec_id in near[r.query_id] for r in got) >= 0.9 * 10 * len(near)
+
+
+def test_sampled_languages_are_those_with_the_smallest_hashes(spark):
+    docs = spark.createDataFrame([(i, "Die der das und" if i % 9 else "the of and to", "de" if i % 9 else "en")
+                                  for i in range(3000)], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs, max_rows=20)
+    found = language.identify_languages(docs, model).groupBy("lang", "lang_pred").count().collect()
+    assert {(r.lang, r.lang_pred) for r in found} == {("de", "de"), ("en", "en")}
+
+
 def test_cube_flight_keeps_totals():
     rng = np.random.default_rng(1)
     size = np.sort(rng.integers(1, 500, 1000))[::-1]
