@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions.calendar import month_start
-from starmart.jobs.common import loaded_star
+from starmart.jobs.common import DEFAULT_BATCH_TS, loaded_star
 from starmart.operators.dedup import latest_per_key
+from starmart.plans.erasure import erase_customers as erase
+from starmart.plans.warehouse import STEPS, build
 from starmart.session import new_work_dir
 from starmart.sources import landing
 from starmart.sources.tables import Table
@@ -92,3 +96,14 @@ def publish_customer_groups(spark: SparkSession, data_dir: str, k: int = 10) ->
     bought = star.fact.where("customer_id is not null").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(F.col("sales").cast("double")).alias("sales_sum"))
     return published_groups(bought.join(star.dim_customer.select("customer_id", *GROUPED_BY), "customer_id", "left"), k)
+
+
+def erase_customers(spark: SparkSession, data_dir: str, ids: Sequence[str] = ("C000-000001",)) -> DataFrame:
+    """Erase the customers ``ids`` from a loaded warehouse; returns what that changed in each table."""
+    wh = build(spark, new_work_dir(spark, "erasure"), data_dir, DEFAULT_BATCH_TS)
+    erased, _ = erase(spark, wh, ids)
+    counts = wh.row_counts(spark)
+    total = wh.read(spark, "fact_sales").agg(F.sum(F.col("sales").cast("double"))).first()[0]
+    return spark.createDataFrame(
+        [(name, counts[name], erased[name], total if name == "fact_sales" else None) for name in STEPS],
+        "table_name string, row_count long, erased_rows long, sales_sum double")

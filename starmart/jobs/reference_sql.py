@@ -641,6 +641,19 @@ SELECT coalesce(f.month, l.month) AS order_month, count(f.order_id) AS first_ord
 FROM f FULL JOIN l ON f.month = l.month AND f.order_id = l.order_id GROUP BY 1
 """
 
+ERASE_CUSTOMERS = STAR_TABLES + """
+SELECT 'bronze_sales' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE customer_id = 'C000-000001') AS erased_rows,
+       CAST(NULL AS DOUBLE) AS sales_sum FROM bronze
+UNION ALL SELECT 'order_return', count(*), 0, NULL FROM order_return
+UNION ALL SELECT 'dim_order_priority', count(*), 0, NULL FROM dim_order_priority
+UNION ALL SELECT 'dim_ship_mode', count(*), 0, NULL FROM dim_ship_mode
+UNION ALL SELECT 'dim_date', count(*), 0, NULL FROM dim_date
+UNION ALL SELECT 'dim_customer', count(*) FILTER (WHERE customer_id <> 'C000-000001'),
+       count(*) FILTER (WHERE customer_id = 'C000-000001'), NULL FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*), 0, NULL FROM dim_product
+UNION ALL SELECT 'fact_sales', count(*), count(*) FILTER (WHERE customer_id = 'C000-000001'), sum(CAST(sales AS DOUBLE)) FROM fact
+"""
+
 
 def all_queries() -> dict[str, str]:
     """Reference SQL by job name."""

@@ -68,6 +68,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._marks: dict = {}
         self._labels: DataFrame | None = None
+        # Report folders that this object wrote.
+        self.own_reports: set[str] = set()
         r = self.root
         self.tables = {
             "bronze_sales": bronze_table(r),
@@ -216,7 +218,9 @@ class Warehouse:
         steps = [s for s in steps if touched and not self._step_done(spark, s, batch)]
 
         def report(name):
-            getattr(changes, name).write.mode("overwrite").parquet(self.report_path(batch, REPORTS[name]))
+            path = self.report_path(batch, REPORTS[name])
+            getattr(changes, name).write.mode("overwrite").parquet(path)
+            self.own_reports.add(path)
 
         with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
             # Also for a landing that can't change any table: its rows would otherwise be lost unseen.

@@ -69,12 +69,11 @@ def set_time(spark: SparkSession, path: str, written_ms: int) -> None:
     fs.setTimes(jpath, written_ms, -1)
 
 
-def move(spark: SparkSession, path: str, to: str, written_ms: int) -> None:
-    """Move a file this library wrote, and date it."""
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Move a file or folder this library wrote."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.rename(jpath, _fs_and_path(spark, to)[1]):
         raise OSError(f"{path} can't be moved to {to}")
-    set_time(spark, to, written_ms)
 
 
 def leaf_dirs(spark: SparkSession, path: str, depth: int) -> list[str]:

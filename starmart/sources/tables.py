@@ -145,6 +145,23 @@ class Table:
         written = self._write_partitions(spark, df)
         self._publish(spark, {k: v for k, v in before.items() if k not in set(replaced)}, written)
 
+    def forget_older(self, spark: SparkSession) -> list[str]:
+        """Remove what this process wrote and the current version does not name.
+
+        Returns the older folders that other runs wrote, which stay.
+        """
+        named = {f for folders in self._pointed(spark, self._pointers(spark)[-1]).values() for f in folders}
+        mine, left = _written_here.get(self.path, []), []
+        for folder in storage.leaf_dirs(spark, self.path, 1 + len(self.stored_by)):
+            if folder in named:
+                continue
+            if folder in mine:
+                storage.delete_own(spark, f"{self.path}/{folder}")
+                mine.remove(folder)
+            else:
+                left.append(f"{self.path}/{folder}")
+        return left
+
     def append(self, df: DataFrame) -> None:
         """Add rows without reading or rewriting any: partitions that exist gain one more folder."""
         if not self.stored_by:

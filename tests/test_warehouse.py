@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.plans.erasure import erase_customers
 from starmart.plans.warehouse import STEPS, BatchRefused, Warehouse, empty_landing
 from starmart.sources.landing import Landing, StoredDimensions
 
@@ -132,7 +134,6 @@ def test_landings_that_change_nothing_are_reported(spark, work, sales, lost_sale
 
 
 def test_a_write_that_fails_half_way_leaves_the_old_table(spark, work):
-    from pyspark.sql import functions as F
     wh = Warehouse(work)
     wh.seed(spark, stored(spark))
     days = [dt.date(2021, m, 1) for m in (1, 2, 3)]
@@ -155,3 +156,46 @@ def test_append_adds_rows_to_old_and_new_partitions(spark, work):
     assert sorted(r.order_month for r in table.read(spark).collect()) == [1, 1, 2]
     table.overwrite_partitions(spark.createDataFrame([("A-9", "Yes", 2021, 1, B2, B2)], schemas.ORDER_RETURN))
     assert sorted((r.order_id, r.order_month) for r in table.read(spark).collect()) == [("A-1", 2), ("A-9", 1)]
+
+
+def test_erased_customers_leave_orders_and_no_copies(spark, work):
+    wh = Warehouse(work)
+    wh.seed(spark, stored(spark))
+    # Made-up customers C-1 and C-2; one sale of C-1 has no order id and is only in the report.
+    rows = [sale("A-1", "AIR", 1, city="Secret town"), sale("A-2", "AIR", 2, day=dt.date(2021, 2, 1)),
+            sale(None, "AIR", 3, city="Secret town")]
+    other = list(rows[1])
+    other[schemas.SALES_COLUMNS.index("customer_id")] = "C-2"
+    done = wh.load_batch(spark, landing(spark, [rows[0], tuple(other), rows[2]]), B1)
+    before = snapshot(spark, wh)
+    erased, left = erase_customers(spark, wh, ["C-1", "C-9", "no one"])
+    assert {k: v for k, v in erased.items() if v} == {"bronze_sales": 1, "fact_sales": 1, "dim_customer": 2} and not left
+    bronze = {r.order_id: r for r in wh.read(spark, "bronze_sales").collect()}
+    assert (bronze["A-1"].customer_id, bronze["A-1"].city, bronze["A-1"].quantity) == (None, None, 1)
+    assert (bronze["A-2"].customer_id, bronze["A-2"].city) == ("C-2", "Town")
+    assert {r.order_id: r.customer_id for r in wh.read(spark, "fact_sales").collect()} == {"A-1": None, "A-2": "C-2"}
+    assert [r.customer_id for r in wh.read(spark, "dim_customer").collect()] == ["C-2"]
+    assert {n: rows for n, rows in snapshot(spark, wh).items() if rows == before[n]}.keys() == \
+        set(STEPS) - {"bronze_sales", "fact_sales", "dim_customer"}
+    assert spark.read.parquet(wh.report_path(done.batch_ts, "rejected_sales")).first().city is None
+    # No file anywhere in the warehouse holds the values any more.
+    everything = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").format("binaryFile")
+    assert everything.load(work).where(F.col("content").contains(F.lit(b"Secret town"))).count() == 0
+    assert not any(erase_customers(spark, wh, ["C-1"])[0].values())
+
+
+def test_a_small_batch_rewrites_only_its_customers(spark, work):
+    wh = Warehouse(work)
+    wh.seed(spark, stored(spark))
+    many = []
+    for i in range(60):
+        row = list(sale(f"A-{i}", "AIR", 1))
+        row[schemas.SALES_COLUMNS.index("customer_id")] = f"C-{i}"
+        many.append(tuple(row))
+    wh.load_batch(spark, landing(spark, many), B1)
+    table = wh.table("dim_customer")
+    before = set(table.read(spark).inputFiles())
+    wh.load_batch(spark, landing(spark, [sale("B-1", "AIR", 1, city="Moved", landed=B2)]), B2)
+    assert len(before - set(table.read(spark).inputFiles())) == 1
+    assert {r.customer_id: r.city for r in table.read(spark).collect()} == {
+        **{f"C-{i}": "Town" for i in range(60)}, "C-1": "Moved"}
