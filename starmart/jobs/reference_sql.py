@@ -578,6 +578,24 @@ SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, f.month) AS INTEGE
 FROM f JOIN c ON f.customer_id = c.customer_id JOIN size ON size.cohort_month = c.cohort_month GROUP BY 1, 2, 3
 """
 
+PRODUCTS_BOUGHT_TOGETHER = STAR_TABLES + """
+, b AS (SELECT DISTINCT product_id, customer_id FROM fact WHERE customer_id IS NOT NULL
+), n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY 1
+), pairs AS (
+  SELECT x.product_id, y.product_id AS other_product_id, count(*) AS shared
+  FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY 1, 2
+), scored AS (
+  SELECT pairs.*, shared / (n.buyers + m.buyers - shared) AS similarity
+  FROM pairs JOIN n ON n.product_id = pairs.product_id JOIN n m ON m.product_id = pairs.other_product_id
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product_id) AS rank FROM scored
+)
+SELECT r.product_id, CAST(rank AS INTEGER) AS rank, p.product, other_product_id, o.product AS other_product,
+       shared AS shared_customers, similarity
+FROM best r LEFT JOIN dim_product p ON p.product_id = r.product_id
+LEFT JOIN dim_product o ON o.product_id = other_product_id WHERE rank <= 5
+"""
+
 PUBLISH_CUSTOMER_GROUPS = STAR_TABLES + """
 , c5 AS (
   SELECT f.customer_id, segment, region, country, state, city, count(*) AS orders, sum(CAST(sales AS DOUBLE)) AS sales_sum
