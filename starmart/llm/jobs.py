@@ -76,7 +76,7 @@ def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = No
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log-probability of each document under a bigram model of six sevenths of them."""
+    """Log-probability of each document under a model of three words, learned from six sevenths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = perplexity.train_model(docs.where(~_held_out(7, 2)))
     return perplexity.score_texts(docs, model).select(

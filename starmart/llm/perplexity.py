@@ -1,14 +1,13 @@
-"""Log-probabilities of texts under an interpolated modified Kneser-Ney bigram model.
+"""Log-probabilities of texts under an interpolated modified Kneser-Ney model of n words.
 
-p(w | v) = (c(vw) - D(c(vw))) / c(v) + g(v) p(w), where g(v) is the mass that the discounts D free
-for v, and p(w) does the same one order lower with the number of different words seen before w
-in place of its count, falling back on 1 / (words + 1), the share of any unknown word. D has
-three values a level (for counts of 1, 2 and more), estimated from the counts of counts.
+p(w | v) = (c(vw) - D(c(vw))) / c(v) + g(v) p(w | v'), where v are the n - 1 words before w, v' is v without its first
+word, and g(v) is the mass that the discounts D free for v. Below the longest runs of words, the number of different
+words seen before a run takes the place of its count. Single words fall back on 1 / (words + 1), the share of any unknown
+word. D has three values a level (for counts of 1, 2 and more), estimated from the counts of counts.
 
-Spark counts the pairs: every task sends its pairs packed by bucket, and a bucket's
-sorted pair hashes and counts become one file in the shared work folder. Words
-get files of their own with their totals. Scoring tasks map these files into
-memory, so that tasks of one machine share them and only the parts they look up are read.
+Spark counts the runs: every task sends its own packed by bucket, and a bucket's sorted run hashes and counts become one
+file in the shared work folder. From there the next shorter runs go on to their buckets. Scoring tasks map these files
+into memory, so that tasks of one machine share them and only the parts they look up are read.
 
 Words are runs of anything but blanks, A to Z lower-cased; a text ends with one end token. Null and empty
 texts are an end token alone.
@@ -16,7 +15,6 @@ texts are an end token alone.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -32,26 +30,41 @@ from starmart.llm import text as T
 from starmart.session import new_work_dir, ship_code
 
 _START, _END = np.uint64(1), np.uint64(2)
-_PAIR = {"first": np.uint64, "second": np.uint64, "times": np.uint32}
-# Of each word: tokens, tokens it is followed by, different followers seen once, twice, more often; different words before.
-_WORD = {"tokens": np.uint64, "follows": np.uint64, "once": np.uint32, "twice": np.uint32, "more": np.uint32,
-         "before": np.uint32}
+# Of each run shorter than the longest: times it occurs, counts of its followers (all, and how many are 1, 2 and more),
+# different words before it.
+_STATS = {"tokens": np.uint64, "follows": np.uint64, "once": np.uint32, "twice": np.uint32, "more": np.uint32,
+          "before": np.uint32}
 
 
-def _pairs(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's predecessor, each token, and where each text's tokens begin."""
+def _runs(piece: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each token with the ``order`` - 1 before it, as one array for each place, and where each text's tokens begin."""
     found = T.words(piece.column("text"))
     first = found.first + np.arange(len(found.first))
     token = np.full(first[-1], _END, np.uint64)
-    before = np.full(first[-1], _START, np.uint64)
-    at = np.arange(len(found.hashes)) + T.owners(found.first)
-    token[at] = found.hashes
-    before[at + 1] = found.hashes
-    return before, token, first
-
-
-def _key(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return T.mix(before * np.uint64(3) + token)
+    token[np.arange(len(found.hashes)) + T.owners(found.first)] = found.hashes
+    place = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
+    run = [token]
+    for back in range(1, order):
+        earlier = np.full(len(token), _START, np.uint64)
+        earlier[back:] = token[:-back]
+        earlier[place < back] = _START
+        run.insert(0, earlier)
+    return run, first
+
+
+def _key(run: list[np.ndarray]) -> np.ndarray:
+    key = run[0]
+    for word in run[1:]:
+        key = T.mix(key * np.uint64(3) + word)
+    return key
+
+
+def _bucket(run: list[np.ndarray], side: int) -> np.ndarray:
+    """A square of buckets, by the last word and those before it: neither a frequent word nor a frequent beginning fills one."""
+    side = np.uint64(side)
+    if len(run) == 1:
+        return ((run[0] >> np.uint64(40)) % (side * side)).astype(np.int32)
+    return ((_key(run[:-1]) >> np.uint64(20)) % side * side + (run[-1] >> np.uint64(20)) % side).astype(np.int32)
 
 
 def _summed(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -69,8 +82,16 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k, 0.9 * k) for k in (1, 2, 3))])
 
 
-def _store(folder: str, name: str, arrays: list[np.ndarray]) -> None:
-    """Write a file whole or not at all: a task that runs again finds or replaces an equal file."""
+def _store(folder: str, name: str, keys: np.ndarray, columns: list[np.ndarray]) -> None:
+    """Write a file whole or not at all: a task that runs again finds or replaces an equal file.
+
+    Most counts are small: each column has a byte for each key, and those of 255 and more follow in a list.
+    """
+    large = [np.flatnonzero(c >= 255) for c in columns]
+    arrays = [np.array([len(keys), *map(len, large)], np.int64), keys]
+    for places, column in zip(large, columns):
+        arrays += [places.astype(np.int64), column[places].astype(np.int64)]
+    arrays += [np.minimum(c, 255).astype(np.uint8) for c in columns]
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
     part = f"{path}/.{name}-{uuid.uuid4().hex}"
@@ -95,129 +116,178 @@ def _map(folder: str, name: str) -> np.ndarray:
         return np.memmap(local.name, np.uint8, "r")
 
 
+def _address(folder: str) -> str:
+    """The folder as Arrow's file systems name it."""
+    if folder.startswith(("s3a://", "s3n://")):
+        return "s3" + folder[3:]
+    return folder if "://" in folder or folder.startswith("/") else folder.replace("file:", "file://", 1)
+
+
 @dataclass
 class Model:
     """Where the files are, and the few numbers that hold for all words."""
 
     folder: str
+    order: int
     side: int
-    pair_files: dict[int, int]
-    word_files: dict[int, int]
     tokens: int
     words: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    # For runs of each length: the discounts of counts from 0 to 3 and more.
+    discounts: dict[int, np.ndarray]
     pairs: int
     freed: float
 
 
-def _bucket(before: np.ndarray, token: np.ndarray, side: int) -> np.ndarray:
-    """A square of buckets, by both words: neither a frequent first nor a frequent second word fills one."""
-    side = np.uint64(side)
-    return ((before >> np.uint64(20)) % side * side + (token >> np.uint64(20)) % side).astype(np.int32)
-
-
-def _word_bucket(word: np.ndarray, side: int) -> np.ndarray:
-    return ((word >> np.uint64(40)) % np.uint64(side * side)).astype(np.int32)
+def train_model(docs: DataFrame, order: int = 3, bucket_bytes: int = 12 << 20) -> Model:
+    """Count all texts of ``docs`` in runs of up to ``order`` (at least 2) words.
 
-
-def train_model(docs: DataFrame, bucket_bytes: int = 12 << 20) -> Model:
-    """Count all texts of ``docs``. A bucket gets the pairs of about ``bucket_bytes`` of text."""
+    A bucket gets the runs of about ``bucket_bytes`` of text.
+    """
+    if order < 2:
+        raise ValueError("a model needs runs of two words at least")
     spark = docs.sparkSession
     ship_code(spark)
-    folder = new_work_dir(spark, "bigrams")
-    folder = folder if "://" in folder or folder.startswith("/") else folder.replace("file:", "file://", 1)
+    folder = _address(new_work_dir(spark, "language-model"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     side = max(1, int(np.ceil(np.sqrt(total / bucket_bytes))))
 
-    def send(before, token):
-        _, at, (times,) = _summed(_key(before, token), [np.ones(len(token), np.uint32)])
-        back = np.argsort(before[at])
-        order = at[back]
-        return packed.pack(_bucket(before[order], token[order], side),
-                           {"first": before[order], "second": token[order], "times": times[back].astype(np.uint32)})
+    def types(length):
+        words = {f"w{i}": np.uint64 for i in range(length)}
+        return words | ({"times": np.uint32} if length == order else _STATS)
+
+    def summed(run, columns):
+        """Packed rows of the different runs, with the sums of their columns."""
+        _, at, columns = _summed(_key(run), columns)
+        by_first = np.argsort(run[0][at])
+        run = [w[at[by_first]] for w in run]
+        return packed.pack(_bucket(run, side), {n: c.astype(t) for (n, t), c in zip(
+            types(len(run)).items(), [*run, *(c[by_first] for c in columns)])})
+
+    def with_sizes(rows, sizes):
+        """Each bucket's totals travel with the first of its rows."""
+        return rows.append_column("sizes", pa.array([sizes.tolist()] + [None] * (len(rows) - 1), pa.list_(pa.int64())))
 
     def count(batches):
         held, size = [], 0
+
+        def send():
+            run = [np.concatenate(c) for c in zip(*held)]
+            return with_sizes(summed(run, [np.ones(len(run[0]), np.int64)]), np.zeros(6 * order + 2, np.int64))
+
         for piece in T.slices(batches):
-            before, token, _ = _pairs(piece)
-            held.append((before, token))
-            size += len(token)
+            held.append(_runs(piece, order)[0])
+            size += len(held[-1][0])
             if size > 1_000_000:
-                yield send(*map(np.concatenate, zip(*held)))
+                yield send()
                 held, size = [], 0
         if held:
-            yield send(*map(np.concatenate, zip(*held)))
-
-    def pairs(bucket, a):
-        keys, at, (times,) = _summed(_key(a["first"], a["second"]), [a["times"].astype(np.int64)])
-        first, second = a["first"][at], a["second"][at]
-        _store(folder, f"pairs-{bucket}", [keys, np.minimum(times, 2**32 - 1).astype(np.uint32)])
-        none, one = np.zeros(len(keys), np.int64), np.ones(len(keys), np.int64)
-        follower = [none, times, times == 1, times == 2, times > 2, none]
-        word, _, columns = _summed(np.concatenate([first, second]),
-                                   [np.concatenate([f, s]).astype(np.int64) for f, s in
-                                    zip(follower, [times, none, none, none, none, one])])
-        out = packed.pack(_word_bucket(word, side),
-                          {"word": word, **{n: c.astype(t) for (n, t), c in zip(_WORD.items(), columns)}})
-        sizes = [len(keys), *((times == k).sum() for k in (1, 2, 3, 4))]
-        yield out.append_column("pairs", pa.array([bucket] * len(out), pa.int32())).append_column(
-            "sizes", pa.array([[int(s) for s in sizes]] * len(out), pa.list_(pa.int64())))
-
-    types = {"word": np.uint64, **_WORD}
-    counted = docs.select("text").mapInArrow(count, packed.schema(_PAIR))
-    words = packed.merged(counted, side * side, _PAIR, pairs,
-                          packed.schema(types) + ", pairs int, sizes array<long>").checkpoint()
-    pair_rows = words.select("pairs", "sizes").distinct().collect()
-
-    def totals(bucket, a):
-        word, _, columns = _summed(a["word"], [a[n].astype(np.int64) for n in _WORD])
-        _store(folder, f"words-{bucket}", [word, *(c.astype(t) for c, t in zip(columns, _WORD.values()))])
-        tokens, before = columns[0], columns[5]
-        sizes = [len(word), int(tokens.sum()), int((tokens > 0).sum()), *(int((before == k).sum()) for k in (1, 2, 3, 4)),
-                 int((before > 2).sum())]
-        yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "sizes": pa.array([sizes], pa.list_(pa.int64()))})
-
-    # One row for each bucket.
-    word_rows = packed.merged(words.drop("pairs", "sizes"), side * side, types, totals, "bucket int, sizes array<long>").collect()
-    pair_sum = np.array([r["sizes"] for r in pair_rows]).reshape(-1, 5).sum(0)
-    word_sum = np.array([r["sizes"] for r in word_rows]).reshape(-1, 8).sum(0)
-    down = _discounts(word_sum[3:7])
-    freed = float(down[1:] @ word_sum[[3, 4, 7]] / max(pair_sum[0], 1)) if pair_sum[0] else 1.0
-    return Model(folder, side, {r["pairs"]: r["sizes"][0] for r in pair_rows},
-                 {r["bucket"]: r["sizes"][0] for r in word_rows}, int(word_sum[1]), int(word_sum[2]),
-                 _discounts(pair_sum[1:5]), down, int(pair_sum[0]), freed)
+            yield send()
+
+    def store(length):
+        """Keep the runs of ``length`` words and send on what they tell about the shorter ones."""
+        def merge(bucket, a, totals):
+            sizes = np.zeros(6 * order + 2, np.int64) + totals
+            run = [a[f"w{i}"] for i in range(length)]
+            keys, at, columns = _summed(_key(run), [a[n].astype(np.int64) for n in list(types(length))[length:]])
+            tokens, counts = columns[0], columns[-1]
+            _store(folder, f"{length}-{bucket}", keys, columns)
+            sizes[6 * length - 6:6 * length] = [*((counts == k).sum() for k in (1, 2, 3, 4)), (counts > 2).sum(),
+                                                (counts > 0).sum()]
+            if length == 1:
+                sizes[-2:] = tokens.sum(), (tokens > 0).sum()
+                yield pa.record_batch({"sizes": pa.array([sizes.tolist()], pa.list_(pa.int64()))})
+                return
+            run, none = [w[at] for w in run], np.zeros(len(keys), np.int64)
+            # All but the last word are followed by it; all but the first word have that before them.
+            of_beginning = [none, counts, counts == 1, counts == 2, counts > 2, none]
+            of_end = [tokens, none, none, none, none, counts > 0]
+            yield with_sizes(summed([np.concatenate(w) for w in zip(run[:-1], run[1:])],
+                                    [np.concatenate(c).astype(np.int64) for c in zip(of_beginning, of_end)]), sizes)
+        return merge
+
+    rows = docs.select("text").mapInArrow(count, packed.schema(types(order)) + ", sizes array<long>")
+    for length in range(order, 0, -1):
+        out = packed.schema(types(length - 1)) + ", sizes array<long>" if length > 1 else "sizes array<long>"
+        rows = packed.merged(rows, side * side, types(length), store(length), out, totals="sizes")
+    found = rows.agg(*[F.coalesce(F.sum(F.col("sizes")[i]), F.lit(0)) for i in range(6 * order + 2)]).first()
+    sizes = np.array(found[:-2]).reshape(order, 6)
+    discounts = {length: _discounts(sizes[length - 1][:4]) for length in range(1, order + 1)}
+    pairs = int(sizes[1][5])
+    freed = float(discounts[1][1:] @ sizes[0][[0, 1, 4]] / pairs) if pairs else 1.0
+    return Model(folder, order, side, found[-2], found[-1], discounts, pairs, freed)
 
 
 class _Files:
-    """Looks keys up in the model's sorted arrays."""
+    """Looks runs up in the model's sorted arrays."""
 
     def __init__(self, model: Model):
         self.model, self.open = model, {}
 
-    def _arrays(self, kind: str, bucket: int, size: int, types: list) -> list[np.ndarray]:
-        if (kind, bucket) not in self.open:
-            raw, at, arrays = _map(self.model.folder, f"{kind}-{bucket}"), 0, []
-            for t in [np.uint64, *types]:
-                end = at + size * np.dtype(t).itemsize
-                arrays.append(raw[at:end].view(t))
-                at = end
-            self.open[kind, bucket] = arrays
-        return self.open[kind, bucket]
-
-    def find(self, kind: str, sizes: dict[int, int], keys: np.ndarray, buckets: np.ndarray, types: list) -> np.ndarray:
-        """A column for each key, of zeros where it is not there."""
-        out = np.zeros((len(types), len(keys)), np.int64)
-        order = np.lexsort((keys, buckets))
+    def _arrays(self, length: int, bucket: int, columns: int) -> tuple | None:
+        """Keys and, for each column, the places and values of large counts and the bytes of all."""
+        if (length, bucket) not in self.open:
+            try:
+                raw = _map(self.model.folder, f"{length}-{bucket}")
+            except FileNotFoundError:
+                # Nothing fell into this bucket.
+                self.open[length, bucket] = None
+                return None
+            at = 8 * (columns + 1)
+            size, *large = raw[:at].view(np.int64).tolist()
+
+            def take(n, kind):
+                nonlocal at
+                at += n * np.dtype(kind).itemsize
+                return raw[at - n * np.dtype(kind).itemsize:at].view(kind)
+
+            keys = take(size, np.uint64)
+            lists = [(take(n, np.int64), take(n, np.int64)) for n in large]
+            self.open[length, bucket] = keys, [(*pair, take(size, np.uint8)) for pair in lists]
+        return self.open[length, bucket]
+
+    def find(self, run: list[np.ndarray]) -> np.ndarray:
+        """The stored columns of each run, zeros where it is not there."""
+        columns = 1 if len(run) == self.model.order else len(_STATS)
+        keys, at, back = np.unique(_key(run), return_index=True, return_inverse=True)
+        buckets = _bucket([w[at] for w in run], self.model.side)
+        out = np.zeros((columns, len(keys)), np.int64)
+        order = np.argsort(buckets, kind="stable")
         own, first = np.unique(buckets[order], return_index=True)
         for b, places in zip(own, np.split(order, first[1:])):
-            if size := sizes.get(int(b), 0):
-                there, *columns = self._arrays(kind, int(b), size, types)
-                at = np.minimum(np.searchsorted(there, keys[places]), size - 1)
+            if stored := self._arrays(len(run), int(b), columns):
+                there, counts = stored
+                at = np.minimum(np.searchsorted(there, keys[places]), len(there) - 1)
                 known = there[at] == keys[places]
-                for row, column in zip(out, columns):
-                    row[places[known]] = column[at[known]]
-        return out
+                places, at = places[known], at[known]
+                for row, (large, values, small) in zip(out, counts):
+                    value = small[at].astype(np.int64)
+                    high = np.flatnonzero(value == 255)
+                    value[high] = values[np.searchsorted(large, at[high])]
+                    row[places] = value
+        return out[:, back]
+
+
+def _probabilities(files: _Files, run: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each run's last word after the others, and how often training has that word."""
+    model, n = files.model, len(run[0])
+    for length in range(1, model.order + 1):
+        d = model.discounts[length]
+        if length == model.order:
+            counts = files.find(run)[0]
+        else:
+            # The runs that end in the last word, and those before it that the next length builds on.
+            found = files.find([np.concatenate(w) for w in zip(run[-length:], run[-length - 1:-1])])
+            counts = found[-1, :n]
+        kept = np.maximum(counts - d[np.minimum(counts, 3)], 0)
+        if length == 1:
+            tokens = found[0, :n]
+            p = kept / max(model.pairs, 1) + model.freed / (model.words + 1)
+        else:
+            follows, once, twice, more = before
+            freed = np.where(follows > 0, (d[1] * once + d[2] * twice + d[3] * more) / np.maximum(follows, 1), 1.0)
+            p = kept / np.maximum(follows, 1) + freed * p
+        before = found[1:5, n:]
+    return p, tokens
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -235,19 +305,10 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     def compute(batches):
         files = _Files(model)
         for piece in T.slices(batches, max_bytes=4 << 20):
-            before, token, first = _pairs(piece)
-            words, place = np.unique(np.concatenate([before, token]), return_inverse=True)
-            known = files.find("words", model.word_files, words, _word_bucket(words, model.side), list(_WORD.values()))
-            tokens, follows, once, twice, more, prior = known.astype(float)
+            run, first = _runs(piece, model.order)
+            p, tokens = _probabilities(files, run)
             base = np.log10((tokens + 1) / (model.tokens + model.words + 1))
-            lower = np.maximum(prior - model.word_discounts[np.minimum(prior, 3).astype(int)], 0) / max(model.pairs, 1)
-            lower += model.freed / (model.words + 1)
-            d = model.pair_discounts
-            back = np.where(follows > 0, (d[1] * once + d[2] * twice + d[3] * more) / np.maximum(follows, 1), 1.0)
-            v, w = place[:len(before)], place[len(before):]
-            times = files.find("pairs", model.pair_files, _key(before, token), _bucket(before, token, model.side), [np.uint32])[0]
-            p = np.maximum(times - d[np.minimum(times, 3)], 0) / np.maximum(follows[v], 1) + back[v] * lower[w]
-            sums = [np.add.reduceat(x, first[:-1]) for x in ((tokens[w] > 0).astype(np.int64), base[w], np.log10(p))]
+            sums = [np.add.reduceat(x, first[:-1]) for x in ((tokens > 0).astype(np.int64), base, np.log10(p))]
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(np.diff(first)), *map(pa.array, sums)],
                                              names=[*piece.schema.names, *made])
 

@@ -1,9 +1,11 @@
 """Corpus operators against brute force, exact references and held-out labels, on small made-up rows."""
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -238,18 +240,72 @@ def test_token_counts_equal_the_tokenizer(spark):
         len(exact.encode(("▁" + t).replace(" ", "▁")).ids) if t else 0 for t in texts]
 
 
+class PlainModel:
+    """Interpolated modified Kneser-Ney in dictionaries."""
+
+    def __init__(self, texts, order):
+        self.order, self.counts = order, {order: Counter()}
+        for t in texts:
+            self.counts[order].update(self.runs(t))
+        for n in range(order - 1, 0, -1):
+            self.counts[n] = Counter(run[1:] for run in self.counts[n + 1])
+        self.discounts, self.followers = {}, {n: defaultdict(list) for n in self.counts}
+        for n, counts in self.counts.items():
+            few = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
+            y = few[0] / (few[0] + 2 * few[1])
+            self.discounts[n] = [0] + [min(max(k - (k + 1) * y * few[k] / few[k - 1], 0.1 * k), 0.9 * k) for k in (1, 2, 3)]
+            for run, c in counts.items():
+                self.followers[n][run[:-1]].append(c)
+
+    def runs(self, t):
+        tokens = ["<s>"] * (self.order - 1) + WORD.findall((t or "").lower()) + ["</s>"]
+        return [tuple(tokens[i:i + self.order]) for i in range(len(tokens) - self.order + 1)]
+
+    def p(self, run):
+        if not run:
+            return 1 / (len(self.counts[1]) + 1)
+        d, after = self.discounts[len(run)], self.followers[len(run)].get(run[:-1], [])
+        if not after:
+            return self.p(run[1:])
+        c = self.counts[len(run)][run]
+        return (max(c - d[min(c, 3)], 0) + sum(d[min(k, 3)] for k in after) * self.p(run[1:])) / sum(after)
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_text_probabilities_match_a_plain_model(spark, order):
+    rng = random.Random(3)
+    texts = [*ODD, *(" ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(30))) for _ in range(150))]
+    plain = PlainModel(texts, order)
+    # Small buckets, so that runs lie in many files.
+    model = perplexity.train_model(documents(spark, texts), order, bucket_bytes=4000)
+    asked = [*texts, "a b zzz a", "never seen", "a " * 20_000]
+    found = perplexity.score_texts(documents(spark, asked), model).collect()
+    assert len(found) == len(asked) and model.side > 2
+    for r in found:
+        runs = plain.runs(asked[r.doc_id])
+        assert r.n_tokens == len(runs) and r.score == pytest.approx(sum(math.log10(plain.p(run)) for run in runs))
+        assert r.n_known == sum(run[-1:] in plain.counts[1] for run in runs)
+    tokens = [w for t in texts for w in WORD.findall((t or "").lower())] + ["</s>"] * len(texts)
+    assert (model.tokens, model.words) == (len(tokens), len(set(tokens)))
+
+
 def test_language_model_probabilities_sum_to_one(spark):
-    docs = documents(spark, ["a b a c", "a b b", "c a b", None])
-    model = perplexity.train_model(docs)
-    # After "a": every known token, and one unknown word for all others.
-    after = spark.createDataFrame(list(enumerate(["a", "a a", "a b", "a c", "a zzz"])), "doc_id long, text string")
-    rows = sorted(perplexity.score_texts(after, model).collect())
-    assert rows[4].n_known == 2 and rows[4].n_tokens == 3 and (model.tokens, model.words) == (14, 4)
-    files = perplexity._Files(model)
-    assert len(files.model.pair_files) >= 1
-    assert all(r.score < 0 and r.base_score < 0 for r in rows) and rows[2].score > rows[4].score
-    empty = perplexity.score_texts(after, perplexity.train_model(docs.limit(0))).collect()
-    assert all(r.base_score == pytest.approx(0) for r in empty)
+    model = perplexity.train_model(documents(spark, ["a b a c", "a b b", "c a b", None]))
+    word = {t: text.words(pa.array([t])).hashes[0] for t in ("a", "b", "c", "zzz")}
+    for before in itertools.product(word.values(), repeat=2):
+        # Every known token, and one unknown word for all others.
+        last = np.array([*word.values(), perplexity._END], np.uint64)
+        run = [*(np.full(len(last), w, np.uint64) for w in before), last]
+        assert perplexity._probabilities(perplexity._Files(model), run)[0].sum() == pytest.approx(1)
+
+
+def test_language_model_of_no_text(spark):
+    docs = documents(spark, ["a", None])
+    found = perplexity.score_texts(docs, perplexity.train_model(docs.limit(0))).collect()
+    assert len(found) == 2 and all(r.base_score == pytest.approx(0) and r.score == pytest.approx(0) for r in found)
+    with pytest.raises(ValueError):
+        perplexity.train_model(docs, order=1)
+    assert perplexity._address("s3a://bucket/work") == "s3://bucket/work"
 
 
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
