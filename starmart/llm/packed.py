@@ -25,12 +25,12 @@ def _numbers(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _squeeze(a: np.ndarray) -> bytes:
+def _squeeze(a: np.ndarray, repeats: bool) -> bytes:
     """The length of the list of different numbers, that list, and their places in it; or no list and the numbers.
 
     Hashes that repeat are listed once: their bytes are random, so they would take their full size each time.
     """
-    if a.dtype == np.uint64 and len(a) > 1:
+    if repeats and a.dtype == np.uint64:
         listed, places = np.unique(a, return_inverse=True)
         if 2 * len(listed) < len(a):
             head = _planes(listed)
@@ -49,14 +49,17 @@ def schema(names: dict) -> str:
     return "bucket int, " + ", ".join(f"{n} binary" for n in names)
 
 
-def pack(bucket: np.ndarray, arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Rows for the arrays' items, dealt by ``bucket``; their order is kept within a bucket."""
+def pack(bucket: np.ndarray, arrays: dict[str, np.ndarray], repeats: bool = False) -> pa.RecordBatch:
+    """Rows for the arrays' items, dealt by ``bucket``; their order is kept within a bucket.
+
+    ``repeats`` tells that hashes occur many times, out of order.
+    """
     order = np.argsort(bucket, kind="stable")
     own, first = np.unique(bucket[order], return_index=True)
     ends = np.append(first[1:], len(order))
     columns = {n: a[order] for n, a in arrays.items()}
     return pa.record_batch({"bucket": pa.array(own, pa.int32()), **{
-        n: pa.array([_squeeze(a[i:j]) for i, j in zip(first, ends)], pa.binary()) for n, a in columns.items()}})
+        n: pa.array([_squeeze(a[i:j], repeats) for i, j in zip(first, ends)], pa.binary()) for n, a in columns.items()}})
 
 
 def merged(rows: DataFrame, buckets: int, types: dict, merge: Callable[[int, dict], Iterator[pa.RecordBatch]],

@@ -161,7 +161,7 @@ def train_model(docs: DataFrame, order: int = 3, bucket_bytes: int = 12 << 20) -
         by_first = np.argsort(run[0][at])
         run = [w[at[by_first]] for w in run]
         return packed.pack(_bucket(run, side), {n: c.astype(t) for (n, t), c in zip(
-            types(len(run)).items(), [*run, *(c[by_first] for c in columns)])})
+            types(len(run)).items(), [*run, *(c[by_first] for c in columns)])}, repeats=True)
 
     def with_sizes(rows, sizes):
         """Each bucket's totals travel with the first of its rows."""
