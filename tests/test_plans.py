@@ -3,9 +3,28 @@
 import datetime as dt
 
 from starmart import schemas
+from starmart.operators.dedup import latest_per_key
 from starmart.operators.merge import partition_filter
 from starmart.plans.bronze import PARTITIONS, bronze_table
 from starmart.plans.star import Star, star_query
+from starmart.sources import landing
+
+
+def planned(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def before_shuffle(df):
+    """The part of a plan without joins that runs before its first shuffle."""
+    plan = planned(df)
+    assert "Exchange" in plan
+    return plan[plan.rindex("Exchange"):]
+
+
+def test_orders_are_not_sorted_before_the_shuffle(spark, data_root):
+    sales = landing.sales_rows(spark, f"{data_root}/sf0.001")
+    first = before_shuffle(latest_per_key(sales, ["order_id"], ["landed_ts"], hot_keys=False))
+    assert "Sort" not in first and "WindowGroupLimit" not in first
 
 
 def test_touched_partitions_are_pruned(spark, work):
