@@ -3,6 +3,7 @@
 import datetime as dt
 
 from starmart import schemas
+from starmart.jobs import gold
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.merge import partition_filter
 from starmart.plans.bronze import PARTITIONS, bronze_table
@@ -27,6 +28,12 @@ def test_orders_are_not_sorted_before_the_shuffle(spark, data_root):
     assert "Sort" not in first and "WindowGroupLimit" not in first
 
 
+def test_customers_are_not_sorted_before_the_shuffle(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    for rows in (gold.latest_row_per_customer(spark, data),):
+        assert "Sort" not in before_shuffle(rows)
+
+
 def test_touched_partitions_are_pruned(spark, work):
     table = bronze_table(work)
     rows = [tuple({"order_id": f"O-{i}", "order_date": dt.date(2024, 1 + i % 3, 1), "order_year": 2024,
