@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.measures import line_value
 from starmart.jobs.common import DEFAULT_BATCH_TS, loaded_warehouse
-from starmart.operators.dedup import latest_per_key
+from starmart.operators.dedup import latest_per_key, spread_by_key
 from starmart.operators.incremental import FLOOR_DATE, FLOOR_TS, ts_lit
 from starmart.operators.keys import assign_dense_keys, max_key
 from starmart.plans import gold
@@ -183,7 +183,7 @@ def customer_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = landing.sales_rows(spark, data_dir).where(F.col("customer_id").isNotNull())
     others = [c for c in sales.columns if c not in ("customer_id", "landed_ts", "order_date", "order_id")]
     latest = F.max(F.struct("landed_ts", "order_date", "order_id", *others))
-    per = sales.groupBy("customer_id").agg(
+    per = spread_by_key(sales, ["customer_id"], GEOGRAPHY).groupBy("customer_id").agg(
         F.countDistinct(F.struct(*GEOGRAPHY)).alias("versions"), latest.alias("_l"))
     return per.where(F.col("versions") >= 2).select(
         "customer_id", "versions", *[F.col(f"_l.{c}").alias(c) for c in GEOGRAPHY],

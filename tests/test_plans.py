@@ -30,7 +30,7 @@ def test_orders_are_not_sorted_before_the_shuffle(spark, data_root):
 
 def test_customers_are_not_sorted_before_the_shuffle(spark, data_root):
     data = f"{data_root}/sf0.001"
-    for rows in (gold.latest_row_per_customer(spark, data),):
+    for rows in (gold.latest_row_per_customer(spark, data), gold.customer_attribute_changes(spark, data)):
         assert "Sort" not in before_shuffle(rows)
 
 
