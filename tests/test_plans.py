@@ -7,6 +7,7 @@ from starmart.jobs import gold
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.merge import partition_filter
 from starmart.plans.bronze import PARTITIONS, bronze_table
+from starmart.plans.gold import customer_source
 from starmart.plans.star import Star, star_query
 from starmart.sources import landing
 
@@ -34,6 +35,13 @@ def test_customers_are_not_sorted_before_the_shuffle(spark, data_root):
         assert "Sort" not in before_shuffle(rows)
 
 
+def test_customer_load_reads_only_what_it_stores(spark, work):
+    table = bronze_table(work)
+    table.overwrite_partitions(spark.createDataFrame([("O-1", *[None] * 24)], schemas.BRONZE_SALES))
+    plan = planned(customer_source(table.read(spark)))
+    assert "customer_name" in plan and "product_category" not in plan and "shipping_cost" not in plan
+
+
 def test_touched_partitions_are_pruned(spark, work):
     table = bronze_table(work)
     rows = [tuple({"order_id": f"O-{i}", "order_date": dt.date(2024, 1 + i % 3, 1), "order_year": 2024,
