@@ -3,7 +3,7 @@
 import datetime as dt
 
 from starmart import schemas
-from starmart.jobs import gold
+from starmart.jobs import bronze, gold
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.merge import partition_filter
 from starmart.plans.bronze import PARTITIONS, bronze_table
@@ -42,6 +42,11 @@ def test_customer_load_reads_only_what_it_stores(spark, work):
     assert "customer_name" in plan and "product_category" not in plan and "shipping_cost" not in plan
 
 
+def test_landed_rows_are_not_compared_before_the_shuffle(spark, data_root):
+    _, repeated, _ = bronze.landing_outcomes(landing.sales_rows(spark, f"{data_root}/sf0.001"))
+    assert "Aggregate" not in before_shuffle(repeated)
+
+
 def test_touched_partitions_are_pruned(spark, work):
     table = bronze_table(work)
     rows = [tuple({"order_id": f"O-{i}", "order_date": dt.date(2024, 1 + i % 3, 1), "order_year": 2024,
