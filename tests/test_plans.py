@@ -6,7 +6,7 @@ from starmart import schemas
 from starmart.jobs import bronze, gold
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.merge import partition_filter
-from starmart.plans.bronze import PARTITIONS, bronze_table
+from starmart.plans.bronze import PARTITIONS, bronze_history, bronze_table
 from starmart.plans.gold import customer_source
 from starmart.plans.star import Star, star_query
 from starmart.sources import landing
@@ -47,6 +47,17 @@ def test_landed_rows_are_not_compared_before_the_shuffle(spark, data_root):
     assert "Aggregate" not in before_shuffle(repeated)
 
 
+def test_history_shuffles_sales_once(spark, data_root):
+    data, limit = f"{data_root}/sf0.001", "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = planned(bronze_history(landing.sales_rows(spark, data), landing.return_rows(spark, data)))
+    finally:
+        spark.conf.set(limit, before)
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
 def test_touched_partitions_are_pruned(spark, work):
     table = bronze_table(work)
     rows = [tuple({"order_id": f"O-{i}", "order_date": dt.date(2024, 1 + i % 3, 1), "order_year": 2024,
