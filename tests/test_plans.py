@@ -10,6 +10,7 @@ from starmart.plans.bronze import PARTITIONS, bronze_history, bronze_table
 from starmart.plans.gold import customer_source
 from starmart.plans.star import Star, star_query
 from starmart.sources import landing
+from test_warehouse import UTC, sale
 
 
 def planned(df):
@@ -23,14 +24,23 @@ def before_shuffle(df):
     return plan[plan.rindex("Exchange"):]
 
 
-def test_orders_are_not_sorted_before_the_shuffle(spark, data_root):
-    sales = landing.sales_rows(spark, f"{data_root}/sf0.001")
+def landed(spark, folder):
+    """A data folder with one made-up sale and its return."""
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    spark.createDataFrame([sale("A-1", "AIR", 1, landed=at)], schemas.SALES_ROWS).write.parquet(f"{folder}/sales_rows.parquet")
+    spark.createDataFrame([("A-1", "Yes", "n", "1", "Returns_t.csv", at)], schemas.RETURN_ROWS).write.parquet(
+        f"{folder}/return_rows.parquet")
+    return folder
+
+
+def test_orders_are_not_sorted_before_the_shuffle(spark, work):
+    sales = landing.sales_rows(spark, landed(spark, work))
     first = before_shuffle(latest_per_key(sales, ["order_id"], ["landed_ts"], hot_keys=False))
     assert "Sort" not in first and "WindowGroupLimit" not in first
 
 
-def test_customers_are_not_sorted_before_the_shuffle(spark, data_root):
-    data = f"{data_root}/sf0.001"
+def test_customers_are_not_sorted_before_the_shuffle(spark, work):
+    data = landed(spark, work)
     for rows in (gold.latest_row_per_customer(spark, data), gold.customer_attribute_changes(spark, data)):
         assert "Sort" not in before_shuffle(rows)
 
@@ -42,13 +52,13 @@ def test_customer_load_reads_only_what_it_stores(spark, work):
     assert "customer_name" in plan and "product_category" not in plan and "shipping_cost" not in plan
 
 
-def test_landed_rows_are_not_compared_before_the_shuffle(spark, data_root):
-    _, repeated, _ = bronze.landing_outcomes(landing.sales_rows(spark, f"{data_root}/sf0.001"))
+def test_landed_rows_are_not_compared_before_the_shuffle(spark, work):
+    _, repeated, _ = bronze.landing_outcomes(landing.sales_rows(spark, landed(spark, work)))
     assert "Aggregate" not in before_shuffle(repeated)
 
 
-def test_history_shuffles_sales_once(spark, data_root):
-    data, limit = f"{data_root}/sf0.001", "spark.sql.autoBroadcastJoinThreshold"
+def test_history_shuffles_sales_once(spark, work):
+    data, limit = landed(spark, work), "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
