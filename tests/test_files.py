@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.sources import csv_text, files, landing
+from starmart.sources import csv_text, files, landing, storage
 from starmart.sources.storage import list_dirs
 
 
@@ -47,3 +47,16 @@ def test_no_sales_files_are_an_empty_feed(spark, work):
     spark.range(1).write.parquet(f"{work}/landing")
     got = files.read_sales_files(spark, f"{work}/landing/Sales_*.csv")
     assert got.columns == ["file_name", *schemas.SALES_COLUMNS] and got.count() == 0
+
+
+def test_larger_tables_get_more_shuffle_partitions(spark, work, monkeypatch):
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.range(1000).selectExpr("cast(id as string) order_id").write.parquet(f"{work}/sales_rows.parquet")
+    try:
+        assert landing.sales_rows(spark, work).repartition("order_id").count() == 1000
+        assert spark.conf.get(first, None) is None
+        monkeypatch.setattr(landing, "_BYTES_OF_PARTITION", 100)
+        landing.sales_rows(spark, work)
+        assert int(spark.conf.get(first)) >= storage.size(spark, f"{work}/sales_rows.parquet") / 100 > 8
+    finally:
+        spark.conf.unset(first)
