@@ -39,7 +39,7 @@ class RiskData:
 def latest_orders(sales: DataFrame) -> DataFrame:
     """Each order in its latest delivered version (greatest landing time, then order date, then row)."""
     return latest_per_key(sales.where(F.col("order_id").isNotNull()), ["order_id"],
-                          order_by=["landed_ts", "order_date"])
+                          order_by=["landed_ts", "order_date"], hot_keys=False)
 
 
 def returned_orders(returns: DataFrame) -> DataFrame:

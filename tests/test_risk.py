@@ -47,3 +47,8 @@ def test_scores_open_orders_only(spark, data_root):
     assert scores.select("order_id").distinct().count() == len(rows)
     newest = spark.read.parquet(f"{data_dir}/sales_rows.parquet").agg(F.max("order_date")).first()[0]
     assert min(r.order_date for r in rows) > newest - dt.timedelta(days=56)
+
+
+def test_orders_are_reduced_once_for_fitting_and_scoring(spark, data_root):
+    read = return_risk_scores(spark, f"{data_root}/sf0.001").inputFiles()
+    assert read and not any("sales_rows" in f for f in read)
