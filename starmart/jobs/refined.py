@@ -36,15 +36,15 @@ def label_spellings(sales: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("row_count"), "value"))["value"].alias("spelling"))
 
 
-def refine_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def refine_sales(sales: DataFrame, returns: DataFrame, spellings: DataFrame) -> DataFrame:
     """One clean row for each order: its latest version, uniform labels, and whether it was ever returned.
 
-    A return counts however late it comes; its flag is ``yes`` in any case.
+    A return counts however late it comes; its flag is ``yes`` in any case. ``spellings`` are those of ``label_spellings``,
+    best read from a stored table: the planner then knows how small they are and needn't shuffle sales by label.
     """
     latest = latest_per_key(sales.where("order_id is not null"), ["order_id"], order_by=["landed_ts", "order_date"],
                             hot_keys=False)
     out = latest.withColumns({c: trimmed(c) for c in [*TEXTS, *LABELS]})
-    spellings = label_spellings(sales)
     for label in LABELS:
         # Labels are few next to sales: the planner sends them to every task if their measured size allows.
         own = spellings.where(F.col("attribute") == label).select(F.col("folded").alias("_folded"), "spelling")
@@ -62,7 +62,9 @@ def build_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = landing.sales_rows(spark, data_dir)
     sales.where("order_id is null").write.parquet(f"{root}/_reports/rejected_sales")
     table = Table("refined_sales", f"{root}/refined_sales", REFINED_SALES, ("order_id",))
-    table.overwrite(spark, refine_sales(sales, landing.return_rows(spark, data_dir)))
+    label_spellings(sales).write.parquet(f"{root}/label_spellings")
+    spellings = spark.read.parquet(f"{root}/label_spellings")
+    table.overwrite(spark, refine_sales(sales, landing.return_rows(spark, data_dir), spellings))
     return table.read(spark)
 
 
