@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.plans import gold
 from starmart.plans.erasure import erase_customers
 from starmart.plans.warehouse import STEPS, BatchRefused, Warehouse, empty_landing
 from starmart.sources.landing import Landing, StoredDimensions
@@ -67,6 +68,15 @@ def test_two_batches(spark, work):
     assert [r.product_id for r in wh.read(spark, "dim_product").collect()] == [7]
 
 
+def test_the_fact_load_keeps_only_columns_in_use(spark, work, monkeypatch):
+    look_up, kept = gold.look_up_star_keys, []
+    monkeypatch.setattr(gold, "look_up_star_keys", lambda rows, *dims: kept.append(rows.columns) or look_up(rows, *dims))
+    wh = Warehouse(work)
+    wh.seed(spark, stored(spark))
+    wh.load_batch(spark, landing(spark, [sale("A-1", "AIR", 4)]), B1)
+    assert len(kept) == 1 and not {*schemas.CUSTOMER_ATTRIBUTES, "aging", "return_flag"} & {*kept[0]}
+
+
 def test_refuses_batch_time_that_does_not_advance(spark, work):
     wh = Warehouse(work)
     wh.seed(spark, stored(spark))
