@@ -68,6 +68,11 @@ def test_history_shuffles_sales_once(spark, work):
     assert "Exchange" not in plan.split("SortMergeJoin")[0]
 
 
+def test_tasks_after_a_shuffle_stay_small(spark, work):
+    landing.sales_rows(spark, landed(spark, work))
+    assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").rstrip("b")) <= 16 << 20
+
+
 def test_touched_partitions_are_pruned(spark, work):
     table = bronze_table(work)
     rows = [tuple({"order_id": f"O-{i}", "order_date": dt.date(2024, 1 + i % 3, 1), "order_year": 2024,
