@@ -6,7 +6,7 @@ from starmart import schemas
 from starmart.jobs import bronze, gold
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.merge import partition_filter
-from starmart.plans.bronze import PARTITIONS, bronze_history, bronze_table
+from starmart.plans.bronze import PARTITIONS, bronze_changes, bronze_history, bronze_table
 from starmart.plans.gold import customer_source
 from starmart.plans.star import Star, star_query
 from starmart.sources import landing
@@ -68,11 +68,34 @@ def test_history_shuffles_sales_once(spark, work):
     assert "Exchange" not in plan.split("SortMergeJoin")[0]
 
 
+def test_one_landing_joins_no_whole_rows(spark, work):
+    data, limit = landed(spark, work), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        changes = bronze_changes(landing.sales_rows(spark, data), landing.return_rows(spark, data), 1)
+        plan = planned(changes.rows)
+    finally:
+        spark.conf.set(limit, before)
+    # Rows are shuffled by month, as they are stored; only keys meet the flags.
+    assert "rangepartitioning(order_year" in plan and "shipping_cost" not in plan.split("SortMergeJoin")[1]
+
+
 def test_tasks_after_a_shuffle_stay_small(spark, work):
     landing.sales_rows(spark, landed(spark, work))
     assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").rstrip("b")) <= 16 << 20
 
 
+def test_rows_laid_out_by_month_are_written_without_a_shuffle(spark, work):
+    table = bronze_table(work)
+    rows = [tuple({"order_id": f"O-{i}", "order_year": 2024, "order_month": 1}.get(c) for c in schemas.names(schemas.BRONZE_SALES))
+            for i in range(6)]
+    two_tasks = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schemas.BRONZE_SALES)
+    for by_partition, files in ((False, 1), (True, 2)):
+        table.overwrite_partitions(two_tasks, by_partition=by_partition)
+        assert len(table.read(spark).inputFiles()) == files and table.read(spark).count() == 6
+
+
 def test_touched_partitions_are_pruned(spark, work):
     table = bronze_table(work)
     rows = [tuple({"order_id": f"O-{i}", "order_date": dt.date(2024, 1 + i % 3, 1), "order_year": 2024,
