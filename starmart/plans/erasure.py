@@ -41,7 +41,8 @@ def erase_customers(spark: SparkSession, wh: Warehouse, ids: Sequence[str]) -> t
         if found:
             erased[name] = sum(r["count"] for r in found)
             months = partition_filter([tuple(r)[:2] for r in found], PARTITIONS)
-            wh.table(name).overwrite_partitions(_without(rows.where(months), ids, columns))
+            # Rows come straight from the months' files, so they need no shuffle to be written back.
+            wh.table(name).overwrite_partitions(_without(rows.where(months), ids, columns), by_partition=True)
     customers = wh.table("dim_customer")
     found = wh.read(spark, "dim_customer").where(_theirs(ids)).groupBy(customers.bucket().alias(BUCKET)).count().collect()
     if found:
