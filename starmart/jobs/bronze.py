@@ -218,9 +218,9 @@ def returns_flagged_since(spark: SparkSession, data_dir: str, mark=DEFAULT_MARK)
 def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids delivered more than once: copies, distinct versions, landings and months."""
     sales = landing.sales_rows(spark, data_dir).where(F.col("order_id").isNotNull())
-    # Most orders come once: leave them out before rows are compared.
-    repeated = sales.groupBy("order_id").count().where("count >= 2")
-    sales = sales.join(repeated, "order_id", "left_semi")
+    # Most orders come once: leave them out before rows are compared. Counted in a window, so whole rows are shuffled
+    # once, and the comparison finds each order's rows together.
+    sales = sales.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("order_id"))).where("_copies >= 2")
     # count(DISTINCT struct(...)) counts NULL-holding tuples too, NULLs equal.
     return sales.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -75,10 +75,12 @@ def test_one_landing_joins_no_whole_rows(spark, work):
     try:
         changes = bronze_changes(landing.sales_rows(spark, data), landing.return_rows(spark, data), 1)
         plan = planned(changes.rows)
+        repeated = planned(bronze.duplicate_order_report(spark, data))
     finally:
         spark.conf.set(limit, before)
     # Rows are shuffled by month, as they are stored; only keys meet the flags.
     assert "rangepartitioning(order_year" in plan and "shipping_cost" not in plan.split("SortMergeJoin")[1]
+    assert "Join" not in repeated
 
 
 def test_tasks_after_a_shuffle_stay_small(spark, work):
