@@ -42,26 +42,30 @@ def load_bronze_sales(spark: SparkSession, data_dir: str, batch_ts=DEFAULT_BATCH
     return load_bronze(spark, data_dir, new_work_dir(spark, "bronze"), batch_ts).read(spark)
 
 
-def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str, merge_after: int = 64) -> Table:
+def replay(spark: SparkSession, sales: DataFrame, returns: DataFrame, root: str, merge_after: int = 512) -> Table:
     """Apply every landing in ascending landing time to Bronze under ``root``.
 
     Each landing is one batch with ``batch_ts`` = its landing time. Returns join
     only to sales of their own landing.
     """
-    return apply_in_order(spark, changes_by_landing(sales, returns), root, merge_after)
+    return apply_in_order(spark, changes_by_landing(sales, returns), root, merge_after, by_landing=True)
 
 
-def apply_in_order(spark: SparkSession, changes: DataFrame, root: str, merge_after: int = 64) -> Table:
+def apply_in_order(spark: SparkSession, changes: DataFrame, root: str, merge_after: int = 512,
+                   by_landing: bool = False) -> Table:
     """Apply ``changes`` (a Bronze row for each key and landing) landing by landing.
 
     All landings' changes are laid out in Bronze's change log in one pass. Each landing is
     then applied by publishing its name, and after every ``merge_after`` landings, and the last, the
     new part of the log is merged into the table. So a landing costs what it delivers, not the months it touches.
-    Reads of the table in between include every landing applied so far.
+    A merge rewrites nearly all months, as late orders touch them, so it waits for many landings.
+    Reads of the table in between include every landing applied so far. ``by_landing`` says that each task of
+    ``changes`` holds few landings already, so they are written without a shuffle.
     """
     table = bronze_table(root)
     stored = replace(table, changes_at="")
-    (changes.withColumn(LANDING, F.unix_micros("modified_ts")).hint("rebalance", LANDING)
+    changes = changes.withColumn(LANDING, F.unix_micros("modified_ts"))
+    ((changes if by_landing else changes.hint("rebalance", LANDING))
      .write.mode("errorifexists").partitionBy(LANDING).parquet(table.changes_at))
     times = sorted(int(d.partition("=")[2]) for d in storage.list_dirs(spark, table.changes_at) if LANDING in d)
     for first in range(0, len(times), merge_after):
@@ -69,7 +73,12 @@ def apply_in_order(spark: SparkSession, changes: DataFrame, root: str, merge_aft
         for landing_time in part:
             table.apply(spark, landing_time)
         new = table.changes(spark, part)
-        upsert_rows(spark, stored, resolve_changes(new), touched_partitions(new, PARTITIONS))
+        touched = touched_partitions(new, PARTITIONS)
+        if stored.exists(spark):
+            upsert_rows(spark, stored, resolve_changes(new), touched)
+        else:
+            # Shuffled once, by ranges of months, both to find each key's last change and to write.
+            upsert_rows(spark, stored, resolve_changes(new.repartitionByRange(*KEY)), touched, True, None, True)
         table.merged(spark, part[-1])
     return table
 

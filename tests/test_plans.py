@@ -6,7 +6,7 @@ from starmart import schemas
 from starmart.jobs import bronze, gold
 from starmart.operators.dedup import latest_per_key
 from starmart.operators.merge import partition_filter
-from starmart.plans.bronze import PARTITIONS, bronze_changes, bronze_history, bronze_table
+from starmart.plans.bronze import PARTITIONS, bronze_changes, bronze_history, bronze_table, changes_by_landing
 from starmart.plans.gold import customer_source
 from starmart.plans.star import Star, star_query
 from starmart.sources import landing
@@ -83,6 +83,18 @@ def test_one_landing_joins_no_whole_rows(spark, work):
     assert "Join" not in repeated
 
 
+def test_replayed_landings_shuffle_whole_rows_once(spark, work):
+    data, limit = landed(spark, work), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = planned(changes_by_landing(landing.sales_rows(spark, data), landing.return_rows(spark, data)))
+    finally:
+        spark.conf.set(limit, before)
+    # By landing, as the change log is stored.
+    assert "rangepartitioning(landed_ts" in plan and "shipping_cost" not in plan.split("SortMergeJoin")[1]
+
+
 def test_tasks_after_a_shuffle_stay_small(spark, work):
     landing.sales_rows(spark, landed(spark, work))
     assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").rstrip("b")) <= 16 << 20
