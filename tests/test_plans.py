@@ -100,6 +100,13 @@ def test_tasks_after_a_shuffle_stay_small(spark, work):
     assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").rstrip("b")) <= 16 << 20
 
 
+def test_tasks_that_read_landed_rows_stay_small(spark, work):
+    rows = [sale(f"A-{i}", "AIR", 1) for i in range(96)]
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 96), schemas.SALES_ROWS).write.parquet(f"{work}/sales_rows.parquet")
+    # Each of the 96 files counts as 4 MB at least.
+    assert landing.sales_rows(spark, work).rdd.getNumPartitions() >= 24
+
+
 def test_rows_laid_out_by_month_are_written_without_a_shuffle(spark, work):
     table = bronze_table(work)
     rows = [tuple({"order_id": f"O-{i}", "order_year": 2024, "order_month": 1}.get(c) for c in schemas.names(schemas.BRONZE_SALES))
