@@ -57,14 +57,8 @@ def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"item": names[found // len(names)], "other": names[found % len(names)], "shared": shared})
 
 
-def shared_members(rows: DataFrame, item: str, member: str, block_items: int = 2048,
-                   part_rows: int = 1_000_000, part_pairs: int = 1 << 25) -> DataFrame:
-    """``item``, ``other`` and ``shared``: each pair of different items with a common member, once.
-
-    ``item`` must be a long column. Nulls take no part, and repeated rows count once. A part gets about ``part_rows``
-    rows and ``part_pairs`` pairs. A member of more than ``block_items`` items has them dealt into blocks of that size.
-    """
-    ship_code(rows.sparkSession)
+def _dealt(rows: DataFrame, item: str, member: str, block_items: int, part_rows: int, part_pairs: int) -> DataFrame:
+    """The rows to count, each with its part and the two blocks it is counted for: once unless its member has blocks."""
     baskets = (rows.select(F.col(item).alias("item"), F.col(member).alias("member")).dropna()
                .groupBy("member").agg(F.collect_set("item").alias("items")).withColumn("size", F.size("items")))
     in_block = F.least("size", F.lit(block_items)).cast("double")
@@ -75,8 +69,19 @@ def shared_members(rows: DataFrame, item: str, member: str, block_items: int = 2
     dealt = (baskets.select("member", blocks.alias("blocks"), F.explode("items").alias("item"))
              .withColumns({"part": F.pmod(F.xxhash64("member"), F.lit(parts)),
                            "block": F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")}))
-    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    return dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "item", "member", "part", "block", F.least("block", "met").alias("lo"), F.greatest("block", "met").alias("hi"))
+
+
+def shared_members(rows: DataFrame, item: str, member: str, block_items: int = 2048,
+                   part_rows: int = 1_000_000, part_pairs: int = 1 << 25) -> DataFrame:
+    """``item``, ``other`` and ``shared``: each pair of different items with a common member, once.
+
+    ``item`` must be a long column. Nulls take no part, and repeated rows count once. A part gets about ``part_rows``
+    rows and ``part_pairs`` pairs. A member of more than ``block_items`` items has them dealt into blocks of that size.
+    """
+    ship_code(rows.sparkSession)
+    met = _dealt(rows, item, member, block_items, part_rows, part_pairs)
     counted = met.groupBy("part", "lo", "hi").applyInPandas(_count_shared, "item long, other long, shared long")
     return (counted.groupBy(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
             .agg(F.sum("shared").alias("shared")))

@@ -10,6 +10,7 @@ import pytest
 from compare import duckdb_rows
 from starmart import schemas
 from starmart.jobs import products
+from starmart.operators import overlap
 from starmart.operators.overlap import shared_members
 
 BOUGHT = "product_id long, customer_id string"
@@ -32,6 +33,12 @@ def test_shared_members_match_counting_all_pairs(spark):
     assert shared_members(df.limit(0), "product_id", "customer_id").count() == 0
 
 
+def test_rows_are_sent_once_however_many_items_there_are(spark):
+    # Made-up buyers of two products each, out of 6000.
+    df = spark.range(6000).selectExpr("id AS product_id", "cast(id div 2 AS string) AS customer_id")
+    assert overlap._dealt(df, "product_id", "customer_id", 2048, 1_000_000, 1 << 25).count() == 6000
+
+
 def test_similar_products_are_ranked_with_ties_to_the_smaller_id(spark):
     rows = [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "a"), (4, "a"), (5, "z"), (1, "a")]
     found = products.similar_by_buyers(spark.createDataFrame(rows, BOUGHT), keep=2).collect()
